@@ -22,14 +22,16 @@ _STATS_MAP_TYPE = T.MapType(
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
     """Write a table, replacing earlier output at ``path``.
 
-    CSV is written with a header and missing values as empty fields; Parquet
-    keeps types between stages.
+    CSV is written with a header, missing values as empty fields and text kept
+    exactly; Parquet keeps types between stages.
     """
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w.option("header", True).option("emptyValue", "").csv(path)
+        # Keep names byte-exact: the CSV writer trims white space unless told not to.
+        (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         w.format(fmt).save(path)
 
