@@ -23,15 +23,22 @@ served_num AS (
 )"""
 
 
+SERIES_FEATURES = ["year", "month", "quarter", "price_lag_1", "price_lag_2", "price_rolling_3",
+                   "min_price", "max_price", "std_price"]
+
+
+def _long_features(rows: str) -> str:
+    """One row per (served row, feature) with its value as DOUBLE, NULL values kept."""
+    parts = [f"SELECT model_id, state, commodity, date, '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM {rows}"
+             for f in SERIES_FEATURES]
+    return "\n  UNION ALL ".join(parts)
+
+
 def walk_cte(rows: str) -> str:
     """Recursive walk of every tree of each row's model; ``rows`` names a CTE with served columns."""
     return f""",
 fv AS (
-  UNPIVOT (SELECT model_id, state, commodity, date, CAST(year AS DOUBLE) AS year, CAST(month AS DOUBLE) AS month,
-                  CAST(quarter AS DOUBLE) AS quarter, price_lag_1, price_lag_2, price_rolling_3,
-                  min_price, max_price, std_price FROM {rows})
-  ON year, month, quarter, price_lag_1, price_lag_2, price_rolling_3, min_price, max_price, std_price
-  INTO NAME feature VALUE v
+  {_long_features(rows)}
 ),
 walk AS (
   SELECT s.model_id, s.state, s.commodity, s.date, n.tree, n.node, n.feature, n.threshold,
@@ -52,7 +59,8 @@ ends AS (
   FROM walk GROUP BY model_id, state, commodity, date, tree
 ),
 pred AS (
-  SELECT e.model_id, e.state, e.commodity, e.date, r.base + sum(e.contribution) AS prediction
+  SELECT e.model_id, e.state, e.commodity, e.date,
+         r.base + list_sum(list(e.contribution ORDER BY e.tree)) AS prediction
   FROM ends e JOIN model_registry r ON r.model_id = e.model_id
   GROUP BY e.model_id, e.state, e.commodity, e.date, r.base
 )"""
