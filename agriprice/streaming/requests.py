@@ -76,11 +76,21 @@ def batch_writer(tables_dir: str, out_dir: str, as_of: dt.date):
     return process
 
 
+def _stream_path(source: str) -> str:
+    """A file stream watches a folder or a glob; a single table file becomes a one-file glob."""
+    path = source.rstrip("/")
+    folder, _, name = path.rpartition("/")
+    if name.endswith((".parquet", ".csv")) and not any(ch in name for ch in "*?[{"):
+        return f"{folder}/[{name[0]}]{name[1:]}"
+    return source
+
+
 def start_request_stream(spark: SparkSession, tables_dir: str, source: str, out_dir: str,
                          checkpoint: str, as_of: dt.date = DEFAULT_AS_OF, fmt: str = "parquet",
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming scorer; returns the StreamingQuery."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
+    source = _stream_path(source)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
