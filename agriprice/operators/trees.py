@@ -187,11 +187,15 @@ def _feature_union(models: dict[str, PackedModel]) -> list[str]:
 
 
 def score_broadcast(rows: DataFrame, models: dict[str, PackedModel], keys: Sequence[str],
-                    model_col: str = "model_id", out_col: str = "prediction") -> DataFrame:
-    """Score rows with broadcast packed models; returns keys, model_col and the prediction."""
+                    model_col: str = "model_id", out_col: str = "prediction", bc=None) -> DataFrame:
+    """Score rows with broadcast packed models; returns keys, model_col and the prediction.
+
+    ``bc`` is an existing broadcast of ``models`` (a long-running stream ships
+    its models once); by default a new broadcast is made.
+    """
     spark = rows.sparkSession
     feats = _feature_union(models)
-    bc = spark.sparkContext.broadcast(models)
+    bc = bc if bc is not None else spark.sparkContext.broadcast(models)
     keys = list(keys)
     in_cols = list(dict.fromkeys([model_col, *keys, *feats]))
     out_fields = [rows.schema[c] for c in dict.fromkeys([*keys, model_col])]
@@ -264,14 +268,31 @@ def score_relational(rows: DataFrame, nodes: DataFrame, registry: DataFrame, key
     return out.select(*keys, model_col, (F.col("base") + F.col("_sum")).alias(out_col))
 
 
+@dataclass
+class ModelSet:
+    """Models ready for scoring: packed and broadcast when small enough, else tables only."""
+    nodes: DataFrame
+    registry: DataFrame
+    packed: dict[str, PackedModel] | None
+    bc: object = None
+
+
+def prepare_models(nodes: DataFrame, registry: DataFrame,
+                   max_broadcast_nodes: int = DEFAULT_MAX_BROADCAST_NODES) -> ModelSet:
+    """Pack and broadcast the models once (after a size check), for repeated scoring."""
+    packed = pack_models(nodes, registry, max_broadcast_nodes)
+    bc = nodes.sparkSession.sparkContext.broadcast(packed) if packed is not None else None
+    return ModelSet(nodes, registry, packed, bc)
+
+
 def score(rows: DataFrame, nodes: DataFrame, registry: DataFrame, keys: Sequence[str],
           model_col: str = "model_id", out_col: str = "prediction",
-          max_broadcast_nodes: int = DEFAULT_MAX_BROADCAST_NODES) -> DataFrame:
+          max_broadcast_nodes: int = DEFAULT_MAX_BROADCAST_NODES, prepared: ModelSet | None = None) -> DataFrame:
     """Score each row with the model named in ``model_col`` (see module doc for strategies)."""
-    models = pack_models(nodes, registry, max_broadcast_nodes)
-    if models is not None:
-        return score_broadcast(rows, models, keys, model_col, out_col)
-    return score_relational(rows, nodes, registry, keys, model_col, out_col)
+    ms = prepared or prepare_models(nodes, registry, max_broadcast_nodes)
+    if ms.packed is not None:
+        return score_broadcast(rows, ms.packed, keys, model_col, out_col, ms.bc)
+    return score_relational(rows, ms.nodes, ms.registry, keys, model_col, out_col)
 
 
 def impurity_importance(nodes: DataFrame, registry: DataFrame) -> DataFrame:

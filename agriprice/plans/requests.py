@@ -8,6 +8,7 @@ missing months and years; it is a parameter, never the clock.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from agriprice.functions.formatting import rupees, signed_percent
 from agriprice.operators import advice, trees
 from agriprice.plans import inputs, series
-from agriprice.session import run_folder
+from agriprice.session import cut_lineage, run_folder
 from agriprice.sources.sinks import write_table
 
 AS_OF = advice.DEFAULT_AS_OF
@@ -24,6 +25,33 @@ RESPONSE_COLUMNS = ["request_id", "crop_name", "state", "model_id", "predicted_p
                     "change_pct", "change_amount", "target_month", "target_year", "base_price", "error"]
 
 
+@dataclass
+class ScoringContext:
+    """Static inputs of request scoring, built once per job or per stream."""
+    catalog: DataFrame
+    registry: DataFrame
+    factors: DataFrame
+    stats: DataFrame
+    models: trees.ModelSet
+
+
+def scoring_context(spark: SparkSession, tables_dir: str, materialize: bool = False) -> ScoringContext:
+    """Catalog, registry, seasonal factors, recent crop statistics and prepared models.
+
+    With ``materialize`` the statistics (one row per crop) are checkpointed to the
+    shared folder, so a long-running stream does not recompute them from the
+    survey in every micro-batch.
+    """
+    stats = series.recent_crop_stats_frame(spark, tables_dir)
+    if materialize:
+        stats = cut_lineage(stats)
+    nodes = inputs.dimension(spark, tables_dir, "tree_nodes")
+    registry = inputs.dimension(spark, tables_dir, "model_registry")
+    return ScoringContext(inputs.dimension(spark, tables_dir, "state_catalog"), registry,
+                          inputs.dimension(spark, tables_dir, "seasonal_factors"), stats,
+                          trees.prepare_models(nodes, registry))
+
+
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.dimension(spark, tables_dir, "price_requests")
 
@@ -46,13 +74,20 @@ def request_stats_lookup(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return s.select("request_id", "stats_key", *[F.col(f"s_{c}").alias(c) for c in advice.STAT_FIELDS])
 
 
-def _featurized(spark: SparkSession, tables_dir: str, requests: DataFrame, as_of: dt.date) -> DataFrame:
+def _featurized(spark: SparkSession, tables_dir: str, requests: DataFrame, as_of: dt.date,
+                ctx: ScoringContext | None = None) -> DataFrame:
     """Normalized requests with model, stats and the eight features."""
     norm = advice.normalize_requests(requests, as_of)
-    r = advice.resolve_models(norm, inputs.dimension(spark, tables_dir, "state_catalog"),
-                              inputs.dimension(spark, tables_dir, "model_registry"))
-    s = advice.lookup_stats(r, series.recent_crop_stats_frame(spark, tables_dir))
-    return advice.request_features(s, inputs.dimension(spark, tables_dir, "seasonal_factors"))
+    if ctx is None:
+        catalog = inputs.dimension(spark, tables_dir, "state_catalog")
+        registry = inputs.dimension(spark, tables_dir, "model_registry")
+        stats = series.recent_crop_stats_frame(spark, tables_dir)
+        factors = inputs.dimension(spark, tables_dir, "seasonal_factors")
+    else:
+        catalog, registry, stats, factors = ctx.catalog, ctx.registry, ctx.stats, ctx.factors
+    r = advice.resolve_models(norm, catalog, registry)
+    s = advice.lookup_stats(r, stats)
+    return advice.request_features(s, factors)
 
 
 def request_features(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -62,13 +97,14 @@ def request_features(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
 
 
 def score_requests_frame(spark: SparkSession, tables_dir: str, requests: DataFrame,
-                         as_of: dt.date = AS_OF, keep_features: bool = False) -> DataFrame:
+                         as_of: dt.date = AS_OF, keep_features: bool = False,
+                         ctx: ScoringContext | None = None) -> DataFrame:
     """Responses for a DataFrame of raw requests (batch or one streaming micro-batch)."""
-    feats = _featurized(spark, tables_dir, requests, as_of)
-    nodes = inputs.dimension(spark, tables_dir, "tree_nodes")
-    registry = inputs.dimension(spark, tables_dir, "model_registry")
+    ctx = ctx or scoring_context(spark, tables_dir)
+    feats = _featurized(spark, tables_dir, requests, as_of, ctx)
     ok = feats.filter(F.col("error").isNull() & F.col("model_error").isNull())
-    raw = trees.score(ok, nodes, registry, ["request_id"], out_col="raw_prediction")
+    raw = trees.score(ok, ctx.models.nodes, ctx.models.registry, ["request_id"], out_col="raw_prediction",
+                      prepared=ctx.models)
     j = feats.join(raw.drop("model_id"), "request_id", "left")
     bad = F.col("error").isNotNull() | F.col("model_error").isNotNull()
     p = advice.clamp_prediction(F.col("raw_prediction"))

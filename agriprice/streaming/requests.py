@@ -14,8 +14,8 @@ Exactly one response per request, across stops and restarts:
   dynamic partition overwrite, so re-running it replaces, never duplicates;
 * redelivered copies are dropped inside the batch, and against earlier batches
   by an anti-join with the responses already written. Copies are identical, so
-  they share ``received_at``; responses are partitioned by its date and the
-  anti-join reads only the dates present in the batch. No watermark is used:
+  they share ``received_at``; responses are partitioned by its month and the
+  anti-join reads only the months present in the batch. No watermark is used:
   late rows are scored like any other, and no state grows with the stream.
 """
 
@@ -46,32 +46,34 @@ REQUEST_SCHEMA = T.StructType([
 ])
 
 
-def _existing_ids(spark: SparkSession, out_dir: str, batch_id: int, dates: list) -> DataFrame | None:
+def _existing_ids(spark: SparkSession, out_dir: str, batch_id: int, months: list) -> DataFrame | None:
     try:
         done = spark.read.parquet(out_dir)
     except AnalysisException:
         return None
-    return (done.filter((F.col("batch_id") < batch_id) & F.col("received_date").isin(dates))
+    return (done.filter((F.col("batch_id") < batch_id) & F.col("received_month").isin(months))
             .select("request_id"))
 
 
-def batch_writer(tables_dir: str, out_dir: str, as_of: dt.date):
+def batch_writer(tables_dir: str, out_dir: str, as_of: dt.date, ctx: request_jobs.ScoringContext):
     """foreachBatch function scoring one micro-batch and writing its own partition."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reqs = batch.withColumn("received_date", F.to_date("received_at")).dropDuplicates(["request_id"])
-        dates = [r[0] for r in reqs.select("received_date").distinct().collect()]
-        if not dates:
+        month = F.date_format("received_at", "yyyy-MM")
+        reqs = batch.withColumn("received_month", month).dropDuplicates(["request_id"])
+        months = [r[0] for r in reqs.select("received_month").distinct().collect()]
+        if not months:
             return
-        seen = _existing_ids(spark, out_dir, batch_id, dates)
+        seen = _existing_ids(spark, out_dir, batch_id, months)
         if seen is not None:
             reqs = reqs.join(seen, "request_id", "left_anti")
-        scored = request_jobs.score_requests_frame(spark, tables_dir, reqs.drop("received_date"), as_of)
-        out = scored.join(reqs.select("request_id", "received_date"), "request_id", "inner").withColumn(
+        scored = request_jobs.score_requests_frame(spark, tables_dir, reqs.drop("received_month"), as_of,
+                                                   ctx=ctx)
+        out = scored.join(reqs.select("request_id", "received_month"), "request_id", "inner").withColumn(
             "batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("received_date", "batch_id").parquet(out_dir))
+         .partitionBy("received_month", "batch_id").parquet(out_dir))
 
     return process
 
@@ -94,7 +96,9 @@ def start_request_stream(spark: SparkSession, tables_dir: str, source: str, out_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(batch_writer(tables_dir, out_dir, as_of)).option(
+    # Static inputs are built once: statistics checkpointed, models broadcast once.
+    ctx = request_jobs.scoring_context(spark, tables_dir, materialize=True)
+    writer = stream.writeStream.foreachBatch(batch_writer(tables_dir, out_dir, as_of, ctx)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
