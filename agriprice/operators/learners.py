@@ -1,0 +1,274 @@
+"""Per-series tree learners, run as one grouped Spark job over all series.
+
+Each series (one group of ``groupBy(keys).applyInPandas``) holds at most one
+row per month, so a group is small and bounded by the calendar, whatever the
+size of the raw data. Inside the group a compact regression-tree fit (exact
+CART splits, squared error) builds either
+
+* a random forest (Breiman 2001): bootstrap samples, every feature considered
+  at each split, prediction = mean of the trees; or
+* gradient boosting with squared loss (Friedman 2001): start from the mean
+  training label, each tree fits the residuals and is shrunk by the learning
+  rate.
+
+The fitted trees leave the group as node-table rows (the model format of
+:mod:`agriprice.operators.trees`) together with the test-row predictions, so
+models are saved and scored with the same machinery as any stored ensemble.
+Seeds depend only on the configured seed, so a series' model does not change
+when other series are added or the data is repartitioned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@dataclass
+class TreeArrays:
+    feature: list
+    threshold: list
+    left: list
+    right: list
+    value: list
+    cover: list
+    gain: list
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        feat = np.array(self.feature)
+        thr = np.array(self.threshold, dtype=float)
+        left = np.array(self.left)
+        right = np.array(self.right)
+        val = np.array(self.value, dtype=float)
+        node = np.zeros(x.shape[0], dtype=np.int64)
+        rows = np.arange(x.shape[0])
+        active = feat[node] >= 0
+        while active.any():
+            f = feat[node]
+            go_left = x[rows, np.where(f >= 0, f, 0)] <= thr[node]
+            nxt = np.where(go_left, left[node], right[node])
+            node = np.where(active, nxt, node)
+            active = feat[node] >= 0
+        return val[node]
+
+
+def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray):
+    """Best (gain, feature, threshold) over all features, or None; midpoints between distinct values."""
+    m = x.shape[0]
+    if m < 2:
+        return None
+    order = np.argsort(x, axis=0, kind="stable")
+    xs = np.take_along_axis(x, order, 0)
+    ys = y[order]
+    ws = w[order]
+    cw = np.cumsum(ws, 0)
+    cwy = np.cumsum(ws * ys, 0)
+    cwyy = np.cumsum(ws * ys * ys, 0)
+    tw, twy, twyy = cw[-1], cwy[-1], cwyy[-1]
+    lw, lwy, lwyy = cw[:-1], cwy[:-1], cwyy[:-1]
+    rw, rwy, rwyy = tw - lw, twy - lwy, twyy - lwyy
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sse_l = lwyy - lwy * lwy / lw
+        sse_r = rwyy - rwy * rwy / rw
+        parent = twyy - twy * twy / tw
+        gain = parent - sse_l - sse_r
+    valid = (xs[1:] > xs[:-1]) & (lw > 0) & (rw > 0)
+    gain = np.where(valid, gain, -np.inf)
+    flat = int(np.argmax(gain))
+    i, f = divmod(flat, x.shape[1])
+    g = gain[i, f]
+    if not np.isfinite(g) or g <= 1e-12 * max(abs(parent[f]), 1.0):
+        return None
+    return float(g), int(f), float((xs[i, f] + xs[i + 1, f]) / 2.0)
+
+
+def fit_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int) -> TreeArrays:
+    """Regression tree on rows with positive weight (bootstrap counts or ones)."""
+    keep = w > 0
+    x, y, w = x[keep], y[keep], w[keep]
+    t = TreeArrays([], [], [], [], [], [], [])
+    stack = [(np.arange(len(y)), 0, -1, False)]
+    while stack:
+        idx, depth, parent, is_left = stack.pop()
+        node = len(t.value)
+        wn = w[idx]
+        cover = float(wn.sum())
+        value = float((wn * y[idx]).sum() / cover)
+        t.feature.append(-1)
+        t.threshold.append(np.nan)
+        t.left.append(-1)
+        t.right.append(-1)
+        t.value.append(value)
+        t.cover.append(cover)
+        t.gain.append(np.nan)
+        if parent >= 0:
+            if is_left:
+                t.left[parent] = node
+            else:
+                t.right[parent] = node
+        if depth >= max_depth:
+            continue
+        split = _best_split(x[idx], y[idx], wn)
+        if split is None:
+            continue
+        g, f, thr = split
+        t.feature[node], t.threshold[node], t.gain[node] = f, thr, g
+        go_left = x[idx, f] <= thr
+        stack.append((idx[~go_left], depth + 1, node, False))
+        stack.append((idx[go_left], depth + 1, node, True))
+    return t
+
+
+@dataclass
+class ForestParams:
+    trees: int = 100
+    max_depth: int = 10
+    seed: int = 42
+
+
+@dataclass
+class BoostingParams:
+    trees: int = 300
+    learning_rate: float = 0.05
+    max_depth: int = 5
+    seed: int = 42
+
+
+def fit_forest(x: np.ndarray, y: np.ndarray, p: ForestParams) -> tuple[float, list[tuple[float, TreeArrays]]]:
+    rng = np.random.default_rng(p.seed)
+    n = len(y)
+    out = []
+    for _ in range(p.trees):
+        counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
+        out.append((1.0 / p.trees, fit_tree(x, y, counts, p.max_depth)))
+    return 0.0, out
+
+
+def fit_boosting(x: np.ndarray, y: np.ndarray, p: BoostingParams) -> tuple[float, list[tuple[float, TreeArrays]]]:
+    base = float(y.mean())
+    f = np.full(len(y), base)
+    ones = np.ones(len(y))
+    out = []
+    for _ in range(p.trees):
+        t = fit_tree(x, y - f, ones, p.max_depth)
+        f = f + p.learning_rate * t.predict(x)
+        out.append((p.learning_rate, t))
+    return base, out
+
+
+def predict_ensemble(base: float, trees: list[tuple[float, TreeArrays]], x: np.ndarray) -> np.ndarray:
+    out = np.full(x.shape[0], base)
+    for w, t in trees:
+        out = out + w * t.predict(x)
+    return out
+
+
+def _output_schema(key_fields: list[T.StructField]) -> T.StructType:
+    return T.StructType(key_fields + [
+        T.StructField("record", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("actual_price", T.DoubleType()),
+        T.StructField("predicted_price", T.DoubleType()),
+        T.StructField("base", T.DoubleType()),
+        T.StructField("tree", T.IntegerType()),
+        T.StructField("weight", T.DoubleType()),
+        T.StructField("node", T.IntegerType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("left_node", T.IntegerType()),
+        T.StructField("right_node", T.IntegerType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("cover", T.DoubleType()),
+        T.StructField("gain", T.DoubleType()),
+        T.StructField("train_rows", T.LongType()),
+        T.StructField("test_rows", T.LongType()),
+        T.StructField("train_start", T.DateType()),
+        T.StructField("train_end", T.DateType()),
+    ])
+
+
+def fit_per_series(split_rows: DataFrame, keys: Sequence[str], features: Sequence[str],
+                   learner: str, params, label: str = "avg_price", train_splits=("train", "validation"),
+                   partitions: int | None = None) -> DataFrame:
+    """Fit one model per series and score its test rows, in one grouped job.
+
+    ``split_rows`` holds feature rows with a ``split`` column. Output rows have
+    ``record`` = 'pred' (one per test row: date, actual_price, predicted_price),
+    'node' (the model's node-table rows) or 'model' (one per series: base,
+    train/test sizes and training period).
+    """
+    keys = list(keys)
+    features = list(features)
+    schema = _output_schema([split_rows.schema[k] for k in keys])
+    cols = list(schema.fieldNames())
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        train = pdf[pdf["split"].isin(list(train_splits))]
+        test = pdf[pdf["split"] == "test"]
+        key_vals = {k: pdf[k].iloc[0] for k in keys}
+        if train.empty:
+            return pd.DataFrame(columns=cols)
+        x = train[features].to_numpy(dtype=float)
+        y = train[label].to_numpy(dtype=float)
+        if learner == "forest":
+            base, ens = fit_forest(x, y, params)
+        else:
+            base, ens = fit_boosting(x, y, params)
+        out = []
+        if len(test):
+            xt = test[features].to_numpy(dtype=float)
+            pred = predict_ensemble(base, ens, xt)
+            out.append(pd.DataFrame({"record": "pred", "date": test["date"].to_numpy(),
+                                     "actual_price": test[label].to_numpy(dtype=float),
+                                     "predicted_price": pred}))
+        node_frames = []
+        for ti, (w, t) in enumerate(ens):
+            k = len(t.value)
+            feat_names = [features[f] if f >= 0 else None for f in t.feature]
+            node_frames.append(pd.DataFrame({
+                "record": "node", "tree": ti, "weight": w, "node": np.arange(k),
+                "feature": feat_names, "threshold": t.threshold,
+                "left_node": [c if c >= 0 else None for c in t.left],
+                "right_node": [c if c >= 0 else None for c in t.right],
+                "value": t.value, "cover": t.cover, "gain": t.gain,
+            }))
+        out.extend(node_frames)
+        out.append(pd.DataFrame({"record": ["model"], "base": [base], "train_rows": [len(train)],
+                                 "test_rows": [len(test)], "train_start": [train["date"].iloc[0]],
+                                 "train_end": [train["date"].iloc[-1]]}))
+        res = pd.concat(out, ignore_index=True)
+        for k, v in key_vals.items():
+            res[k] = v
+        for c in cols:
+            if c not in res.columns:
+                res[c] = None
+        for c in ("tree", "node", "left_node", "right_node"):
+            res[c] = res[c].astype("Int32")
+        for c in ("train_rows", "test_rows"):
+            res[c] = res[c].astype("Int64")
+        return res[cols]
+
+    data = split_rows.select(*keys, "date", "split", label, *[f for f in features if f not in keys])
+    if partitions:
+        # Explicit count: AQE must not fold a small input into one task, or series would fit serially.
+        data = data.repartition(partitions, *keys)
+    return data.groupBy(*keys).applyInPandas(fit, schema)
+
+
+def split_fit_output(out: DataFrame, keys: Sequence[str]):
+    """(test predictions, node rows, per-series model rows) of :func:`fit_per_series`."""
+    keys = list(keys)
+    preds = out.filter(F.col("record") == "pred").select(*keys, "date", "actual_price", "predicted_price")
+    nodes = out.filter(F.col("record") == "node").select(
+        *keys, "tree", "weight", "node", "feature", "threshold", "left_node", "right_node", "value",
+        "cover", "gain")
+    models = out.filter(F.col("record") == "model").select(
+        *keys, "base", "train_rows", "test_rows", "train_start", "train_end")
+    return preds, nodes, models
