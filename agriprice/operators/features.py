@@ -134,6 +134,19 @@ def history_gate(raw_obs: DataFrame, features: DataFrame, keys: Sequence[str] =
     )
 
 
+def history_gate_from_monthly(monthly: DataFrame, features: DataFrame, keys: Sequence[str] = OBS_KEYS,
+                              raw_min: int = 50, feature_min: int = 30) -> DataFrame:
+    """:func:`history_gate` with raw rows summed from the monthly ``row_count``."""
+    raw = monthly.groupBy(*keys).agg(F.sum("row_count").cast("bigint").alias("raw_rows"))
+    feat = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("feature_rows"))
+    j = raw.join(feat, on=list(keys), how="left")
+    fr = F.coalesce(F.col("feature_rows"), F.lit(0)).cast("bigint")
+    return j.select(
+        *keys, "raw_rows", fr.alias("feature_rows"),
+        ((F.col("raw_rows") >= raw_min) & (fr >= feature_min)).alias("passes"),
+    )
+
+
 def modellable(features: DataFrame, gate: DataFrame, keys: Sequence[str] = OBS_KEYS) -> DataFrame:
     """Feature rows of series that pass the gate (semi-join: one row per series on the right)."""
     return features.join(gate.filter("passes").select(*keys), on=list(keys), how="left_semi")

@@ -263,8 +263,10 @@ def score_relational(rows: DataFrame, nodes: DataFrame, registry: DataFrame, key
     done = ends[0]
     for extra in ends[1:]:
         done = done.unionByName(extra)
-    total = done.groupBy("_rid", *keys, model_col).agg(F.sum(F.col("weight") * F.col("value")).alias("_sum"))
-    out = total.join(F.broadcast(reg.select(model_col, "base")), model_col, "inner")
+    total = done.groupBy("_rid").agg(F.sum(F.col("weight") * F.col("value")).alias("_sum"))
+    # Every input row comes back; rows without a model get a NULL prediction.
+    out = (base_rows.drop("_x").join(total, "_rid", "left")
+           .join(F.broadcast(reg.select(model_col, "base")), model_col, "left"))
     return out.select(*keys, model_col, (F.col("base") + F.col("_sum")).alias(out_col))
 
 
@@ -288,7 +290,10 @@ def prepare_models(nodes: DataFrame, registry: DataFrame,
 def score(rows: DataFrame, nodes: DataFrame, registry: DataFrame, keys: Sequence[str],
           model_col: str = "model_id", out_col: str = "prediction",
           max_broadcast_nodes: int = DEFAULT_MAX_BROADCAST_NODES, prepared: ModelSet | None = None) -> DataFrame:
-    """Score each row with the model named in ``model_col`` (see module doc for strategies)."""
+    """Score each row with the model named in ``model_col`` (see module doc for strategies).
+
+    Every input row is returned; a row whose model is unknown gets a NULL prediction.
+    """
     ms = prepared or prepare_models(nodes, registry, max_broadcast_nodes)
     if ms.packed is not None:
         return score_broadcast(rows, ms.packed, keys, model_col, out_col, ms.bc)

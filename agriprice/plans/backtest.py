@@ -16,11 +16,14 @@ from agriprice.plans import inputs
 OBS_KEYS = inputs.OBS_KEYS
 
 
-def naive_scored(spark: SparkSession, tables_dir: str, lag: str = "price_lag_1") -> DataFrame:
+def naive_scored_from(split: DataFrame, lag: str = "price_lag_1") -> DataFrame:
     """Split feature rows with actual_price and a lag as predicted_price."""
-    return inputs.split_features(spark, tables_dir).select(
-        *OBS_KEYS, "date", "split",
-        F.col("avg_price").alias("actual_price"), F.col(lag).alias("predicted_price"))
+    return split.select(*OBS_KEYS, "date", "split",
+                        F.col("avg_price").alias("actual_price"), F.col(lag).alias("predicted_price"))
+
+
+def naive_scored(spark: SparkSession, tables_dir: str, lag: str = "price_lag_1") -> DataFrame:
+    return naive_scored_from(inputs.split_features(spark, tables_dir), lag)
 
 
 def naive_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +38,13 @@ def error_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
 
 
 def naive_backtest_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One leaderboard row per modellable series for the last-month forecast."""
-    test = naive_scored(spark, tables_dir).filter(F.col("split") == "test")
-    return metrics.leaderboard(test, inputs.observation_monthly(spark, tables_dir), OBS_KEYS)
+    """One leaderboard row per modellable series for the last-month forecast.
+
+    The monthly table is materialised once; splits and spans both derive from it.
+    """
+    m = inputs.observation_monthly(spark, tables_dir, materialize=True)
+    test = naive_scored_from(inputs.split_from_monthly(m)).filter(F.col("split") == "test")
+    return metrics.leaderboard(test, m, OBS_KEYS)
 
 
 def regression_metrics_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,10 +55,9 @@ def regression_metrics_by_split(spark: SparkSession, tables_dir: str) -> DataFra
 
 def compare_forecasters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-month forecast (candidate) against the two-months-back forecast (baseline)."""
-    cand = metrics.regression_metrics(
-        naive_scored(spark, tables_dir, "price_lag_1").filter(F.col("split") == "test"), OBS_KEYS)
-    base = metrics.regression_metrics(
-        naive_scored(spark, tables_dir, "price_lag_2").filter(F.col("split") == "test"), OBS_KEYS)
+    test = inputs.split_features(spark, tables_dir).filter(F.col("split") == "test")
+    cand = metrics.regression_metrics(naive_scored_from(test, "price_lag_1"), OBS_KEYS)
+    base = metrics.regression_metrics(naive_scored_from(test, "price_lag_2"), OBS_KEYS)
     return reports.compare_models(cand, base, OBS_KEYS)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agriprice.operators import cleaning, features, monthly
+from agriprice.session import cut_lineage
 from agriprice.sources.readers import (
     read_commodity_months,
     read_market_quotes,
@@ -45,8 +46,11 @@ def typed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.typed_observations(raw_observations(spark, tables_dir))
 
 
-def observation_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly.monthly_series_prices(typed_observations(spark, tables_dir), OBS_KEYS)
+def observation_monthly(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+    """Monthly survey series. With ``materialize`` it is checkpointed to the shared
+    folder, so a job that derives several things from it scans the survey once."""
+    m = monthly.monthly_series_prices(typed_observations(spark, tables_dir), OBS_KEYS)
+    return cut_lineage(m) if materialize else m
 
 
 def observation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,16 +58,27 @@ def observation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_gate(spark: SparkSession, tables_dir: str, raw_min: int = 50, feature_min: int = 30) -> DataFrame:
-    return features.history_gate(typed_observations(spark, tables_dir),
-                                 observation_features(spark, tables_dir), OBS_KEYS,
-                                 raw_min, feature_min)
+    """The modelling gate, from the monthly table alone.
+
+    A series' raw rows are the sum of its monthly ``row_count`` (which counts
+    NULL prices and repeats), so raw counts, features and spans all derive from
+    one monthly aggregate and the survey is scanned once per plan.
+    """
+    m = observation_monthly(spark, tables_dir, materialize=True)
+    return features.history_gate_from_monthly(m, features.series_features(m, OBS_KEYS), OBS_KEYS,
+                                              raw_min, feature_min)
+
+
+def split_from_monthly(m: DataFrame) -> DataFrame:
+    """Feature rows of modellable series, with row_number and split, from a monthly table."""
+    feats = features.series_features(m, OBS_KEYS)
+    gate = features.history_gate_from_monthly(m, feats, OBS_KEYS)
+    return features.chronological_split(features.modellable(feats, gate, OBS_KEYS), OBS_KEYS)
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of modellable series with row_number and split columns."""
-    feats = observation_features(spark, tables_dir)
-    gate = series_gate(spark, tables_dir)
-    return features.chronological_split(features.modellable(feats, gate, OBS_KEYS), OBS_KEYS)
+    return split_from_monthly(observation_monthly(spark, tables_dir, materialize=True))
 
 
 def dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -38,13 +38,15 @@ class ScoringContext:
 def scoring_context(spark: SparkSession, tables_dir: str, materialize: bool = False) -> ScoringContext:
     """Catalog, registry, seasonal factors, recent crop statistics and prepared models.
 
-    With ``materialize`` the statistics (one row per crop) are checkpointed to the
-    shared folder, so a long-running stream does not recompute them from the
-    survey in every micro-batch.
+    The statistics (one row per crop) are computed once: checkpointed to the
+    shared folder with ``materialize`` (a long-running stream), else cached.
     """
     stats = series.recent_crop_stats_frame(spark, tables_dir)
     if materialize:
         stats = cut_lineage(stats)
+    else:
+        # One row per crop: cached so the survey is scanned once per job, not once per use.
+        stats = stats.cache()
     nodes = inputs.dimension(spark, tables_dir, "tree_nodes")
     registry = inputs.dimension(spark, tables_dir, "model_registry")
     return ScoringContext(inputs.dimension(spark, tables_dir, "state_catalog"), registry,
@@ -78,13 +80,8 @@ def _featurized(spark: SparkSession, tables_dir: str, requests: DataFrame, as_of
                 ctx: ScoringContext | None = None) -> DataFrame:
     """Normalized requests with model, stats and the eight features."""
     norm = advice.normalize_requests(requests, as_of)
-    if ctx is None:
-        catalog = inputs.dimension(spark, tables_dir, "state_catalog")
-        registry = inputs.dimension(spark, tables_dir, "model_registry")
-        stats = series.recent_crop_stats_frame(spark, tables_dir)
-        factors = inputs.dimension(spark, tables_dir, "seasonal_factors")
-    else:
-        catalog, registry, stats, factors = ctx.catalog, ctx.registry, ctx.stats, ctx.factors
+    ctx = ctx or scoring_context(spark, tables_dir)
+    catalog, registry, stats, factors = ctx.catalog, ctx.registry, ctx.stats, ctx.factors
     r = advice.resolve_models(norm, catalog, registry)
     s = advice.lookup_stats(r, stats)
     return advice.request_features(s, factors)
@@ -102,10 +99,12 @@ def score_requests_frame(spark: SparkSession, tables_dir: str, requests: DataFra
     """Responses for a DataFrame of raw requests (batch or one streaming micro-batch)."""
     ctx = ctx or scoring_context(spark, tables_dir)
     feats = _featurized(spark, tables_dir, requests, as_of, ctx)
-    ok = feats.filter(F.col("error").isNull() & F.col("model_error").isNull())
-    raw = trees.score(ok, ctx.models.nodes, ctx.models.registry, ["request_id"], out_col="raw_prediction",
-                      prepared=ctx.models)
-    j = feats.join(raw.drop("model_id"), "request_id", "left")
+    # One pass: every request goes through the scorer (unknown models give NULL), so the
+    # request table is read and deduplicated once, with no join back.
+    carried = ["request_id", "crop_name", "state", "current_price", "month", "year", "error", "model_error",
+               "stats_key", "season_factor", "s_lag_1", "s_min_price", "s_max_price", "s_std_price"]
+    j = trees.score(feats, ctx.models.nodes, ctx.models.registry, carried, out_col="raw_prediction",
+                    prepared=ctx.models)
     bad = F.col("error").isNotNull() | F.col("model_error").isNotNull()
     p = advice.clamp_prediction(F.col("raw_prediction"))
     rec = advice.recommendation(F.col("current_price"), p)

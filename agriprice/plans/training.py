@@ -47,7 +47,8 @@ def _partitions(spark: SparkSession, n_series: int) -> int:
 def fit_series_models(spark: SparkSession, tables_dir: str, learner: str, params, states=None,
                       commodities=None, catalog_only: bool = False) -> SeriesFit:
     """Fit every modellable series (optionally only some states / commodities) and build its leaderboard."""
-    split = inputs.split_features(spark, tables_dir)
+    m = inputs.observation_monthly(spark, tables_dir, materialize=True)
+    split = inputs.split_from_monthly(m)
     if states:
         split = split.filter(F.col("state").isin(*states))
     if commodities:
@@ -61,7 +62,7 @@ def fit_series_models(spark: SparkSession, tables_dir: str, learner: str, params
                                   partitions=_partitions(spark, n_series))
     out = cut_lineage(out)
     preds, nodes, models = learners.split_fit_output(out, OBS_KEYS)
-    board = metrics.leaderboard(preds, inputs.observation_monthly(spark, tables_dir), OBS_KEYS)
+    board = metrics.leaderboard(preds, m, OBS_KEYS)
     return SeriesFit(preds, nodes, models, board)
 
 
@@ -277,12 +278,21 @@ def fit_sequence_forecaster(spark: SparkSession, tables_dir: str, lookback: int
     vec = split.withColumn("features", array_to_vector(F.array(*wcols)))
     train = vec.filter(F.col("split") == "train")
     val = vec.filter(F.col("split") == "validation")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_rounds, maxDepth=5,
-                       stepSize=0.1, seed=42)
-    model = gbt.fit(train)
-    tl = model.evaluateEachIteration(train, "squared")
-    vl = model.evaluateEachIteration(val, "squared") if not val.isEmpty() else [float("nan")] * len(tl)
-    rows, best = early_stopping(tl, vl)
+    has_val = not val.isEmpty()
+    # Boosting builds tree k from trees 1..k-1 only (no subsampling), so a fit with
+    # a larger round limit extends a smaller one. Start small and double the limit
+    # only while the patience rule has not stopped training.
+    rounds = min(max_rounds, 4 * PATIENCE)
+    while True:
+        gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=5,
+                           stepSize=0.1, seed=42)
+        model = gbt.fit(train)
+        tl = model.evaluateEachIteration(train, "squared")
+        vl = model.evaluateEachIteration(val, "squared") if has_val else [float("nan")] * len(tl)
+        rows, best = early_stopping(tl, vl)
+        if len(rows) < rounds or rounds >= max_rounds:
+            break
+        rounds = min(2 * rounds, max_rounds)
     history = spark.createDataFrame(
         rows, "round int, train_loss double, validation_loss double, best_round int, kept boolean")
     out_dir = out_dir or run_folder(spark, "sequence_forecaster")
@@ -309,3 +319,72 @@ def compare_with_forest(sequence_preds: DataFrame, forest_board: DataFrame) -> D
     """Sequence forecaster against the per-series forest: beats, competitive above 85, or worse."""
     seq_m = metrics.regression_metrics(sequence_preds, OBS_KEYS)
     return reports.compare_models(seq_m, forest_board, OBS_KEYS)
+
+
+# Side reports of the training jobs, each a table of its own ----------------------------------------
+
+
+def forest_leaderboard_group_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean per-series forest accuracy and series count per category and per state."""
+    fit = fit_series_models(spark, tables_dir, "forest", learners.ForestParams())
+    return reports.score_by_group(fit.leaderboard)
+
+
+def boosted_best_and_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best and three worst series of the boosted leaderboard."""
+    fit = fit_series_models(spark, tables_dir, "boosting", learners.BoostingParams())
+    return reports.best_and_worst(fit.leaderboard, 3)
+
+
+def pooled_forest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and test MAE, RMSE, R2 and accuracy of the pooled wheat forest."""
+    return fit_pooled_forest(spark, tables_dir).metrics.select("split", "n", "mae", "rmse", "r2", "accuracy")
+
+
+def pooled_forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of split gain per feature of the pooled wheat forest."""
+    return fit_pooled_forest(spark, tables_dir).importances
+
+
+def _pooled_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pooled_forest_shapley(spark, tables_dir).withColumn("model_id", F.lit("pooled_wheat_year"))
+
+
+def pooled_shapley_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute Shapley value per feature of the pooled forest, most important first."""
+    from agriprice.plans.models import shap_importance
+
+    return shap_importance(_pooled_shap(spark, tables_dir)).select("feature", "mean_abs_phi", "rank")
+
+
+def pooled_first_row_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three strongest factors of the first held-out pooled prediction, as sentences."""
+    from agriprice.plans.models import effect_text, factor_text
+
+    shap = _pooled_shap(spark, tables_dir)
+    first = shap.select("state_name", "date").distinct().orderBy("state_name", "date").limit(1)
+    rows = shap.join(first, ["state_name", "date"], "inner")
+    w = Window.partitionBy("state_name", "date").orderBy(F.abs("phi").desc(), F.col("feature").asc())
+    top = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
+    return top.select("state_name", "date", "rank", "feature", "phi", factor_text().alias("factor"),
+                      effect_text().alias("effect"))
+
+
+def single_series_metrics(spark: SparkSession, tables_dir: str, state: str = "Tamil Nadu",
+                          commodity: str = "Rice") -> DataFrame:
+    """Hold-out accuracy (100 R2), RMSE and MAE of the single-series forest."""
+    preds = single_series_forest(spark, tables_dir, state, commodity)
+    return metrics.regression_metrics(preds, []).select("n", "accuracy", "r2", "rmse", "mae")
+
+
+def sequence_vs_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: sequence forecaster against the per-series forest, with a verdict."""
+    seq = fit_sequence_forecaster(spark, tables_dir).predictions
+    forest = fit_series_models(spark, tables_dir, "forest", learners.ForestParams()).leaderboard
+    return compare_with_forest(seq, forest)
+
+
+def sequence_series_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-series test accuracy, MAE and RMSE of the sequence forecaster."""
+    seq = fit_sequence_forecaster(spark, tables_dir).predictions
+    return metrics.regression_metrics(seq, OBS_KEYS).select(*OBS_KEYS, "n", "accuracy", "r2", "mae", "rmse")

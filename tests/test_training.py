@@ -126,3 +126,15 @@ def test_early_stopping_keeps_one_round():
     assert best == 5
     assert len(rows) == 15
     assert sum(1 for r in rows if r[4]) == 1
+
+
+def test_mllib_boosting_with_more_rounds_extends_fewer_rounds(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(a), float(b), float(3 * a - b * b + rng.normal())) for a, b in rng.normal(size=(150, 2))]
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame(rows, "a double, b double, y double"))
+    short = GBTRegressor(labelCol="y", maxIter=6, maxDepth=3, stepSize=0.1, seed=42).fit(df)
+    long = GBTRegressor(labelCol="y", maxIter=12, maxDepth=3, stepSize=0.1, seed=42).fit(df)
+    a = short.evaluateEachIteration(df, "squared")
+    b = long.evaluateEachIteration(df, "squared")[:6]
+    assert a == pytest.approx(b, rel=1e-12)
