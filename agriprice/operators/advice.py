@@ -16,17 +16,14 @@ from pyspark.sql import functions as F
 
 from agriprice.functions.calendar import quarter_of_month
 from agriprice.functions.names import base_commodity, commodity_slug
-from agriprice.operators import trees
 
 DEFAULT_STATE = "Tamil Nadu"
 DEFAULT_PREFIX = "tn"
 DEFAULT_STATS_CROP = "Rice"
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
 
-# Recommendation band (percent change) and the request feature order served to models.
+# Recommendation band: a change above +5 % means WAIT, below -5 % SELL.
 BAND_PCT = 5.0
-REQUEST_FEATURES = ["month", "quarter", "price_lag_1", "price_lag_2", "price_rolling_3",
-                    "min_price", "max_price", "std_price"]
 STAT_FIELDS = ["lag_1", "lag_2", "min_price", "max_price", "std_price"]
 
 
@@ -133,11 +130,6 @@ def recommendation(current: Column, predicted: Column, band: float = BAND_PCT) -
     return {"change_amount": amount, "change_pct": pct, "status": status}
 
 
-def score_features(feats: DataFrame, nodes: DataFrame, registry: DataFrame, keys) -> DataFrame:
-    """Model output of each feature row (rows need model_id and the model's feature columns)."""
-    return trees.score(feats, nodes, registry, keys)
-
-
 def best_worst(outlook: DataFrame) -> DataFrame:
     """Label each request's best and worst month (earliest wins ties; Best over Worst) and range."""
     by = Window.partitionBy("request_id")

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agriprice.functions.calendar import quarter_of_month
-
 OBS_KEYS = ["state", "commodity"]
 
 # Ordered feature sets.
@@ -238,7 +236,3 @@ def price_changes(monthly: DataFrame, keys: Sequence[str] = OBS_KEYS, value: str
     """First difference of ``value`` within each series (previous observed month)."""
     return monthly.select(*keys, "date", value,
                           (F.col(value) - F.lag(value, 1).over(_w(keys))).alias("change"))
-
-
-def quarter_from_month(c: str = "month") -> Column:
-    return quarter_of_month(c)

@@ -85,7 +85,12 @@ def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray):
     g = gain[i, f]
     if not np.isfinite(g) or g <= 1e-12 * max(abs(parent[f]), 1.0):
         return None
-    return float(g), int(f), float((xs[i, f] + xs[i + 1, f]) / 2.0)
+    lo, hi = xs[i, f], xs[i + 1, f]
+    thr = (lo + hi) / 2.0
+    if not lo <= thr < hi:
+        # Adjacent values one ulp apart: the midpoint rounds up to hi, so split at lo.
+        thr = lo
+    return float(g), int(f), float(thr)
 
 
 def fit_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int) -> TreeArrays:
@@ -118,8 +123,10 @@ def fit_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int) -> Tre
         if split is None:
             continue
         g, f, thr = split
-        t.feature[node], t.threshold[node], t.gain[node] = f, thr, g
         go_left = x[idx, f] <= thr
+        if go_left.all() or not go_left.any():
+            continue
+        t.feature[node], t.threshold[node], t.gain[node] = f, thr, g
         stack.append((idx[~go_left], depth + 1, node, False))
         stack.append((idx[go_left], depth + 1, node, True))
     return t

@@ -126,11 +126,6 @@ def series_forest_leaderboard(spark: SparkSession, tables_dir: str, states=None,
     return spark.read.parquet(f"{out_dir}/leaderboard")
 
 
-def forest_group_scores(board: DataFrame) -> DataFrame:
-    """Mean accuracy per category and per state of a leaderboard."""
-    return reports.score_by_group(board)
-
-
 def series_boosted_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gradient boosting per modellable series; models saved by key, leaderboard written."""
     fit = fit_series_models(spark, tables_dir, "boosting", learners.BoostingParams())
@@ -170,9 +165,9 @@ def single_series_forest(spark: SparkSession, tables_dir: str, state: str = "Tam
     return preds.select("date", "actual_price", "predicted_price")
 
 
-def single_series_report(spark: SparkSession, tables_dir: str, state: str = "Tamil Nadu",
-                         commodity: str = "Rice") -> DataFrame:
-    """Seasonal profile of the modelled series (side report of :func:`single_series_forest`)."""
+def single_series_seasonal_profile(spark: SparkSession, tables_dir: str, state: str = "Tamil Nadu",
+                                   commodity: str = "Rice") -> DataFrame:
+    """Seasonal profile of the single modelled series (side report of :func:`single_series_forest`)."""
     feats = inputs.observation_features(spark, tables_dir).filter(
         (F.col("state") == state) & (F.col("commodity") == commodity))
     return seasonal_profile(feats, OBS_KEYS)

@@ -138,3 +138,13 @@ def test_mllib_boosting_with_more_rounds_extends_fewer_rounds(spark):
     a = short.evaluateEachIteration(df, "squared")
     b = long.evaluateEachIteration(df, "squared")[:6]
     assert a == pytest.approx(b, rel=1e-12)
+
+
+def test_split_between_adjacent_floats_leaves_no_empty_child():
+    a = 1.0
+    b = np.nextafter(a, 2.0)
+    x = np.array([[a], [a], [b], [b]])
+    y = np.array([1.0, 1.0, 5.0, 5.0])
+    t = learners.fit_tree(x, y, np.ones(4), max_depth=3)
+    assert all(c > 0 for c in t.cover)
+    assert np.allclose(t.predict(x), y)
