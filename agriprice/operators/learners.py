@@ -65,25 +65,22 @@ def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray):
         return None
     order = np.argsort(x, axis=0, kind="stable")
     xs = np.take_along_axis(x, order, 0)
-    ys = y[order]
     ws = w[order]
     cw = np.cumsum(ws, 0)
-    cwy = np.cumsum(ws * ys, 0)
-    cwyy = np.cumsum(ws * ys * ys, 0)
-    tw, twy, twyy = cw[-1], cwy[-1], cwyy[-1]
-    lw, lwy, lwyy = cw[:-1], cwy[:-1], cwyy[:-1]
-    rw, rwy, rwyy = tw - lw, twy - lwy, twyy - lwyy
+    cwy = np.cumsum(ws * y[order], 0)
+    tw, twy = cw[-1], cwy[-1]
+    lw, lwy = cw[:-1], cwy[:-1]
+    rw, rwy = tw - lw, twy - lwy
+    # SSE(parent) - SSE(left) - SSE(right) = lwy^2/lw + rwy^2/rw - twy^2/tw (the squares cancel).
     with np.errstate(divide="ignore", invalid="ignore"):
-        sse_l = lwyy - lwy * lwy / lw
-        sse_r = rwyy - rwy * rwy / rw
-        parent = twyy - twy * twy / tw
-        gain = parent - sse_l - sse_r
+        gain = lwy * lwy / lw + rwy * rwy / rw - twy * twy / tw
+    parent = float((w * y * y).sum() - twy[0] * twy[0] / tw[0])
     valid = (xs[1:] > xs[:-1]) & (lw > 0) & (rw > 0)
     gain = np.where(valid, gain, -np.inf)
     flat = int(np.argmax(gain))
     i, f = divmod(flat, x.shape[1])
     g = gain[i, f]
-    if not np.isfinite(g) or g <= 1e-12 * max(abs(parent[f]), 1.0):
+    if not np.isfinite(g) or g <= 1e-12 * max(abs(parent), 1.0):
         return None
     lo, hi = xs[i, f], xs[i + 1, f]
     thr = (lo + hi) / 2.0

@@ -20,8 +20,10 @@ def data_root() -> str:
 def spark():
     from agriprice.session import build_session
 
-    ckpt = tempfile.mkdtemp(prefix="agriprice-test-ckpt-")
-    s = build_session("local[4]", "agriprice-tests", 8, {"spark.checkpoint.dir": ckpt})
+    s = build_session("local[4]", "agriprice-tests", 8)
+    # Use the session's shared checkpoint folder; a temporary one only when none is set.
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agriprice-test-ckpt-"))
     yield s
     s.stop()
 
