@@ -147,7 +147,8 @@ def history_gate_from_monthly(monthly: DataFrame, features: DataFrame, keys: Seq
 
 def modellable(features: DataFrame, gate: DataFrame, keys: Sequence[str] = OBS_KEYS) -> DataFrame:
     """Feature rows of series that pass the gate (semi-join: one row per series on the right)."""
-    return features.join(gate.filter("passes").select(*keys), on=list(keys), how="left_semi")
+    # The gate has one row per series.
+    return features.join(F.broadcast(gate.filter("passes").select(*keys)), on=list(keys), how="left_semi")
 
 
 def chronological_split(df: DataFrame, keys: Sequence[str], test: float = 0.2,

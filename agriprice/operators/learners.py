@@ -129,6 +129,175 @@ def fit_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int) -> Tre
     return t
 
 
+def _midpoints(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Thresholds between neighbouring values; the lower value where the midpoint rounds up."""
+    mid = (lo + hi) / 2.0
+    return np.where((lo <= mid) & (mid < hi), mid, lo)
+
+
+def _presort(x: np.ndarray, row_of: np.ndarray) -> list[np.ndarray]:
+    """Per feature, the virtual rows in ascending (stable) order of their value."""
+    return [np.argsort(x[row_of, j], kind="stable") for j in range(x.shape[1])]
+
+
+def _grow(x: np.ndarray, row_of: np.ndarray, tree_of: np.ndarray, vw: np.ndarray, vy: np.ndarray,
+          n_trees: int, max_depth: int, presorted: list[np.ndarray] | None = None
+          ) -> tuple[list[TreeArrays], np.ndarray]:
+    """Grow ``n_trees`` independent regression trees together, one depth at a time.
+
+    Virtual row v is row ``row_of[v]`` of ``x`` with label ``vy[v]`` and weight
+    ``vw[v]`` in tree ``tree_of[v]``. At every depth all open nodes of all trees
+    are split in one pass per feature: rows are sorted by (node, value) and
+    per-node cumulative sums give each candidate's gain, exact CART splits with
+    squared error; ties go to the lower feature, then the lower value. Returns
+    the trees and each virtual row's leaf value. ``presorted`` (from
+    :func:`_presort`) lets repeated calls over the same rows skip value sorting:
+    each depth only regroups the fixed value order by node, a stable radix sort
+    on small integers.
+    """
+    presorted = presorted if presorted is not None else _presort(x, row_of)
+    vwy = vw * vy
+    n_feat = x.shape[1]
+    cap = n_trees + 2 * len(row_of)
+    feature = np.full(cap, -1, dtype=np.int64)
+    threshold = np.full(cap, np.nan)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    gain = np.full(cap, np.nan)
+    node_tree = np.zeros(cap, dtype=np.int64)
+    node_tree[:n_trees] = np.arange(n_trees)
+    cover = np.zeros(cap)
+    sum_wy = np.zeros(cap)
+    cover[:n_trees] = np.bincount(tree_of, vw, n_trees)
+    sum_wy[:n_trees] = np.bincount(tree_of, vwy, n_trees)
+    size = n_trees
+    node_of = tree_of.copy()
+    frontier = np.arange(n_trees)
+    live = np.arange(len(row_of))
+    for _ in range(max_depth):
+        k = len(frontier)
+        if k == 0 or len(live) < 2:
+            break
+        local = np.full(size, -1, dtype=np.int64)
+        local[frontier] = np.arange(k)
+        seg = local[node_of[live]]
+        tw = cover[frontier]
+        twy = sum_wy[frontier]
+        base = twy * twy / tw
+        sse = np.bincount(seg, vw[live] * vy[live] * vy[live], k) - base
+        # Gains within this tolerance of the best are ties (lower feature, then lower value wins),
+        # so prefix-sum rounding from other nodes or trees cannot change a choice.
+        tol = 1e-9 * np.maximum(np.abs(sse), 1.0)
+        best_gain = np.full(k, -np.inf)
+        best_feat = np.full(k, -1, dtype=np.int64)
+        best_thr = np.zeros(k)
+        m = len(live)
+        positions = np.arange(m)
+        is_live = np.zeros(len(row_of), dtype=bool)
+        is_live[live] = True
+        seg_of = np.full(len(row_of), -1, dtype=np.int64)
+        seg_of[live] = seg
+        key_type = np.uint16 if k < 65536 else np.int64
+        for j in range(n_feat):
+            by_value = presorted[j][is_live[presorted[j]]]
+            v = by_value[np.argsort(seg_of[by_value].astype(key_type), kind="stable")]
+            s_seg = seg_of[v]
+            s_x = x[row_of[v], j]
+            cw, cwy = np.cumsum(vw[v]), np.cumsum(vwy[v])
+            starts = np.searchsorted(s_seg, np.arange(k))
+            prev = starts - 1
+            has = prev >= 0
+            lw = cw - np.where(has, cw[prev], 0.0)[s_seg]
+            lwy = cwy - np.where(has, cwy[prev], 0.0)[s_seg]
+            rw, rwy = tw[s_seg] - lw, twy[s_seg] - lwy
+            next_x = np.append(s_x[1:], np.inf)
+            valid = np.append(s_seg[1:] == s_seg[:-1], False) & (next_x > s_x) & (rw > 0.5 * vw[v].min())
+            with np.errstate(divide="ignore", invalid="ignore"):
+                g = lwy * lwy / lw + rwy * rwy / rw - base[s_seg]
+            g = np.where(valid & np.isfinite(g), g, -np.inf)
+            seg_max = np.maximum.reduceat(g, starts)
+            near = g >= (seg_max - tol)[s_seg]
+            first = np.minimum.reduceat(np.where(near & valid, positions, m), starts)
+            better = (seg_max > best_gain + tol) & (first < m)
+            if better.any():
+                p = first[better]
+                best_gain[better] = g[p]
+                best_feat[better] = j
+                best_thr[better] = _midpoints(s_x[p], next_x[p])
+        split = (best_feat >= 0) & (best_gain > 1e-12 * np.maximum(np.abs(sse), 1.0))
+        if not split.any():
+            break
+        split_local = np.flatnonzero(split)
+        nodes = frontier[split_local]
+        left_ids = size + 2 * np.arange(len(split_local))
+        size += 2 * len(split_local)
+        feature[nodes] = best_feat[split_local]
+        threshold[nodes] = best_thr[split_local]
+        gain[nodes] = best_gain[split_local]
+        left[nodes] = left_ids
+        right[nodes] = left_ids + 1
+        node_tree[left_ids] = node_tree[nodes]
+        node_tree[left_ids + 1] = node_tree[nodes]
+        child_base = np.full(k, -1, dtype=np.int64)
+        child_base[split_local] = left_ids
+        moving = split[seg]
+        mv, ms = live[moving], seg[moving]
+        go_left = x[row_of[mv], best_feat[ms]] <= best_thr[ms]
+        node_of[mv] = np.where(go_left, child_base[ms], child_base[ms] + 1)
+        new_ids = np.arange(left_ids[0], size)
+        cover[new_ids] = np.bincount(node_of[mv], vw[mv], size)[new_ids]
+        sum_wy[new_ids] = np.bincount(node_of[mv], vwy[mv], size)[new_ids]
+        frontier = new_ids
+        live = mv
+    value = np.divide(sum_wy[:size], cover[:size], out=np.full(size, np.nan), where=cover[:size] > 0)
+    trees = []
+    owner = node_tree[:size]
+    by_tree = np.argsort(owner, kind="stable")
+    bounds = np.searchsorted(owner[by_tree], np.arange(n_trees + 1))
+    renum = np.empty(size, dtype=np.int64)
+    for t in range(n_trees):
+        ids = by_tree[bounds[t]:bounds[t + 1]]
+        renum[ids] = np.arange(len(ids))
+        lt, rt = left[ids], right[ids]
+        lt = np.where(lt >= 0, renum[np.maximum(lt, 0)], -1)
+        rt = np.where(rt >= 0, renum[np.maximum(rt, 0)], -1)
+        trees.append(TreeArrays(feature[ids].tolist(), threshold[ids].tolist(), lt.tolist(), rt.tolist(),
+                                value[ids].tolist(), cover[ids].tolist(), gain[ids].tolist()))
+    return trees, value[node_of]
+
+
+def fit_trees_together(x: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: int) -> list[TreeArrays]:
+    """Independent trees over the rows of ``x``, one per row of ``weights`` (e.g. bootstrap counts)."""
+    tree_of, row_of = np.nonzero(weights > 0)
+    return _grow(x, row_of, tree_of, weights[tree_of, row_of].astype(float), y[row_of],
+                 weights.shape[0], max_depth)[0]
+
+
+def fit_boosting_many(xs: list[np.ndarray], ys: list[np.ndarray], p) -> list[tuple[float, list]]:
+    """Squared-loss boosting for several series at once; each series' model is its own.
+
+    Round r grows one tree per series on that series' residuals, all in one pass
+    of :func:`_grow`; series never share nodes or sums, so each model equals the
+    one fitted on the series alone.
+    """
+    s = len(xs)
+    x = np.vstack(xs)
+    y = np.concatenate(ys)
+    tree_of = np.repeat(np.arange(s), [len(v) for v in ys])
+    row_of = np.arange(len(y))
+    ones = np.ones(len(y))
+    bases = np.array([float(v.mean()) for v in ys])
+    f = bases[tree_of]
+    ens: list[list] = [[] for _ in range(s)]
+    order = _presort(x, row_of)
+    for _ in range(p.trees):
+        trees, leaf = _grow(x, row_of, tree_of, ones, y - f, s, p.max_depth, order)
+        f = f + p.learning_rate * leaf
+        for i, t in enumerate(trees):
+            ens[i].append((p.learning_rate, t))
+    return [(float(bases[i]), ens[i]) for i in range(s)]
+
+
 @dataclass
 class ForestParams:
     trees: int = 100
@@ -145,25 +314,16 @@ class BoostingParams:
 
 
 def fit_forest(x: np.ndarray, y: np.ndarray, p: ForestParams) -> tuple[float, list[tuple[float, TreeArrays]]]:
+    """Bootstrap forest; all trees are grown together (see :func:`fit_trees_together`)."""
     rng = np.random.default_rng(p.seed)
     n = len(y)
-    out = []
-    for _ in range(p.trees):
-        counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-        out.append((1.0 / p.trees, fit_tree(x, y, counts, p.max_depth)))
-    return 0.0, out
+    counts = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(p.trees)]).astype(float)
+    return 0.0, [(1.0 / p.trees, t) for t in fit_trees_together(x, y, counts, p.max_depth)]
 
 
 def fit_boosting(x: np.ndarray, y: np.ndarray, p: BoostingParams) -> tuple[float, list[tuple[float, TreeArrays]]]:
-    base = float(y.mean())
-    f = np.full(len(y), base)
-    ones = np.ones(len(y))
-    out = []
-    for _ in range(p.trees):
-        t = fit_tree(x, y - f, ones, p.max_depth)
-        f = f + p.learning_rate * t.predict(x)
-        out.append((p.learning_rate, t))
-    return base, out
+    """Squared-loss boosting for one series: start at the mean label, shrink every tree."""
+    return fit_boosting_many([x], [y], p)[0]
 
 
 def predict_ensemble(base: float, trees: list[tuple[float, TreeArrays]], x: np.ndarray) -> np.ndarray:
@@ -197,72 +357,99 @@ def _output_schema(key_fields: list[T.StructField]) -> T.StructType:
     ])
 
 
+def _series_frames(keys, key_vals, train, test, features, label, base, ens, emit_nodes, cols) -> pd.DataFrame:
+    """Output rows of one fitted series: test predictions, node rows and the model row."""
+    out = []
+    if len(test):
+        xt = test[features].to_numpy(dtype=float)
+        out.append(pd.DataFrame({"record": "pred", "date": test["date"].to_numpy(),
+                                 "actual_price": test[label].to_numpy(dtype=float),
+                                 "predicted_price": predict_ensemble(base, ens, xt)}))
+    if emit_nodes and ens:
+        sizes = np.array([len(t.value) for _, t in ens])
+        feat_idx = np.concatenate([np.asarray(t.feature, dtype=np.int64) for _, t in ens])
+        names = np.array(list(features) + [None], dtype=object)
+        lefts = np.concatenate([np.asarray(t.left, dtype=np.int64) for _, t in ens])
+        rights = np.concatenate([np.asarray(t.right, dtype=np.int64) for _, t in ens])
+        out.append(pd.DataFrame({
+            "record": "node",
+            "tree": np.repeat(np.arange(len(ens)), sizes),
+            "weight": np.repeat([w for w, _ in ens], sizes),
+            "node": np.concatenate([np.arange(k) for k in sizes]),
+            "feature": names[np.where(feat_idx >= 0, feat_idx, len(features))],
+            "threshold": np.concatenate([np.asarray(t.threshold, dtype=float) for _, t in ens]),
+            "left_node": pd.arrays.IntegerArray(np.where(lefts >= 0, lefts, 0).astype(np.int32), lefts < 0),
+            "right_node": pd.arrays.IntegerArray(np.where(rights >= 0, rights, 0).astype(np.int32), rights < 0),
+            "value": np.concatenate([np.asarray(t.value, dtype=float) for _, t in ens]),
+            "cover": np.concatenate([np.asarray(t.cover, dtype=float) for _, t in ens]),
+            "gain": np.concatenate([np.asarray(t.gain, dtype=float) for _, t in ens]),
+        }))
+    out.append(pd.DataFrame({"record": ["model"], "base": [base], "train_rows": [len(train)],
+                             "test_rows": [len(test)], "train_start": [train["date"].iloc[0]],
+                             "train_end": [train["date"].iloc[-1]]}))
+    res = pd.concat(out, ignore_index=True)
+    for k, v in key_vals.items():
+        res[k] = v
+    for c in cols:
+        if c not in res.columns:
+            res[c] = None
+    for c in ("tree", "node", "left_node", "right_node"):
+        res[c] = res[c].astype("Int32")
+    for c in ("train_rows", "test_rows"):
+        res[c] = res[c].astype("Int64")
+    return res[cols]
+
+
 def fit_per_series(split_rows: DataFrame, keys: Sequence[str], features: Sequence[str],
                    learner: str, params, label: str = "avg_price", train_splits=("train", "validation"),
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, emit_nodes: bool = True) -> DataFrame:
     """Fit one model per series and score its test rows, in one grouped job.
 
     ``split_rows`` holds feature rows with a ``split`` column. Output rows have
     ``record`` = 'pred' (one per test row: date, actual_price, predicted_price),
-    'node' (the model's node-table rows) or 'model' (one per series: base,
-    train/test sizes and training period).
+    'node' (the model's node-table rows; only with ``emit_nodes``, for jobs that
+    save or score the models later) or 'model' (one per series: base, train/test
+    sizes and training period).
+
+    With ``partitions``, series are hashed into that many buckets and each bucket
+    is one group: boosting then grows round r's tree for every series of the
+    bucket in one vectorised pass (each model stays exactly its own). A bucket
+    holds about (series / partitions) series of at most one row per month each,
+    so groups stay small; pick ``partitions`` from the series count.
     """
     keys = list(keys)
     features = list(features)
     schema = _output_schema([split_rows.schema[k] for k in keys])
     cols = list(schema.fieldNames())
+    train_splits = list(train_splits)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        train = pdf[pdf["split"].isin(list(train_splits))]
-        test = pdf[pdf["split"] == "test"]
-        key_vals = {k: pdf[k].iloc[0] for k in keys}
-        if train.empty:
+        items = []
+        for key_tuple, g in pdf.groupby(keys, sort=True, dropna=False):
+            key_tuple = key_tuple if isinstance(key_tuple, tuple) else (key_tuple,)
+            g = g.sort_values("date", kind="stable")
+            train = g[g["split"].isin(train_splits)]
+            if train.empty:
+                continue
+            items.append((dict(zip(keys, key_tuple)), train, g[g["split"] == "test"]))
+        if not items:
             return pd.DataFrame(columns=cols)
-        x = train[features].to_numpy(dtype=float)
-        y = train[label].to_numpy(dtype=float)
+        xs = [t[features].to_numpy(dtype=float) for _, t, _ in items]
+        ys = [t[label].to_numpy(dtype=float) for _, t, _ in items]
         if learner == "forest":
-            base, ens = fit_forest(x, y, params)
+            fits = [fit_forest(x, y, params) for x, y in zip(xs, ys)]
         else:
-            base, ens = fit_boosting(x, y, params)
-        out = []
-        if len(test):
-            xt = test[features].to_numpy(dtype=float)
-            pred = predict_ensemble(base, ens, xt)
-            out.append(pd.DataFrame({"record": "pred", "date": test["date"].to_numpy(),
-                                     "actual_price": test[label].to_numpy(dtype=float),
-                                     "predicted_price": pred}))
-        node_frames = []
-        for ti, (w, t) in enumerate(ens):
-            k = len(t.value)
-            feat_names = [features[f] if f >= 0 else None for f in t.feature]
-            node_frames.append(pd.DataFrame({
-                "record": "node", "tree": ti, "weight": w, "node": np.arange(k),
-                "feature": feat_names, "threshold": t.threshold,
-                "left_node": [c if c >= 0 else None for c in t.left],
-                "right_node": [c if c >= 0 else None for c in t.right],
-                "value": t.value, "cover": t.cover, "gain": t.gain,
-            }))
-        out.extend(node_frames)
-        out.append(pd.DataFrame({"record": ["model"], "base": [base], "train_rows": [len(train)],
-                                 "test_rows": [len(test)], "train_start": [train["date"].iloc[0]],
-                                 "train_end": [train["date"].iloc[-1]]}))
-        res = pd.concat(out, ignore_index=True)
-        for k, v in key_vals.items():
-            res[k] = v
-        for c in cols:
-            if c not in res.columns:
-                res[c] = None
-        for c in ("tree", "node", "left_node", "right_node"):
-            res[c] = res[c].astype("Int32")
-        for c in ("train_rows", "test_rows"):
-            res[c] = res[c].astype("Int64")
-        return res[cols]
+            fits = fit_boosting_many(xs, ys, params)
+        frames = [_series_frames(keys, kv, train, test, features, label, base, ens, emit_nodes, cols)
+                  for (kv, train, test), (base, ens) in zip(items, fits)]
+        return pd.concat(frames, ignore_index=True)
 
     data = split_rows.select(*keys, "date", "split", label, *[f for f in features if f not in keys])
     if partitions:
-        # Explicit count: AQE must not fold a small input into one task, or series would fit serially.
-        data = data.repartition(partitions, *keys)
+        # Explicit count: AQE must not fold a small input into one task, or buckets would fit serially.
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions))
+        data = data.withColumn("_bucket", bucket).repartition(partitions, "_bucket")
+        return data.groupBy("_bucket").applyInPandas(fit, schema)
     return data.groupBy(*keys).applyInPandas(fit, schema)
 
 

@@ -240,7 +240,8 @@ def score_relational(rows: DataFrame, nodes: DataFrame, registry: DataFrame, key
         "_rid", F.monotonically_increasing_id())
     base_rows = cut_lineage(base_rows)
     trees = nodes.select(F.col("model_id").alias(model_col), "tree", "weight").distinct()
-    cur = (base_rows.join(trees, model_col, "inner")
+    # One row per (model, tree): small next to the rows being scored.
+    cur = (base_rows.join(F.broadcast(trees), model_col, "inner")
            .withColumn("_node", F.lit(0)).withColumn("_pval", F.lit(None).cast("double")))
     level_nodes = nodes.dropDuplicates(["model_id", "tree", "node"]).select(
         F.col("model_id").alias(model_col), "tree", F.col("node").alias("_node"),

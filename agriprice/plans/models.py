@@ -110,7 +110,8 @@ def shapley_dependence(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     """(value, phi) pairs of each model's k most influential features."""
     shap = shapley_values(spark, tables_dir)
     top = shap_importance(shap).filter(F.col("rank") <= k).select("model_id", "feature", "rank")
-    return shap.join(top, ["model_id", "feature"], "inner").select(
+    # ``top`` has at most k rows per model.
+    return shap.join(F.broadcast(top), ["model_id", "feature"], "inner").select(
         "model_id", "feature", "rank", "state", "commodity", "date", "value", "phi")
 
 

@@ -40,12 +40,19 @@ class SeriesFit:
     leaderboard: DataFrame
 
 
+# At most this many series share one fitting group.
+MAX_SERIES_PER_GROUP = 64
+
+
 def _partitions(spark: SparkSession, n_series: int) -> int:
-    return max(1, min(n_series, spark.sparkContext.defaultParallelism * 4))
+    """Buckets for per-series fitting: about two per core, more when series are many,
+    so that no group holds more than MAX_SERIES_PER_GROUP series."""
+    per_core = spark.sparkContext.defaultParallelism * 2
+    return max(1, min(n_series, per_core), -(-n_series // MAX_SERIES_PER_GROUP))
 
 
 def fit_series_models(spark: SparkSession, tables_dir: str, learner: str, params, states=None,
-                      commodities=None, catalog_only: bool = False) -> SeriesFit:
+                      commodities=None, catalog_only: bool = False, keep_models: bool = True) -> SeriesFit:
     """Fit every modellable series (optionally only some states / commodities) and build its leaderboard."""
     m = inputs.observation_monthly(spark, tables_dir, materialize=True)
     split = inputs.split_from_monthly(m)
@@ -59,7 +66,7 @@ def fit_series_models(spark: SparkSession, tables_dir: str, learner: str, params
     split = cut_lineage(split)
     n_series = split.select(*OBS_KEYS).distinct().count()
     out = learners.fit_per_series(split, OBS_KEYS, SERIES8, learner, params,
-                                  partitions=_partitions(spark, n_series))
+                                  partitions=_partitions(spark, n_series), emit_nodes=keep_models)
     out = cut_lineage(out)
     preds, nodes, models = learners.split_fit_output(out, OBS_KEYS)
     board = metrics.leaderboard(preds, m, OBS_KEYS)
@@ -90,7 +97,9 @@ def registry_rows(spark: SparkSession, tables_dir: str, fit: SeriesFit, kind: st
         "model_id", "prefix", "slug", F.lit(kind).alias("kind"),
         F.array(*[F.lit(f) for f in feature_names]).alias("features"), "base", "train_start", "train_end",
         F.lit(SOURCE).alias("source"), "r2", "mae", "rmse", *OBS_KEYS, "train_rows", "test_rows")
-    nodes = fit.nodes.join(keyed.select(*OBS_KEYS, "model_id"), OBS_KEYS, "inner").select(
+    # The key table has one row per series; the node side grows with trees x nodes and must not
+    # be the broadcast side, whatever the size estimate of its checkpointed input says.
+    nodes = fit.nodes.join(F.broadcast(keyed.select(*OBS_KEYS, "model_id")), OBS_KEYS, "inner").select(
         "model_id", "tree", "weight", "node", "feature", "threshold", "left_node", "right_node",
         "value", "cover", "gain")
     return nodes, reg
@@ -119,7 +128,8 @@ def load_saved_models(spark: SparkSession, path: str, model_ids=None) -> tuple[D
 def series_forest_leaderboard(spark: SparkSession, tables_dir: str, states=None, commodities=None,
                               out_dir: str | None = None) -> DataFrame:
     """Random forest per modellable series; one leaderboard row each, written as a table."""
-    fit = fit_series_models(spark, tables_dir, "forest", learners.ForestParams(), states, commodities)
+    fit = fit_series_models(spark, tables_dir, "forest", learners.ForestParams(), states, commodities,
+                            keep_models=False)
     out_dir = out_dir or run_folder(spark, "forest_leaderboard")
     board = fit.leaderboard
     write_table(board, f"{out_dir}/leaderboard")
@@ -321,13 +331,13 @@ def compare_with_forest(sequence_preds: DataFrame, forest_board: DataFrame) -> D
 
 def forest_leaderboard_group_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean per-series forest accuracy and series count per category and per state."""
-    fit = fit_series_models(spark, tables_dir, "forest", learners.ForestParams())
+    fit = fit_series_models(spark, tables_dir, "forest", learners.ForestParams(), keep_models=False)
     return reports.score_by_group(fit.leaderboard)
 
 
 def boosted_best_and_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best and three worst series of the boosted leaderboard."""
-    fit = fit_series_models(spark, tables_dir, "boosting", learners.BoostingParams())
+    fit = fit_series_models(spark, tables_dir, "boosting", learners.BoostingParams(), keep_models=False)
     return reports.best_and_worst(fit.leaderboard, 3)
 
 
@@ -375,7 +385,7 @@ def single_series_metrics(spark: SparkSession, tables_dir: str, state: str = "Ta
 def sequence_vs_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: sequence forecaster against the per-series forest, with a verdict."""
     seq = fit_sequence_forecaster(spark, tables_dir).predictions
-    forest = fit_series_models(spark, tables_dir, "forest", learners.ForestParams()).leaderboard
+    forest = fit_series_models(spark, tables_dir, "forest", learners.ForestParams(), keep_models=False).leaderboard
     return compare_with_forest(seq, forest)
 
 
