@@ -1,4 +1,4 @@
-"""Typing and validation of raw quotes and survey rows.
+"""Typing and validation of raw quotes and price-survey rows.
 
 Each step is one projection plus one filter over the raw text, so the whole
 cleaning runs as a single scan stage with no shuffle.
@@ -62,7 +62,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 def split_observations(raw_text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Drop tag rows, then split the survey into typed rows and quarantined rows.
+    """Drop tag rows, then split the price survey into typed rows and quarantined rows.
 
     Returns ``(typed, quarantined)``. Typed rows carry date, state, district,
     market, commodity, pricetype and a numeric price (NULL when unparsable; no
@@ -81,5 +81,5 @@ def split_observations(raw_text: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def typed_observations(raw_text: DataFrame) -> DataFrame:
-    """The typed survey rows of :func:`split_observations`."""
+    """The typed price-survey rows of :func:`split_observations`."""
     return split_observations(raw_text)[0]

@@ -119,7 +119,7 @@ def history_gate(raw_obs: DataFrame, features: DataFrame, keys: Sequence[str] =
                  raw_min: int = 50, feature_min: int = 30) -> DataFrame:
     """Which series have enough raw rows and complete feature rows to be modelled.
 
-    raw_rows counts every typed survey row (NULL prices and repeats included);
+    raw_rows counts every typed price-survey row (NULL prices and repeats included);
     feature_rows counts complete feature rows (0 when none).
     """
     raw = raw_obs.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"))

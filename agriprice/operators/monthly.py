@@ -46,7 +46,7 @@ def monthly_market_prices(quotes: DataFrame, keys: Sequence[str] = QUOTE_KEYS) -
 
 def monthly_series_prices(obs: DataFrame, keys: Sequence[str] = OBS_KEYS,
                           unit_rule: bool = True) -> DataFrame:
-    """One row per series and month of typed survey rows.
+    """One row per series and month of typed price-survey rows.
 
     With ``unit_rule`` a price under 100 (per kilogram) becomes per quintal first.
     avg/min/max/std of the non-null prices, price_count non-null prices and

@@ -1,4 +1,4 @@
-"""Shared inputs of the jobs: typed survey rows, monthly series, features, gates.
+"""Shared inputs of the jobs: typed price-survey rows, monthly series, features, gates.
 
 Each function takes a tables folder holding the raw tables as Parquet
 (``<name>.parquet``) and returns a lazy DataFrame, so a job that needs several
@@ -47,8 +47,8 @@ def typed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observation_monthly(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
-    """Monthly survey series. With ``materialize`` it is checkpointed to the shared
-    folder, so a job that derives several things from it scans the survey once."""
+    """Monthly price-survey series. With ``materialize`` it is checkpointed to the shared
+    folder, so a job that derives several things from it scans the price survey once."""
     m = monthly.monthly_series_prices(typed_observations(spark, tables_dir), OBS_KEYS)
     return cut_lineage(m) if materialize else m
 
@@ -62,7 +62,7 @@ def series_gate(spark: SparkSession, tables_dir: str, raw_min: int = 50, feature
 
     A series' raw rows are the sum of its monthly ``row_count`` (which counts
     NULL prices and repeats), so raw counts, features and spans all derive from
-    one monthly aggregate and the survey is scanned once per plan.
+    one monthly aggregate and the price survey is scanned once per plan.
     """
     m = observation_monthly(spark, tables_dir, materialize=True)
     return features.history_gate_from_monthly(m, features.series_features(m, OBS_KEYS), OBS_KEYS,

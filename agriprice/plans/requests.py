@@ -35,18 +35,12 @@ class ScoringContext:
     models: trees.ModelSet
 
 
-def scoring_context(spark: SparkSession, tables_dir: str, materialize: bool = False) -> ScoringContext:
-    """Catalog, registry, seasonal factors, recent crop statistics and prepared models.
-
-    The statistics (one row per crop) are computed once: checkpointed to the
-    shared folder with ``materialize`` (a long-running stream), else cached.
-    """
-    stats = series.recent_crop_stats_frame(spark, tables_dir)
-    if materialize:
-        stats = cut_lineage(stats)
-    else:
-        # One row per crop: cached so the survey is scanned once per job, not once per use.
-        stats = stats.cache()
+def scoring_context(spark: SparkSession, tables_dir: str) -> ScoringContext:
+    """Catalog, registry, seasonal factors, recent crop statistics and prepared models,
+    built once per job or per stream."""
+    # One row per crop, checkpointed so the price survey is scanned once per job (or stream),
+    # not once per use; the files go when the DataFrame is no longer referenced.
+    stats = cut_lineage(series.recent_crop_stats_frame(spark, tables_dir))
     nodes = inputs.dimension(spark, tables_dir, "tree_nodes")
     registry = inputs.dimension(spark, tables_dir, "model_registry")
     return ScoringContext(inputs.dimension(spark, tables_dir, "state_catalog"), registry,

@@ -23,14 +23,14 @@ from agriprice.sources.sinks import read_stats_json, write_stats_json, write_tab
 
 OBS_KEYS = inputs.OBS_KEYS
 
-# Crops whose recent statistics are served to requests, as the survey names them.
+# Crops whose recent statistics are served to requests, as the price survey names them.
 STATS_CROPS = ["Rice", "Wheat", "Potatoes", "Onions", "Tomatoes", "Lentils (moong)",
                "Chickpeas", "Oil (groundnut)", "Sugar"]
 DEFAULT_STATE = "Tamil Nadu"
 
 
 def read_price_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the tagged survey and write it; rows with invalid dates go to quarantine.
+    """Type the tagged price survey and write it; rows with invalid dates go to quarantine.
 
     Writes ``observations`` and ``quarantine`` (raw text kept) under ``out_dir``
     (a new run folder by default) and returns the typed table read back.
@@ -104,7 +104,7 @@ def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Display labels of every month with survey prices."""
+    """Display labels of every month with price-survey prices."""
     dates = inputs.observation_monthly(spark, tables_dir).select("date").distinct()
     long_label = long_month_label("date")
     return dates.select(
@@ -118,7 +118,7 @@ def month_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_commodity_check(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                           threshold: int = 100) -> DataFrame:
-    """Survey rows per commodity of one state, most frequent first, and sufficiency."""
+    """Price-survey rows per commodity of one state, most frequent first, and sufficiency."""
     from pyspark.sql import Window
 
     obs = inputs.typed_observations(spark, tables_dir).filter(F.col("state") == state)
@@ -130,7 +130,7 @@ def state_commodity_check(spark: SparkSession, tables_dir: str, state: str = DEF
 
 
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Survey rows for every catalog (state, crop) pair, zero when absent."""
+    """Price-survey rows for every catalog (state, crop) pair, zero when absent."""
     catalog = inputs.dimension(spark, tables_dir, "state_catalog")
     wanted = catalog.select("state", F.explode(F.array_distinct("crops")).alias("crop"))
     counts = (inputs.typed_observations(spark, tables_dir)
@@ -165,7 +165,7 @@ def stats_json_round_trip(spark: SparkSession, tables_dir: str, out_path: str |
 
 def commodity_name_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slug, base name and category of every commodity or crop name in use."""
-    # Survey names come from the raw text, tag rows excluded (dates need not be valid).
+    # Price-survey names come from the raw text, tag rows excluded (dates need not be valid).
     raw_obs = inputs.raw_observations(spark, tables_dir)
     obs = raw_obs.filter(~F.col("date").eqNullSafe(F.lit("#date"))).select(F.col("commodity").alias("name"))
     cat = inputs.dimension(spark, tables_dir, "state_catalog").select(F.explode("crops").alias("name"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the survey jobs in :mod:`agriprice.plans.series`.
+"""Reference SQL (DuckDB dialect) for the price price-survey jobs in :mod:`agriprice.plans.series`.
 
 Each constant states what a job returns as plain SQL over the raw tables
 registered as views under their table names. The tests run both and compare.
@@ -21,7 +21,7 @@ def iso_date(expr: str) -> str:
             f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END)")
 
 
-# Typed survey rows (tag rows dropped, invalid dates set aside).
+# Typed price-survey rows (tag rows dropped, invalid dates set aside).
 TYPED_OBS_CTE = f"""
 typed AS (
   SELECT d AS date, admin1 AS state, admin2 AS district, market, commodity, pricetype, price

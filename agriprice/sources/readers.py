@@ -1,6 +1,6 @@
 """Readers for the raw inputs.
 
-Raw quote and survey files are CSV with a header; every field is read as text
+Raw quote and price-survey files are CSV with a header; every field is read as text
 and columns are selected by header name, so extra or reordered columns are
 harmless. The same readers accept Parquet holding the same text columns.
 """
@@ -84,5 +84,5 @@ def read_commodity_months(spark: SparkSession, paths, fmt: str | None = None) ->
 
 
 def drop_tag_rows(df: DataFrame, tag: str = TAG_DATE) -> DataFrame:
-    """Drop the survey's tag rows, whose date field holds the tag text."""
+    """Drop the price survey's tag rows, whose date field holds the tag text."""
     return df.filter(~F.col("date").eqNullSafe(F.lit(tag)))

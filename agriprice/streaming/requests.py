@@ -97,7 +97,7 @@ def start_request_stream(spark: SparkSession, tables_dir: str, source: str, out_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
     # Static inputs are built once: statistics checkpointed, models broadcast once.
-    ctx = request_jobs.scoring_context(spark, tables_dir, materialize=True)
+    ctx = request_jobs.scoring_context(spark, tables_dir)
     writer = stream.writeStream.foreachBatch(batch_writer(tables_dir, out_dir, as_of, ctx)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -148,3 +148,17 @@ def test_split_between_adjacent_floats_leaves_no_empty_child():
     t = learners.fit_tree(x, y, np.ones(4), max_depth=3)
     assert all(c > 0 for c in t.cover)
     assert np.allclose(t.predict(x), y)
+
+
+def test_boosting_a_series_with_others_equals_boosting_it_alone():
+    rng = np.random.default_rng(11)
+    xs = [rng.normal(size=(n, 5)) for n in (60, 35, 80)]
+    ys = [100 + 10 * x[:, 0] - 5 * np.round(x[:, 1]) + rng.normal(size=len(x)) for x in xs]
+    # Repeated feature values make exact ties between candidate splits common.
+    xs = [np.round(x, 1) for x in xs]
+    p = learners.BoostingParams(trees=25, max_depth=4)
+    together = learners.fit_boosting_many(xs, ys, p)
+    for i, (x, y) in enumerate(zip(xs, ys)):
+        alone = learners.fit_boosting(x, y, p)
+        probe = np.round(rng.normal(size=(40, 5)), 1)
+        assert np.array_equal(learners.predict_ensemble(*alone, probe), learners.predict_ensemble(*together[i], probe))
