@@ -88,10 +88,11 @@ def shapley_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path-dependent Shapley values of each saved model on its test rows."""
     served, nodes, registry = _served(spark, tables_dir)
     models = trees.pack_models(nodes, registry)
-    if models is None:
-        raise ValueError("node table too large to explain by broadcast; explain per model key instead")
     test = served_test_rows(served)
-    out = treeshap.explain(test, models, SERIES_KEYS)
+    if models is None:
+        out = treeshap.explain_cogrouped(test, nodes, registry, SERIES_KEYS)
+    else:
+        out = treeshap.explain(test, models, SERIES_KEYS)
     return out.select("model_id", "state", "commodity", "date", "feature", "value", "phi", "base_value")
 
 

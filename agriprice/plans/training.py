@@ -237,8 +237,9 @@ def pooled_forest_shapley(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = fit_pooled_forest(spark, tables_dir, with_year=True)
     models = trees.pack_models(fit.nodes, fit.registry)
     if models is None:
-        raise ValueError("pooled forest too large to broadcast for explanation")
-    shap = treeshap.explain(fit.test_rows, models, ["state_name", "date"])
+        shap = treeshap.explain_cogrouped(fit.test_rows, fit.nodes, fit.registry, ["state_name", "date"])
+    else:
+        shap = treeshap.explain(fit.test_rows, models, ["state_name", "date"])
     return shap.select("state_name", "date", "feature", "value", "phi", "base_value")
 
 

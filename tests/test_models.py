@@ -128,3 +128,16 @@ def test_shapley_additivity_on_saved_models(spark, odd_dir):
     last = wf.groupBy(*models.EXPLAINED).agg(F.max_by("cumulative", "step").alias("c"))
     d = last.join(fp, models.EXPLAINED).agg(F.max(F.abs(F.col("c") - F.col("prediction")))).first()[0]
     assert d < 1e-6
+
+
+def test_cogrouped_shapley_equals_broadcast(spark, odd_dir):
+    served, nodes, reg = models._served(spark, odd_dir)
+    test = models.served_test_rows(served)
+    packed = trees.pack_models(nodes, reg)
+    a = treeshap.explain(test, packed, models.SERIES_KEYS).withColumnRenamed("phi", "a")
+    b = treeshap.explain_cogrouped(test, nodes, reg, models.SERIES_KEYS, buckets=3).withColumnRenamed("phi", "b")
+    keys = [*models.EXPLAINED, "feature"]
+    j = a.join(b.select(*keys, "b"), keys, "full")
+    r = j.agg(F.max(F.abs(F.col("a") - F.col("b"))).alias("d"),
+              F.count_if(F.col("a").isNull() | F.col("b").isNull()).alias("miss")).first()
+    assert r.miss == 0 and r.d < 1e-9
