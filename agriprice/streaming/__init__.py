@@ -1,0 +1 @@
+"""Streaming jobs: continuous request scoring with exactly-once responses."""
