@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agriprice.operators import cleaning, features, profiling
+from agriprice.operators import cleaning, features, profiling, series_stats
 from agriprice.plans import inputs
 from agriprice.session import run_folder
 from agriprice.sources.readers import (
@@ -143,3 +143,14 @@ def commodity_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commodity_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.commodity_table_profile(inputs.raw_commodity_months(spark, tables_dir))
+
+
+def market_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot figures of monthly quote prices per state and commodity."""
+    return series_stats.price_distribution(inputs.quote_monthly(spark, tables_dir),
+                                           ["state_name", "commodity_name"])
+
+
+def quote_monthly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-on-month change of the monthly quote mean within each state and commodity."""
+    return features.price_changes(inputs.quote_monthly(spark, tables_dir), ["state_name", "commodity_name"])

@@ -120,3 +120,22 @@ SELECT commodity_name, count(*) AS rows, count(DISTINCT month) AS month_labels,
        count(DISTINCT market_name) AS markets, min({num('modal_price')}) AS price_min,
        max({num('modal_price')}) AS price_max, avg({num('modal_price')}) AS price_mean
 FROM commodity_months GROUP BY commodity_name"""
+
+MARKET_PRICE_DISTRIBUTION_SQL = "WITH " + QUOTE_MONTHLY_CTE + """,
+v AS (SELECT state_name, commodity_name, avg_price AS v FROM qmonthly WHERE avg_price IS NOT NULL),
+q AS (
+  SELECT state_name, commodity_name, count(*) AS n, quantile_cont(v, 0.25) AS q1,
+         quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM v GROUP BY 1, 2
+)
+SELECT q.state_name, q.commodity_name, q.n, q.q1, q.median, q.q3,
+       min(CASE WHEN v.v >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.v END) AS whisker_low,
+       max(CASE WHEN v.v <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.v END) AS whisker_high,
+       count_if(v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN v ON q.state_name = v.state_name AND q.commodity_name = v.commodity_name
+GROUP BY 1, 2, 3, 4, 5, 6"""
+
+QUOTE_MONTHLY_CHANGES_SQL = "WITH " + QUOTE_MONTHLY_CTE + """
+SELECT state_name, commodity_name, date, avg_price,
+       avg_price - lag(avg_price) OVER (PARTITION BY state_name, commodity_name ORDER BY date) AS change
+FROM qmonthly"""

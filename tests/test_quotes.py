@@ -16,6 +16,8 @@ CASES = [
     ("raw_null_counts", Q.RAW_NULL_COUNTS_SQL),
     ("commodity_list", Q.COMMODITY_LIST_SQL),
     ("commodity_table_profile", Q.COMMODITY_TABLE_PROFILE_SQL),
+    ("market_price_distribution", Q.MARKET_PRICE_DISTRIBUTION_SQL),
+    ("quote_monthly_changes", Q.QUOTE_MONTHLY_CHANGES_SQL),
 ]
 
 
