@@ -141,3 +141,12 @@ def test_cogrouped_shapley_equals_broadcast(spark, odd_dir):
     r = j.agg(F.max(F.abs(F.col("a") - F.col("b"))).alias("d"),
               F.count_if(F.col("a").isNull() | F.col("b").isNull()).alias("miss")).first()
     assert r.miss == 0 and r.d < 1e-9
+
+
+def test_both_scoring_paths_keep_rows_without_a_model(spark):
+    nodes, reg = _stumps(spark)
+    rows = spark.createDataFrame([(1, "m", 10.0, 2500.0), (2, "unknown", 3.0, 100.0), (3, None, 3.0, 100.0)],
+                                 "rid long, model_id string, month double, price_lag_1 double")
+    for scored in (trees.score(rows, nodes, reg, ["rid"]), trees.score_relational(rows, nodes, reg, ["rid"])):
+        got = {r.rid: r.prediction for r in scored.collect()}
+        assert got == {1: pytest.approx(4000.0), 2: None, 3: None}
