@@ -197,7 +197,7 @@ def score_broadcast(rows: DataFrame, models: dict[str, PackedModel], keys: Seque
     feats = _feature_union(models)
     bc = bc if bc is not None else spark.sparkContext.broadcast(models)
     keys = list(keys)
-    in_cols = list(dict.fromkeys([model_col, *keys, *feats]))
+    in_cols = list(dict.fromkeys([model_col, *keys, *[f for f in feats if f in rows.columns]]))
     out_fields = [rows.schema[c] for c in dict.fromkeys([*keys, model_col])]
     schema = T.StructType(out_fields + [T.StructField(out_col, T.DoubleType())])
 
@@ -209,7 +209,7 @@ def score_broadcast(rows: DataFrame, models: dict[str, PackedModel], keys: Seque
                 m = packed.get(mid)
                 if m is None:
                     continue
-                x = pdf.iloc[idx][m.features].to_numpy(dtype=float)
+                x = pdf.iloc[idx].reindex(columns=m.features).to_numpy(dtype=float)
                 pred[idx] = predict_packed(m, x)
             out = pdf[[c for c in dict.fromkeys([*keys, model_col])]].copy()
             out[out_col] = pred

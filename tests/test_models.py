@@ -150,3 +150,11 @@ def test_both_scoring_paths_keep_rows_without_a_model(spark):
     for scored in (trees.score(rows, nodes, reg, ["rid"]), trees.score_relational(rows, nodes, reg, ["rid"])):
         got = {r.rid: r.prediction for r in scored.collect()}
         assert got == {1: pytest.approx(4000.0), 2: None, 3: None}
+
+
+def test_a_feature_missing_from_the_rows_counts_as_null(spark):
+    nodes, reg = _stumps(spark)
+    rows = spark.createDataFrame([(1, "m", 10.0)], "rid long, model_id string, month double")
+    # price_lag_1 is absent: its split sends the row right (6000), month 10 goes right (5000).
+    for scored in (trees.score(rows, nodes, reg, ["rid"]), trees.score_relational(rows, nodes, reg, ["rid"])):
+        assert scored.first().prediction == pytest.approx(5500.0)
