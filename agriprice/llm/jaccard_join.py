@@ -231,7 +231,7 @@ def _link_blocks(members: DataFrame, tasks: int) -> DataFrame:
 
 def _link_across(members: DataFrame, links: DataFrame, job: str) -> DataFrame:
     """Further links within groups of several blocks."""
-    many = members.where("blocks > 1")
+    many = members.where("blocks > 1").select("cluster", "block", "blocks", "doc_id", "text")
     if many.isEmpty():
         return links.select("a", "b")
     centres = many.join(links.where("centre").select(F.col("a").alias("doc_id")), "doc_id").withColumn("block", F.lit(-1))
@@ -242,7 +242,8 @@ def _link_across(members: DataFrame, links: DataFrame, job: str) -> DataFrame:
         "component", F.coalesce("component", "doc_id"))
     main = placed.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
     outside = placed.join(main, "cluster").where("component <> main").select("doc_id")
-    queries = many.join(outside, "doc_id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    queries = stored(many.join(outside, "doc_id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                     .select("cluster", "block", "doc_id", "text"), job)
 
     def searched(block: pa.Table, asked: pa.Table) -> pa.Table:
         a, b = [], []
@@ -254,7 +255,7 @@ def _link_across(members: DataFrame, links: DataFrame, job: str) -> DataFrame:
                     a.extend(ids[found].tolist()), b.extend([int(ids[found].min())] * len(found))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}).group_by(["a", "b"]).aggregate([])
 
-    more = (many.groupBy("cluster", "block").cogroup(queries.select(many.columns).groupBy("cluster", "block"))
+    more = (many.groupBy("cluster", "block").cogroup(queries.groupBy("cluster", "block"))
             .applyInArrow(searched, "a long, b long"))
     return links.union(more)
 

@@ -204,8 +204,15 @@ def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents whose language is recognised with at least ``least_score``; all their columns are kept."""
-    model = fit_languages(docs)
-    scored = predict_languages(docs, model).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    return docs.join(scored.select(F.col("doc_id").alias("_kept")), docs["doc_id"] == F.col("_kept"), "left_semi")
+    """Rows of ``docs`` whose language is recognised with at least ``least_score``; all columns stay.
+
+    The languages are learnt from the ``lang`` column; rows without text or without a letter go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_languages(docs))  # 2**16 weights per language
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = shared.value.predict(batch.column("text"))
+            yield batch.filter(pa.array([n != UNKNOWN and s >= least_score for n, s in zip(names, scores, strict=True)], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
