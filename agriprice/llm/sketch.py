@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 CELLS = 16
 TABLES = 3
 SPREAD = 16
+TRIES = 4
 _ROUNDS = 24
 
 
@@ -27,22 +28,32 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.flatten(pieces))
 
 
-def _cell(digest: Column, table: int) -> Column:
-    return (F.shiftrightunsigned(digest, 5 + 13 * table).bitwiseAND(CELLS - 1) + table * CELLS).cast("int")
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest)
+def _placed(digests: Column, salt: Column | None = None) -> Column:
+    """Digests (hashed again with a salt, if given) with their check sums and cells."""
+    cell = lambda d, t: (F.shiftrightunsigned(d, 5 + 13 * t).bitwiseAND(CELLS - 1) + t * CELLS).cast("int").alias(f"c{t}")
+    keys = digests if salt is None else F.transform(digests, lambda d: F.xxhash64(d, salt))
+    return F.transform(keys, lambda d: F.struct(
+        d.alias("key"), F.xxhash64(d).alias("check"), *[cell(d, t) for t in range(TABLES)]))
 
 
-def sketch(digests: Column) -> Column:
-    """Cells ``n, key, check``: how many digests fell into each, and their combination."""
+def _sketched(placed: Column) -> Column:
     table = lambda t: F.transform(F.sequence(F.lit(t * CELLS), F.lit((t + 1) * CELLS - 1)), lambda c: F.aggregate(
-        F.filter(digests, lambda d: _cell(d, t) == c), F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check")),
-        lambda s, d: F.struct((s["n"] + 1).alias("n"), s["key"].bitwiseXOR(d).alias("key"), s["check"].bitwiseXOR(_check(d)).alias("check"))))
+        F.filter(placed, lambda d: d[f"c{t}"] == c),
+        F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check")),
+        lambda s, d: F.struct((s["n"] + 1).alias("n"), s["key"].bitwiseXOR(d["key"]).alias("key"), s["check"].bitwiseXOR(d["check"]).alias("check"))))
     return F.concat(*[table(t) for t in range(TABLES)])
 
 
+def sketch(digests: Column, salt: Column | None = None) -> Column:
+    """Cells ``n, key, check``: how many digests fell into each, and their combination."""
+    return _let(_placed(digests, salt), _sketched)
+
+
 def subtract(left: Column, right: Column) -> Column:
     """Cells of what is in one of two sketches only."""
     return F.zip_with(left, right, lambda a, b: F.struct(
@@ -54,16 +65,21 @@ def peel(cells: Column) -> Column:
     none = F.array().cast("array<bigint>")
     start = F.struct(cells.alias("cells"), none.alias("left"), none.alias("right"), F.lit(True).alias("more"))
 
+    def without(state: Column, found: Column) -> Column:
+        """The cells after the recovered digests have been taken out of all their cells."""
+        return F.transform(state["cells"], lambda c, i: F.aggregate(
+            F.filter(found, lambda p: (p["at"]["c0"] == i) | (p["at"]["c1"] == i) | (p["at"]["c2"] == i)), c,
+            lambda s, p: F.struct((s["n"] - p["n"]).alias("n"), s["key"].bitwiseXOR(p["at"]["key"]).alias("key"),
+                                  s["check"].bitwiseXOR(p["at"]["check"]).alias("check"))))
+
     def once(state: Column) -> Column:
-        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["check"]))
-        return F.transform(F.array(F.array_distinct(pure)), lambda found: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(found, lambda p: (_cell(p["key"], 0) == i) | (_cell(p["key"], 1) == i) | (_cell(p["key"], 2) == i)), c,
-                lambda s, p: F.struct((s["n"] - p["n"]).alias("n"), s["key"].bitwiseXOR(p["key"]).alias("key"),
-                                      s["check"].bitwiseXOR(p["check"]).alias("check")))).alias("cells"),
-            F.concat(state["left"], F.transform(F.filter(found, lambda p: p["n"] == 1), lambda p: p["key"])).alias("left"),
-            F.concat(state["right"], F.transform(F.filter(found, lambda p: p["n"] == -1), lambda p: p["key"])).alias("right"),
-            (F.size(found) > 0).alias("more")))[0]
+        pure = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"])))
+        found = F.transform(pure, lambda c: F.struct(c["n"].alias("n"), _placed(F.array(c["key"]))[0].alias("at")))
+        side = lambda found, n: F.transform(F.filter(found, lambda p: p["n"] == n), lambda p: p["at"]["key"])
+        return _let(found, lambda f: F.when(F.size(f) == 0, F.struct(
+            state["cells"].alias("cells"), state["left"].alias("left"), state["right"].alias("right"), F.lit(False).alias("more"))).otherwise(F.struct(
+                without(state, f).alias("cells"), F.concat(state["left"], side(f, 1)).alias("left"),
+                F.concat(state["right"], side(f, -1)).alias("right"), F.lit(True).alias("more"))))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start,
                        lambda state, _: F.when(state["more"], once(state)).otherwise(state),
@@ -71,15 +87,23 @@ def peel(cells: Column) -> Column:
                            state["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0)).alias("done")))
 
 
-def _spread(left: Column, right: Column, salt: int) -> Column:
-    """Differences of two sets of digests by many sketches, each for a share of about ``SPREAD`` digests."""
-    parts = F.ceil((F.size(left) + F.size(right)) * salt / SPREAD).cast("int")
-    own = lambda digests, i: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(salt)), parts) == i)
+def _spread(left: Column, right: Column) -> Column:
+    """Sizes of the difference of two sets of digests by many sketches, each for about ``SPREAD`` digests.
+
+    A stuck sketch is made again with other cells, up to ``TRIES`` times; beyond that, which a difference meets about
+    once in a million times, what was recovered counts.
+    """
+    parts = F.greatest(F.ceil((F.size(left) + F.size(right)) / SPREAD), F.lit(1)).cast("int")
+    sizes = lambda x: F.struct(F.size(x["left"]).alias("left"), F.size(x["right"]).alias("right"), x["done"].alias("done"))
+    none = F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(False).alias("done"))
+    own = lambda digests, i: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 3), parts.cast("long")) == i)
+    solve = lambda pair: F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), none, lambda s, t: F.when(s["done"], s).otherwise(
+        _let(peel(subtract(sketch(pair["left"], t), sketch(pair["right"], t))), sizes)))
     return F.aggregate(
-        F.transform(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1), lambda i: peel(subtract(sketch(own(left, i)), sketch(own(right, i))))),
+        F.transform(F.sequence(F.lit(0), parts - 1), lambda i: _let(
+            F.struct(own(left, i).alias("left"), own(right, i).alias("right")), solve)),
         F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(True).alias("done")),
-        lambda s, x: F.struct((s["left"] + F.size(x["left"])).alias("left"), (s["right"] + F.size(x["right"])).alias("right"),
-                              (s["done"] & x["done"]).alias("done")))
+        lambda s, x: F.struct((s["left"] + x["left"]).alias("left"), (s["right"] + x["right"]).alias("right"), (s["done"] & x["done"]).alias("done")))
 
 
 def fingerprint(cells: Column) -> Column:
@@ -98,13 +122,11 @@ def with_fingerprints(df: DataFrame, texts: dict[str, str]) -> DataFrame:
 def with_likeness(df: DataFrame, left: str, right: str, name: str) -> DataFrame:
     """Add the share of paragraphs common to two fingerprinted texts (0 to 1), found by subtracting their sketches.
 
-    A stuck difference is tried again over more tables, and once more over twice as many.
+    A stuck difference is tried again over more tables.
     """
     a, b = F.col(f"{left}_digests"), F.col(f"{right}_digests")
     df = df.withColumn("_peeled", peel(subtract(F.col(f"{left}_cells"), F.col(f"{right}_cells"))))
     first = F.struct(F.size("_peeled.left").alias("left"), F.size("_peeled.right").alias("right"), F.col("_peeled.done").alias("done"))
-    df = df.withColumn("_found", first)
-    for salt in (1, 2):
-        df = df.withColumn("_found", F.when(F.col("_found.done"), F.col("_found")).otherwise(_spread(a, b, salt)))
+    df = df.withColumn("_found", F.when(F.col("_peeled.done"), first).otherwise(_spread(a, b)))
     common = F.greatest(F.size(a) - F.col("_found.left"), F.lit(0))
     return df.withColumn(name, common / (F.size(a) + F.size(b) - common)).drop("_peeled", "_found")
