@@ -32,8 +32,11 @@ PATTERN = re.compile("|".join((
     r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     r"(?P<key>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w))",
-    r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9+/_-]{8,})",
+    r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:][ \t]*[\"']?)(?P<secret>[A-Za-z0-9+/_-]{8,})",
     rf"(?<!\w)(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
+# A line without one of these holds no entity.
+_TRIGGER = re.compile("[0-9@=:]")
+_ADDRESSED = tuple(f"{t}{end} " for g in TITLES.values() for t in g for end in ("", "."))
 _SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou", "a", "n"), "cyrillic": ("бвгдзклмнрст", "аеиоу", "а", "н"),
             "greek": ("βγδκλμνπρστ", "αεηιο", "α", "ς")}
 
@@ -140,7 +143,16 @@ def _cached(kind: str, value: str, key: bytes, attempt: int) -> str:
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and value of every entity of a text; each word of a name is one."""
-    for m in PATTERN.finditer(text):
+    at = 0
+    for line in text.split("\n"):
+        if _TRIGGER.search(line) or any(t in line for t in _ADDRESSED):
+            for start, end, kind, value in _line_entities(line):
+                yield at + start, at + end, kind, value
+        at += len(line) + 1
+
+
+def _line_entities(line: str) -> Iterator[tuple[int, int, str, str]]:
+    for m in PATTERN.finditer(line):
         kind, start = m.lastgroup, m.start(m.lastgroup)
         if kind != "name":
             yield start, m.end(kind), kind, m[kind]
