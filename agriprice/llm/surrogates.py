@@ -36,7 +36,7 @@ PATTERN = re.compile("|".join((
     rf"(?<!\w)(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
 # A line without one of these holds no entity.
 _TRIGGER = re.compile("[0-9@=:]")
-_ADDRESSED = tuple(f"{t}{end} " for g in TITLES.values() for t in g for end in ("", "."))
+_OPENINGS = ("AKIA", "ASIA", *(f"{t}{end} " for g in TITLES.values() for t in g for end in ("", ".")))
 _SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou", "a", "n"), "cyrillic": ("бвгдзклмнрст", "аеиоу", "а", "н"),
             "greek": ("βγδκλμνπρστ", "αεηιο", "α", "ς")}
 
@@ -145,7 +145,7 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and value of every entity of a text; each word of a name is one."""
     at = 0
     for line in text.split("\n"):
-        if _TRIGGER.search(line) or any(t in line for t in _ADDRESSED):
+        if _TRIGGER.search(line) or any(t in line for t in _OPENINGS):
             for start, end, kind, value in _line_entities(line):
                 yield at + start, at + end, kind, value
         at += len(line) + 1
