@@ -16,10 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Date written as four-digit year, two-digit month and two-digit day.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Texts counted as missing values when profiling raw sources (exact match).
 MISSING_TEXTS = ["", "NA", "N/A", "#N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>"]
@@ -30,9 +30,10 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text to double; anything but a plain decimal becomes NULL (never NaN)."""
+    """Text to double; anything but a plain decimal becomes NULL (never NaN or infinite)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def parse_iso_date(c: Column | str) -> Column:

@@ -145,11 +145,13 @@ def pack_models(nodes: DataFrame, registry: DataFrame,
         return None
     reg = registry.select("model_id", "base", "features").toPandas()
     npdf = nodes.select(*[f.name for f in NODE_SCHEMA.fields]).toPandas()
+    by_model = dict(tuple(npdf.groupby("model_id")))
     models = {}
     for rec in reg.itertuples(index=False):
-        feats = list(rec.features)
+        sub = by_model.get(rec.model_id, npdf.iloc[:0])
+        # Splits are bound to the rows' columns by name, also where the registry does not list the feature.
+        feats = list(dict.fromkeys([*rec.features, *sorted(sub["feature"].dropna().unique())]))
         index = {n: i for i, n in enumerate(feats)}
-        sub = npdf[npdf["model_id"] == rec.model_id]
         models[rec.model_id] = PackedModel(rec.model_id, float(rec.base), feats, pack_trees(sub, index))
     return models
 
@@ -219,8 +221,7 @@ def score_broadcast(rows: DataFrame, models: dict[str, PackedModel], keys: Seque
 
 
 def score_relational(rows: DataFrame, nodes: DataFrame, registry: DataFrame, keys: Sequence[str],
-                     model_col: str = "model_id", out_col: str = "prediction",
-                     max_depth: int = 64) -> DataFrame:
+                     model_col: str = "model_id", out_col: str = "prediction") -> DataFrame:
     """Score rows by walking trees with one equi-join per tree level.
 
     Each row is paired with its model's trees (a join on model_id with the
@@ -233,21 +234,21 @@ def score_relational(rows: DataFrame, nodes: DataFrame, registry: DataFrame, key
     """
     keys = list(keys)
     reg = registry.select(F.col("model_id").alias(model_col), "base", "features")
-    names = [r[0] for r in registry.select(F.explode("features")).distinct().collect()]
-    present = [n for n in names if n in rows.columns]
+    named = registry.select(F.explode("features").alias("feature")).union(nodes.select("feature")).distinct()
+    used = {r[0] for r in named.where(F.col("feature").isin(rows.columns)).collect()}  # at most one per column
+    present = [n for n in rows.columns if n in used]
     fmap = F.create_map(*[x for n in present for x in (F.lit(n), F.col(n).cast("double"))])
     base_rows = rows.select(*keys, model_col, fmap.alias("_x")).withColumn(
         "_rid", F.monotonically_increasing_id())
     base_rows = cut_lineage(base_rows)
     trees = nodes.select(F.col("model_id").alias(model_col), "tree", "weight").distinct()
-    # One row per (model, tree): small next to the rows being scored.
-    cur = (base_rows.join(F.broadcast(trees), model_col, "inner")
+    cur = (base_rows.join(trees, model_col, "inner")
            .withColumn("_node", F.lit(0)).withColumn("_pval", F.lit(None).cast("double")))
     level_nodes = nodes.dropDuplicates(["model_id", "tree", "node"]).select(
         F.col("model_id").alias(model_col), "tree", F.col("node").alias("_node"),
         "feature", "threshold", "left_node", "right_node", "value", F.lit(True).alias("_found"))
     ends = []
-    for _ in range(max_depth + 1):
+    while True:
         step = cut_lineage(cur.join(level_nodes, [model_col, "tree", "_node"], "left"))
         go_left = F.element_at(F.col("_x"), F.col("feature")) <= F.col("threshold")
         nxt = F.when(go_left, F.col("left_node")).otherwise(F.col("right_node"))
@@ -267,8 +268,9 @@ def score_relational(rows: DataFrame, nodes: DataFrame, registry: DataFrame, key
     total = done.groupBy("_rid").agg(F.sum(F.col("weight") * F.col("value")).alias("_sum"))
     # Every input row comes back; rows without a model get a NULL prediction.
     out = (base_rows.drop("_x").join(total, "_rid", "left")
-           .join(F.broadcast(reg.select(model_col, "base")), model_col, "left"))
-    return out.select(*keys, model_col, (F.col("base") + F.col("_sum")).alias(out_col))
+           .join(reg.select(model_col, "base"), model_col, "left"))
+    # A model without trees predicts its base.
+    return out.select(*keys, model_col, (F.col("base") + F.coalesce("_sum", F.lit(0.0))).alias(out_col))
 
 
 @dataclass

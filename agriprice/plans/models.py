@@ -145,8 +145,8 @@ def factor_text(feature: str = "feature", value: str = "value"):
     """Plain-language description of a feature's value."""
     f, v = F.col(feature), plain_amount(value)
     return (F.when(f == "price_lag_1", F.concat(F.lit(f"Last month's price was {RUPEE}"), v))
-            .when(f == "min_price", F.concat(F.lit(f"Minimum market price was {RUPEE}"), v))
-            .when(f == "max_price", F.concat(F.lit(f"Maximum market price was {RUPEE}"), v))
+            .when(f.isin("min_price", "avg_min"), F.concat(F.lit(f"Minimum market price was {RUPEE}"), v))
+            .when(f.isin("max_price", "avg_max"), F.concat(F.lit(f"Maximum market price was {RUPEE}"), v))
             .when(f == "month", F.concat(F.lit("Month is "), short_month_of_number(F.col(value))))
             .otherwise(F.concat(f, F.lit(" = "), v)))
 
