@@ -5,8 +5,8 @@ Documents are linked when their sets of five-word shingles have a Jaccard simila
 
 1. Texts with equal sets form one class; only one member goes on.
 2. Linked sets must share one of their rarest shingles (a prefix of a fifth of the set,
-   under one global order). Inverted lists of these prefixes, combined per task before they are
-   shuffled, join classes into candidate groups.
+   ordered by the number of documents that hold each shingle). Inverted lists of these prefixes,
+   combined per chunk of documents before they are shuffled, join classes into candidate groups.
 3. In every group an inverted index answers T-occurrence searches: short lists are merged by
    counting, long lists are only probed for what the merge retained (DivideSkip). A large group is cut
    into blocks; documents outside its main component are then searched for in every other block.
@@ -25,55 +25,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agriprice.llm import words as wd
-from agriprice.llm.chunks import stored
+from agriprice.llm.chunks import deliver, pack, shard_bits, stored, unpack
 from agriprice.llm.components import components
 
 PERCENT = 80
 BLOCK_DOCS = 2048
-_LOAD_BITS = 18
 _SIZE_STEP = math.log(1.05)
 _SIZE_REACH = math.ceil(math.log(100 / PERCENT) / _SIZE_STEP) + 1
 _ORDER_WEIGHT = 0.0085
 
 
-def _signed(x: np.ndarray) -> np.ndarray:
-    return x.astype(np.uint64).view(np.int64)
-
-
 def _signature(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int(wd.mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (1, 2))
 
 
-def _signatures(docs: DataFrame, job: str) -> DataFrame:
-    """Per document the size and 128-bit signature of its set; per task how often hashed shingles occur."""
+def _signatures(docs: DataFrame) -> DataFrame:
+    """Per document the size and 128-bit signature of its set."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = np.zeros(1 << _LOAD_BITS, np.int64)
-        none = lambda n: pa.nulls(n, pa.int64())
         for batch in batches:
-            sizes, highs, lows = [], [], []
-            for _, s in wd.shingle_sets(batch.column("text")):
-                np.add.at(load, (s >> np.uint64(64 - _LOAD_BITS)).astype(np.int64), 1)
-                high, low = _signature(s)
-                sizes.append(len(s)), highs.append(high), lows.append(low)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id").cast(pa.int64()), "n": pa.array(sizes, pa.int64()),
-                "high": pa.array(highs, pa.int64()), "low": pa.array(lows, pa.int64()),
-                "bucket": none(len(batch)), "load": none(len(batch))})
-        at = np.flatnonzero(load)
-        yield pa.record_batch({"doc_id": none(len(at)), "n": none(len(at)), "high": none(len(at)), "low": none(len(at)),
-                               "bucket": pa.array(at), "load": pa.array(load[at])})
-
-    return stored(docs.mapInArrow(
-        signed, "doc_id long, n long, high long, low long, bucket long, load long"), job)
-
-
-def _load_levels(signatures: DataFrame) -> np.ndarray:
-    """How common each hashed shingle is, in steps of a quarter power of two (a table of fixed size)."""
-    rows = signatures.where("bucket is not null").groupBy("bucket").agg(F.sum("load").alias("load")).toPandas()
-    out = np.zeros(1 << _LOAD_BITS, np.uint8)
-    out[rows["bucket"].to_numpy(np.int64)] = np.minimum(np.log2(rows["load"].to_numpy(float) + 1) * 4, 255)
-    return out
+            rows = [(len(s), *_signature(s)) for _, s in wd.shingle_sets(batch.column("text"))]
+            columns = np.array(rows, np.int64).reshape(-1, 3).T
+            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "n": columns[0],
+                                   "high": columns[1], "low": columns[2]})
+
+    return docs.mapInArrow(signed, "doc_id long, n long, high long, low long")
+
+
+def _sets_of(chunk: pa.Table) -> list[np.ndarray]:
+    return [s for _, s in wd.shingle_sets(chunk.column("text")) if len(s)]
+
+
+def _counted(chunks: DataFrame, bits: int) -> DataFrame:
+    """For every chunk, in how many documents of the corpus each of its shingles occurs.
+
+    A shard owns the shingles with its leading ``bits``; the next 32 bits name a shingle there. Shingles that
+    collide share a count, which can only make a list longer.
+    """
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, blob in zip(batch.column("chunk").to_pylist(), batch.column("docs"), strict=True):
+                sets = _sets_of(unpack(blob.as_py()))
+                if not sets:
+                    continue
+                keys, counts = wd.tally(np.concatenate(sets) >> np.uint64(32 - bits))
+                cuts = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
+                parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+                keys, counts = keys.astype(np.uint32), counts.astype(np.uint32)
+                yield pa.record_batch({
+                    "shard": pa.array(range(len(parts)), pa.int32()), "chunk": pa.array([chunk] * len(parts), pa.int64()),
+                    "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
+                    "counts": pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())})
+
+    def answered(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_py(), np.uint32) for k in table.column("keys")]
+        every = np.concatenate(keys)
+        order = np.argsort(every)
+        ranked = every[order]
+        first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1]))) if len(ranked) else np.zeros(0, np.int64)
+        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in table.column("counts")])
+        total = np.empty(len(every), np.uint32)
+        if len(every):
+            sums = np.minimum(np.add.reduceat(counts[order].astype(np.int64), first), 2**32 - 1)
+            total[order] = np.repeat(sums, np.diff(np.append(first, len(every))))
+        parts = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({
+            "kind": pa.array([0] * len(keys), pa.int32()), "shard": table.column("shard"), "chunk": table.column("chunk"),
+            "values": pa.array([t.tobytes() for t in parts], pa.binary()),
+            "totals": pa.array([[]] * len(keys), pa.list_(pa.int64()))})
+
+    return (chunks.mapInArrow(asked, "shard int, chunk long, keys binary, counts binary").groupBy("shard")
+            .applyInArrow(answered, "kind int, shard int, chunk long, values binary, totals array<long>"))
 
 
 def _runs(token: np.ndarray, node: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
@@ -90,47 +113,44 @@ def _runs(token: np.ndarray, node: np.ndarray, low: np.ndarray, high: np.ndarray
     return (token[first], least, low[first], np.maximum.reduceat(high, first)), links
 
 
-def _candidate_links(docs: DataFrame, levels: np.ndarray, bits: int) -> DataFrame:
-    """Links between classes (first half of their signature) that share a rare shingle."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)  # 2**18 bytes
-    schema = "shard int, token binary, node binary, low binary, high binary, links binary"
+def _candidate_links(docs: DataFrame, bits: int, job: str) -> DataFrame:
+    """Links between classes (first half of their signature) that share one of their rarest shingles."""
+    chunks = pack(docs.select("text"), job)
+    shard = shard_bits(chunks)
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(chunk: pa.Table, known: dict) -> pa.Table:
+        sets = _sets_of(chunk)
+        every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        _, at = np.unique(every >> np.uint64(32 - shard), return_inverse=True)
+        counts = np.frombuffer(known[0][0], np.uint32)[at] if sets else at
         seen: set[int] = set()
         held: list[tuple] = []
-        size = 0
-
-        def close() -> pa.RecordBatch:
-            token = np.concatenate([h[0] for h in held])
-            node = np.repeat(np.array([h[1] for h in held], np.int64), [len(h[0]) for h in held])
-            level = np.repeat(np.array([h[2] for h in held], np.uint8), [len(h[0]) for h in held])
-            (token, node, low, high), links = _runs(token, node, level, level)
-            cuts = np.concatenate(([0], np.searchsorted(token, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), [len(token)]))
-            parts = list(zip(cuts[:-1], cuts[1:], strict=True))
-            token = (token >> np.uint64(32 - bits)).astype(np.uint32)  # the shard holds the leading bits
-            cut = lambda x: pa.array([x[a:b].tobytes() for a, b in parts], pa.binary())
-            return pa.record_batch({
-                "shard": pa.array(range(len(parts)), pa.int32()), "token": cut(token), "node": cut(node),
-                "low": cut(low), "high": cut(high),
-                "links": pa.array([links.tobytes() if i == 0 else b"" for i in range(len(parts))], pa.binary())})
-
-        for batch in batches:
-            for _, s in wd.shingle_sets(batch.column("text")):
-                if not len(s):
-                    continue
-                node = _signature(s)[0]
-                if node in seen:
-                    continue
-                seen.add(node)
-                order = np.argsort(shared.value[(s >> np.uint64(64 - _LOAD_BITS)).astype(np.int64)], kind="stable")
-                held.append((wd.mix(s[order[: len(s) - -(-PERCENT * len(s) // 100) + 1]]), node,
-                             min(255, int(math.log(len(s)) / _SIZE_STEP))))
-                size += len(held[-1][0])
-                if size > 1_000_000:
-                    yield close()
-                    held, size = [], 0
-        if held:
-            yield close()
+        end = 0
+        for s in sets:
+            start, end = end, end + len(s)
+            node = _signature(s)[0]
+            if node in seen:
+                continue
+            seen.add(node)
+            shared = np.flatnonzero(counts[start:end] > 1)  # a shingle of one document links nothing
+            prefix = len(s) - -(-PERCENT * len(s) // 100) + 1 - (len(s) - len(shared))
+            if prefix > 0:
+                order = np.argsort(counts[start:end][shared], kind="stable")[:prefix]
+                held.append((wd.mix(s[shared[order]]), node, min(255, int(math.log(len(s)) / _SIZE_STEP))))
+        if not held:
+            return pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("token", "node", "low", "high", "links"))]).empty_table()
+        token = np.concatenate([h[0] for h in held])
+        node = np.repeat(np.array([h[1] for h in held], np.int64), [len(h[0]) for h in held])
+        level = np.repeat(np.array([h[2] for h in held], np.uint8), [len(h[0]) for h in held])
+        (token, node, low, high), links = _runs(token, node, level, level)
+        cuts = np.concatenate(([0], np.searchsorted(token, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), [len(token)]))
+        parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+        token = (token >> np.uint64(32 - bits)).astype(np.uint32)  # the shard holds the leading bits
+        cut = lambda x: pa.array([x[a:b].tobytes() for a, b in parts], pa.binary())
+        return pa.table({
+            "shard": pa.array(range(len(parts)), pa.int32()), "token": cut(token), "node": cut(node),
+            "low": cut(low), "high": cut(high),
+            "links": pa.array([links.tobytes() if i == 0 else b"" for i in range(len(parts))], pa.binary())})
 
     def joined(table: pa.Table) -> pa.Table:
         read = lambda c, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(c)])
@@ -141,7 +161,9 @@ def _candidate_links(docs: DataFrame, levels: np.ndarray, bits: int) -> DataFram
         links = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pa.array(links[:, 0]), "b": pa.array(links[:, 1])})
 
-    return (docs.select("text").mapInArrow(listed, schema).groupBy("shard").applyInArrow(joined, "a long, b long"))
+    schema = "shard int, token binary, node binary, low binary, high binary, links binary"
+    return (deliver(chunks, _counted(chunks, shard), listed, schema).groupBy("shard")
+            .applyInArrow(joined, "a long, b long"))
 
 
 class Index:
@@ -268,12 +290,11 @@ def join_similar(docs: DataFrame, job: str = "jaccard-join") -> DataFrame:
     ignored; an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
-    signatures = _signatures(docs, job)
-    rows = signatures.where("bucket is null").drop("bucket", "load")
+    rows = stored(_signatures(docs), job)
     size = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     bits = min(16, max(4, (size // 4_000_000).bit_length()))
     classes = stored(rows.where("n > 0").groupBy("high", "low", "n").agg(F.min("doc_id").alias("first")), job)
-    candidates = components(_candidate_links(docs, _load_levels(signatures), bits), job)
+    candidates = components(_candidate_links(docs, bits, job), job)
     candidates = candidates.union(candidates.select("component", "component").distinct())
     placed = candidates.toDF("high", "cluster").join(classes.select("high", F.col("first").alias("doc_id")), "high")
     blocks = placed.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
