@@ -135,6 +135,15 @@ def pack_trees(node_pdf: pd.DataFrame, feature_index: dict[str, int]) -> list[Pa
     return trees
 
 
+def pack_model(model_id: str, base: float, features: Sequence[str], node_pdf: pd.DataFrame) -> PackedModel:
+    """Pack one model; without node rows it is its base alone.
+
+    Splits are bound to the rows' columns by name, also where the registry does not list the feature.
+    """
+    feats = list(dict.fromkeys([*features, *sorted(node_pdf["feature"].dropna().unique())]))
+    return PackedModel(model_id, base, feats, pack_trees(node_pdf, {n: i for i, n in enumerate(feats)}))
+
+
 def pack_models(nodes: DataFrame, registry: DataFrame,
                 max_nodes: int = DEFAULT_MAX_BROADCAST_NODES) -> dict[str, PackedModel] | None:
     """Collect and pack the models, or None when the node table exceeds ``max_nodes``.
@@ -148,11 +157,8 @@ def pack_models(nodes: DataFrame, registry: DataFrame,
     by_model = dict(tuple(npdf.groupby("model_id")))
     models = {}
     for rec in reg.itertuples(index=False):
-        sub = by_model.get(rec.model_id, npdf.iloc[:0])
-        # Splits are bound to the rows' columns by name, also where the registry does not list the feature.
-        feats = list(dict.fromkeys([*rec.features, *sorted(sub["feature"].dropna().unique())]))
-        index = {n: i for i, n in enumerate(feats)}
-        models[rec.model_id] = PackedModel(rec.model_id, float(rec.base), feats, pack_trees(sub, index))
+        models[rec.model_id] = pack_model(rec.model_id, float(rec.base), rec.features,
+                                          by_model.get(rec.model_id, npdf.iloc[:0]))
     return models
 
 

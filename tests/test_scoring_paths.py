@@ -2,7 +2,7 @@
 
 import pytest
 
-from agriprice.operators import trees
+from agriprice.operators import trees, treeshap
 
 
 def test_strategies_agree_on_unusual_models(spark):
@@ -22,6 +22,19 @@ def test_strategies_agree_on_unusual_models(spark):
         assert {m: None if p != p else p for m, p in zip(got["model_id"], got["prediction"], strict=True)} == pytest.approx(want)
 
 
+def test_explanations_agree_on_unusual_models(spark):
+    split = [("unlisted", 0, 1.0, 0, "y", 5.0, 1, 2, 50.0, 4.0, None), ("unlisted", 0, 1.0, 1, None, None, None, None, 10.0, 1.0, None),
+             ("unlisted", 0, 1.0, 2, None, None, None, None, 90.0, 3.0, None)]
+    nodes = spark.createDataFrame(split, trees.NODE_SCHEMA)
+    registry = spark.createDataFrame([("unlisted", 0.0, ["x"]), ("treeless", 7.0, ["x"])], "model_id string, base double, features array<string>")
+    asked = spark.createDataFrame([(0, "unlisted", 1.0, 2.0), (1, "treeless", 1.0, 2.0), (2, "unknown", 1.0, 2.0)],
+                                  "id int, model_id string, x double, y double")
+    want = {(0, "x", 1.0, 0.0, 70.0), (0, "y", 2.0, -60.0, 70.0), (1, "x", 1.0, 0.0, 7.0)}
+    for found in (treeshap.explain(asked, trees.pack_models(nodes, registry), ["id"]),
+                  treeshap.explain_cogrouped(asked, nodes, registry, ["id"], buckets=2)):
+        assert {(r.id, r.feature, r.value, r.phi, r.base_value) for r in found.collect()} == want
+
+
 def test_numbers_and_factor_texts(spark):
     from agriprice.functions.parse import parse_iso_date, parse_number
     from agriprice.plans.models import factor_text
