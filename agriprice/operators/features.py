@@ -31,15 +31,6 @@ def _w(keys: Sequence[str], order: str = "date"):
     return Window.partitionBy(*keys).orderBy(order)
 
 
-def lag_features(df: DataFrame, keys: Sequence[str], value: str = "avg_price",
-                 lags: Sequence[int] = (1, 2)) -> DataFrame:
-    """price_lag_k = value k observed rows earlier in the series."""
-    w = _w(keys)
-    for k in lags:
-        df = df.withColumn(f"price_lag_{k}", F.lag(value, k).over(w))
-    return df
-
-
 def rolling_mean(value: str, keys: Sequence[str], n: int = 3, strict: bool = True) -> Column:
     """Mean over the current and n-1 previous rows.
 
@@ -78,6 +69,27 @@ def series_features(monthly: DataFrame, keys: Sequence[str] = OBS_KEYS) -> DataF
     return out.dropna(how="any")
 
 
+def causal_columns(keys: Sequence[str] = OBS_KEYS) -> list[Column]:
+    """Features of a month that were known before it began: all prices come from earlier rows."""
+    w = _w(keys)
+    three = w.rowsBetween(-3, -1)
+    return [
+        *calendar_columns(),
+        F.lag("avg_price", 1).over(w).alias("price_lag_1"),
+        F.lag("avg_price", 2).over(w).alias("price_lag_2"),
+        F.when(F.count("avg_price").over(three) == 3, F.avg("avg_price").over(three)).alias("price_rolling_3"),
+        *[F.lag(c, 1).over(w).alias(c) for c in ("min_price", "max_price", "std_price")],
+    ]
+
+
+def causal_features(monthly: DataFrame, keys: Sequence[str] = OBS_KEYS) -> DataFrame:
+    """:func:`series_features` without the month's own prices, which remain only as the label ``avg_price``.
+
+    Rows with a NULL output column are dropped after the windows are computed.
+    """
+    return monthly.select(*keys, "date", *causal_columns(keys), "avg_price").dropna(how="any")
+
+
 def encode_state(c: Column | str, codes: dict | None = None) -> Column:
     """Integer state code from a fixed mapping; other states give NULL."""
     codes = codes or STATE_CODES
@@ -115,26 +127,13 @@ def market_features(monthly_quotes: DataFrame, commodity: str = "Wheat",
     return base.select(*cols).dropna(how="any")
 
 
-def history_gate(raw_obs: DataFrame, features: DataFrame, keys: Sequence[str] = OBS_KEYS,
+def history_gate(monthly: DataFrame, features: DataFrame, keys: Sequence[str] = OBS_KEYS,
                  raw_min: int = 50, feature_min: int = 30) -> DataFrame:
     """Which series have enough raw rows and complete feature rows to be modelled.
 
-    raw_rows counts every typed price-survey row (NULL prices and repeats included);
-    feature_rows counts complete feature rows (0 when none).
+    raw_rows sums the monthly ``row_count`` (every typed price-survey row, NULL prices and
+    repeats included); feature_rows counts complete feature rows (0 when none).
     """
-    raw = raw_obs.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"))
-    feat = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("feature_rows"))
-    j = raw.join(feat, on=list(keys), how="left")
-    fr = F.coalesce(F.col("feature_rows"), F.lit(0)).cast("bigint")
-    return j.select(
-        *keys, "raw_rows", fr.alias("feature_rows"),
-        ((F.col("raw_rows") >= raw_min) & (fr >= feature_min)).alias("passes"),
-    )
-
-
-def history_gate_from_monthly(monthly: DataFrame, features: DataFrame, keys: Sequence[str] = OBS_KEYS,
-                              raw_min: int = 50, feature_min: int = 30) -> DataFrame:
-    """:func:`history_gate` with raw rows summed from the monthly ``row_count``."""
     raw = monthly.groupBy(*keys).agg(F.sum("row_count").cast("bigint").alias("raw_rows"))
     feat = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("feature_rows"))
     j = raw.join(feat, on=list(keys), how="left")

@@ -8,6 +8,7 @@ of them still builds one plan for Catalyst to optimise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agriprice.operators import cleaning, features, monthly
 from agriprice.session import cut_lineage
@@ -65,17 +66,23 @@ def series_gate(spark: SparkSession, tables_dir: str, raw_min: int = 50, feature
     one monthly aggregate and the price survey is scanned once per plan.
     """
     m = observation_monthly(spark, tables_dir, materialize=True)
-    return features.history_gate_from_monthly(m, features.series_features(m, OBS_KEYS), OBS_KEYS,
-                                              raw_min, feature_min)
+    return features.history_gate(m, features.series_features(m, OBS_KEYS), OBS_KEYS, raw_min, feature_min)
 
 
 def split_from_monthly(m: DataFrame) -> DataFrame:
     """Feature rows of modellable series, with row_number and split, from a monthly table."""
     feats = features.series_features(m, OBS_KEYS)
-    gate = features.history_gate_from_monthly(m, feats, OBS_KEYS)
+    gate = features.history_gate(m, feats, OBS_KEYS)
     return features.chronological_split(features.modellable(feats, gate, OBS_KEYS), OBS_KEYS)
 
 
+def file_state(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """A value that changes whenever a file of the table is added, removed or rewritten."""
+    files = read_table(spark, tables_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first())
+
+
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of modellable series with row_number and split columns."""
     return split_from_monthly(observation_monthly(spark, tables_dir, materialize=True))

@@ -52,6 +52,27 @@ def series_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.observation_features(spark, tables_dir)
 
 
+def causal_series_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model features known before each month began, so that no forecast sees the price it predicts."""
+    return features.causal_features(inputs.observation_monthly(spark, tables_dir), OBS_KEYS)
+
+
+def unit_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series whose prices the per-kilogram rule treats in two ways, and the months where both kinds mix."""
+    typed = inputs.typed_observations(spark, tables_dir).filter("price is not null")
+    low = F.col("price") < 100
+    months = typed.groupBy(*OBS_KEYS, F.trunc("date", "month").alias("month")).agg(
+        F.count_if(low).alias("low"), F.count_if(~low).alias("high"),
+        F.sum(F.when(low, F.col("price") * 100)).alias("low_sum"), F.sum(F.when(~low, F.col("price"))).alias("high_sum"))
+    mixed = (F.col("low") > 0) & (F.col("high") > 0)
+    within = lambda c: F.sum(F.when(mixed, F.col(c)))
+    return months.groupBy(*OBS_KEYS).agg(
+        F.sum("low").alias("converted_rows"), F.sum("high").alias("kept_rows"), F.count_if(mixed).alias("mixed_months"),
+        F.min(F.when(mixed, F.col("month"))).alias("first_mixed"), F.max(F.when(mixed, F.col("month"))).alias("last_mixed"),
+        F.try_divide(within("low_sum"), within("low")).alias("mean_converted"),
+        F.try_divide(within("high_sum"), within("high")).alias("mean_kept"))
+
+
 def series_history_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series with >= 50 raw rows and >= 30 complete feature rows pass."""
     return inputs.series_gate(spark, tables_dir)

@@ -209,3 +209,29 @@ SELECT name,
             WHEN contains(name, 'Oil') THEN 'Oil'
             ELSE 'Other' END AS category
 FROM names WHERE name IS NOT NULL"""
+
+CAUSAL_SERIES_FEATURES_SQL = "WITH " + MONTHLY_CTE + """,
+causal AS (
+  SELECT state, commodity, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+         CAST(quarter(date) AS INTEGER) AS quarter,
+         lag(avg_price, 1) OVER w AS price_lag_1, lag(avg_price, 2) OVER w AS price_lag_2,
+         (lag(avg_price, 1) OVER w + lag(avg_price, 2) OVER w + lag(avg_price, 3) OVER w) / 3 AS price_rolling_3,
+         lag(min_price) OVER w AS min_price, lag(max_price) OVER w AS max_price, lag(std_price) OVER w AS std_price, avg_price
+  FROM monthly WINDOW w AS (PARTITION BY state, commodity ORDER BY date)
+)
+SELECT * FROM causal
+WHERE price_lag_2 IS NOT NULL AND price_rolling_3 IS NOT NULL AND std_price IS NOT NULL AND avg_price IS NOT NULL
+"""
+
+UNIT_RULE_AUDIT_SQL = "WITH " + TYPED_OBS_CTE + """,
+priced AS (
+  SELECT *, price < 100 AS low, date_trunc('month', date) AS month,
+         bool_or(price < 100) OVER m AND bool_or(price >= 100) OVER m AS mixed
+  FROM typed WHERE price IS NOT NULL WINDOW m AS (PARTITION BY state, commodity, date_trunc('month', date))
+)
+SELECT state, commodity, count(*) FILTER (low) AS converted_rows, count(*) FILTER (NOT low) AS kept_rows,
+       count(DISTINCT month) FILTER (mixed) AS mixed_months, CAST(min(month) FILTER (mixed) AS DATE) AS first_mixed,
+       CAST(max(month) FILTER (mixed) AS DATE) AS last_mixed,
+       avg(price * 100) FILTER (mixed AND low) AS mean_converted, avg(price) FILTER (mixed AND NOT low) AS mean_kept
+FROM priced GROUP BY state, commodity
+"""

@@ -1,76 +1,114 @@
-"""Training jobs: per-series forests and boosting, pooled forests, sequence forecaster.
-
-Per-series models are fitted for all series in one grouped job
-(:func:`agriprice.operators.learners.fit_per_series`); its output is
-checkpointed once, then split into test predictions, node rows and model rows.
-Pooled models use MLlib's distributed learners and are converted to node
-tables. Every model is stored as node rows plus a registry row, keyed by
-``{prefix}_{slug}``; saving is partitioned by model_id with dynamic overwrite,
-so a later save of a key replaces exactly that model.
+"""Training jobs: a forest shared by all series, pooled and single-series forests, a sequence forecaster.
+
+Models are fitted with MLlib's distributed learners and stored as node rows plus a registry row;
+saving is partitioned by model_id with dynamic overwrite, so a later save of a key replaces exactly
+that model. The reports of a job (metrics, importances, training history) come from one fit: see
+:func:`fit_once`.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agriprice.functions.names import commodity_slug
-from agriprice.operators import features, learners, metrics, mllib_trees, reports, trees, treeshap
+from agriprice.operators import advice, features, metrics, mllib_trees, reports, trees, treeshap
 from agriprice.operators.features import MARKET9, MARKET10, SERIES8, SERIES9
 from agriprice.operators.series_stats import seasonal_profile
 from agriprice.plans import inputs, quotes
+from agriprice.plans.models import effect_text, factor_text, shap_importance
+from agriprice.plans.series import STATS_CROPS
 from agriprice.session import cut_lineage, run_folder
 from agriprice.sources.sinks import write_table
 
 OBS_KEYS = inputs.OBS_KEYS
-SOURCE = "price_observations"
 
+_latest: dict[str, tuple] = {}
 
-@dataclass
-class SeriesFit:
-    predictions: DataFrame
-    nodes: DataFrame
-    models: DataFrame
-    leaderboard: DataFrame
 
+def fit_once(table: str) -> Callable:
+    """Let the reports of a session share a fit for as long as the files of ``table`` stay the same.
 
-# At most this many series share one fitting group.
-MAX_SERIES_PER_GROUP = 64
+    Only the latest fit of each function is kept.
+    """
 
+    def shared(fit: Callable) -> Callable:
+        @functools.wraps(fit)
+        def call(spark: SparkSession, tables_dir: str, **options):
+            asked = (spark.sparkContext.applicationId, tables_dir, options, inputs.file_state(spark, tables_dir, table))
+            if _latest.get(fit.__name__, (None,))[0] != asked:
+                _latest[fit.__name__] = (asked, fit(spark, tables_dir, **options))
+            return _latest[fit.__name__][1]
 
-def _partitions(spark: SparkSession, n_series: int) -> int:
-    """Buckets for per-series fitting: about two per core, more when series are many,
-    so that no group holds more than MAX_SERIES_PER_GROUP series."""
-    per_core = spark.sparkContext.defaultParallelism * 2
-    return max(1, min(n_series, per_core), -(-n_series // MAX_SERIES_PER_GROUP))
+        return call
 
+    return shared
+
+
+# Forests -----------------------------------------------------------------------------------------
 
-def fit_series_models(spark: SparkSession, tables_dir: str, learner: str, params, states=None,
-                      commodities=None, catalog_only: bool = False, keep_models: bool = True) -> SeriesFit:
-    """Fit every modellable series (optionally only some states / commodities) and build its leaderboard."""
-    m = inputs.observation_monthly(spark, tables_dir, materialize=True)
-    split = inputs.split_from_monthly(m)
-    if states:
-        split = split.filter(F.col("state").isin(*states))
-    if commodities:
-        split = split.filter(F.col("commodity").isin(*commodities))
-    if catalog_only:
-        cat = inputs.dimension(spark, tables_dir, "state_catalog").select("state")
-        split = split.join(F.broadcast(cat), "state", "left_semi")
-    split = cut_lineage(split)
-    n_series = split.select(*OBS_KEYS).distinct().count()
-    out = learners.fit_per_series(split, OBS_KEYS, SERIES8, learner, params,
-                                  partitions=_partitions(spark, n_series), emit_nodes=keep_models)
-    out = cut_lineage(out)
-    preds, nodes, models = learners.split_fit_output(out, OBS_KEYS)
-    board = metrics.leaderboard(preds, m, OBS_KEYS)
-    return SeriesFit(preds, nodes, models, board)
+
+def fit_forest(train: DataFrame, names: Sequence[str]) -> RandomForestRegressionModel | None:
+    """Random forest of ``avg_price`` on the named features; None without training rows."""
+    if train.isEmpty():
+        return None
+    learner = RandomForestRegressor(labelCol="avg_price", numTrees=100, maxDepth=10, featureSubsetStrategy="all", seed=42)
+    return learner.fit(VectorAssembler(inputCols=list(names), outputCol="features").transform(train))
+
+
+def forest_predictions(model: RandomForestRegressionModel | None, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows with ``actual_price`` and ``predicted_price`` (NULL without a model)."""
+    if model is None:
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(VectorAssembler(inputCols=list(names), outputCol="features").transform(rows))
+    return scored.drop("features").withColumnsRenamed({"avg_price": "actual_price", "prediction": "predicted_price"})
+
+
+@dataclass
+class ForestFit:
+    """A fitted forest: scored rows of every split, metrics per split, importances and the saved model."""
+    scored: DataFrame
+    metrics: DataFrame
+    importances: DataFrame
+    nodes: DataFrame
+    registry: DataFrame
+
+    @property
+    def test(self) -> DataFrame:
+        return self.scored.filter("split = 'test'").drop("split")
+
+
+def fit_split_forest(split: DataFrame, names: Sequence[str], key: tuple[str, str], source: str, out_dir: str) -> ForestFit:
+    """Fit on every row outside the test split, score all rows, and save model and reports under ``out_dir``.
+
+    ``key`` is the prefix and slug that name the model.
+    """
+    spark = split.sparkSession
+    model_id = "_".join(key)
+    train = split.filter("split <> 'test'")
+    model = fit_forest(train, names)
+    scored = cut_lineage(forest_predictions(model, split, names))
+    by_split = cut_lineage(metrics.regression_metrics(scored, ["split"]))
+    nodes = trees.empty_models(spark)[0] if model is None else cut_lineage(
+        mllib_trees.ensemble_nodes(spark, model, names, model_id, f"{out_dir}/mllib"))
+    start, end = train.agg(F.min("date"), F.max("date")).first()
+    held_out = by_split.filter("split = 'test'").select("r2", "mae", "rmse").first() or (None, None, None)
+    registry = spark.createDataFrame(
+        [(model_id, *key, "forest", list(names), 0.0, start, end, source, *held_out)], trees.REGISTRY_SCHEMA)
+    importances = trees.impurity_importance(nodes, registry)
+    save_models(nodes, registry, f"{out_dir}/models")
+    write_table(by_split, f"{out_dir}/metrics")
+    write_table(importances, f"{out_dir}/importances")
+    return ForestFit(scored, by_split, spark.read.parquet(f"{out_dir}/importances"), nodes, registry)
 
 
 def model_keys(spark: SparkSession, tables_dir: str, series: DataFrame) -> DataFrame:
@@ -82,29 +120,6 @@ def model_keys(spark: SparkSession, tables_dir: str, series: DataFrame) -> DataF
         "model_id", F.concat(F.col("prefix"), F.lit("_"), F.col("slug"))).drop("model_prefix")
 
 
-def registry_rows(spark: SparkSession, tables_dir: str, fit: SeriesFit, kind: str,
-                  feature_names) -> tuple[DataFrame, DataFrame]:
-    """(node rows, registry rows) keyed by model_id; of two series with one key the later wins.
-
-    "Later" is the order of (state, commodity), so the choice does not depend on
-    partitioning.
-    """
-    keyed = model_keys(spark, tables_dir, fit.models)
-    w = Window.partitionBy("model_id").orderBy(F.col("state").desc(), F.col("commodity").desc())
-    keyed = keyed.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk")
-    board = fit.leaderboard.select(*OBS_KEYS, "r2", "mae", "rmse")
-    reg = keyed.join(board, OBS_KEYS, "left").select(
-        "model_id", "prefix", "slug", F.lit(kind).alias("kind"),
-        F.array(*[F.lit(f) for f in feature_names]).alias("features"), "base", "train_start", "train_end",
-        F.lit(SOURCE).alias("source"), "r2", "mae", "rmse", *OBS_KEYS, "train_rows", "test_rows")
-    # The key table has one row per series; the node side grows with trees x nodes and must not
-    # be the broadcast side, whatever the size estimate of its checkpointed input says.
-    nodes = fit.nodes.join(F.broadcast(keyed.select(*OBS_KEYS, "model_id")), OBS_KEYS, "inner").select(
-        "model_id", "tree", "weight", "node", "feature", "threshold", "left_node", "right_node",
-        "value", "cover", "gain")
-    return nodes, reg
-
-
 def save_models(nodes: DataFrame, registry: DataFrame, path: str) -> None:
     """Write node rows and registry rows under ``path``, replacing only the models written."""
     for name, df in (("tree_nodes", nodes), ("model_registry", registry)):
@@ -125,54 +140,122 @@ def load_saved_models(spark: SparkSession, path: str, model_ids=None) -> tuple[D
     return nodes.drop("key"), reg.drop("key")
 
 
-def series_forest_leaderboard(spark: SparkSession, tables_dir: str, states=None, commodities=None,
-                              out_dir: str | None = None) -> DataFrame:
-    """Random forest per modellable series; one leaderboard row each, written as a table."""
-    fit = fit_series_models(spark, tables_dir, "forest", learners.ForestParams(), states, commodities,
-                            keep_models=False)
-    out_dir = out_dir or run_folder(spark, "forest_leaderboard")
-    board = fit.leaderboard
-    write_table(board, f"{out_dir}/leaderboard")
-    return spark.read.parquet(f"{out_dir}/leaderboard")
+# One forest over all modellable series -----------------------------------------------------------
 
+SOUTH = ["Tamil Nadu", "Karnataka", "Andhra Pradesh", "Kerala"]
+SOUTH_CROPS = ["Rice", "Wheat", "Potatoes", "Onions", "Tomatoes", "Chickpeas", "Lentils (moong)", "Lentils (masur)",
+               "Lentils (urad)"]
+WHEAT_BELT = ["Punjab", "Haryana", "Uttar Pradesh", "Madhya Pradesh", "Rajasthan"]
 
-def series_boosted_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gradient boosting per modellable series; models saved by key, leaderboard written."""
-    fit = fit_series_models(spark, tables_dir, "boosting", learners.BoostingParams())
-    out_dir = out_dir or run_folder(spark, "boosted_leaderboard")
-    nodes, reg = registry_rows(spark, tables_dir, fit, "boosting", SERIES8)
-    save_models(nodes, reg.drop(*OBS_KEYS, "train_rows", "test_rows"), f"{out_dir}/models")
-    write_table(fit.leaderboard, f"{out_dir}/leaderboard")
+
+@fit_once("price_observations")
+def shared_forest_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One leaderboard row per modellable series, scored by one forest that learnt from all of them."""
+    m = inputs.observation_monthly(spark, tables_dir, materialize=True)
+    fit = fit_split_forest(cut_lineage(inputs.split_from_monthly(m)), SERIES8, ("shared", "series"), "price_observations",
+                           run_folder(spark, "shared_forest"))
+    return cut_lineage(metrics.leaderboard(fit.test, m, OBS_KEYS))
+
+
+def regional_studies(board: DataFrame) -> DataFrame:
+    """Rank a leaderboard as a whole and within three regional studies, with a tier by accuracy.
+
+    A series has one row in every study it belongs to. Tiers are cut at 85 and 70, in the wheat belt at 70 and 50.
+    """
+    state, crop = F.col("state"), F.col("commodity")
+    member = {
+        "all": F.lit(True),
+        "tamil_nadu": (state == "Tamil Nadu") & crop.isin(STATS_CROPS),
+        "south": state.isin(SOUTH) & crop.isin(SOUTH_CROPS),
+        "wheat_belt": state.isin(WHEAT_BELT) & (crop == "Wheat"),
+    }
+    studies = F.array_compact(F.array(*[F.when(belongs, F.lit(study)) for study, belongs in member.items()]))
+    order = Window.partitionBy("study").orderBy(F.col("accuracy").desc_nulls_last(), "state", "commodity")
+    belt = F.col("study") == "wheat_belt"
+    tier = (F.when(F.col("accuracy").isNull(), F.lit(None))
+            .when(F.col("accuracy") > F.when(belt, 70).otherwise(85), 1)
+            .when(F.col("accuracy") > F.when(belt, 50).otherwise(70), 2).otherwise(3))
+    return board.withColumn("study", F.explode(studies)).select(
+        "study", F.row_number().over(order).alias("rank"), *board.columns, tier.cast("int").alias("tier"))
+
+
+def regional_forest_leaderboards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Leaderboards of the shared forest: all series and the regional studies, written as a table."""
+    out_dir = out_dir or run_folder(spark, "forest_leaderboards")
+    write_table(regional_studies(shared_forest_leaderboard(spark, tables_dir)), f"{out_dir}/leaderboard")
     return spark.read.parquet(f"{out_dir}/leaderboard")
 
 
-def train_and_save_series_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Boosted model per modellable series of catalog states, saved as node table and registry."""
-    fit = fit_series_models(spark, tables_dir, "boosting", learners.BoostingParams(), catalog_only=True)
-    out_dir = out_dir or run_folder(spark, "series_models")
-    nodes, reg = registry_rows(spark, tables_dir, fit, "boosting", SERIES8)
-    reg = cut_lineage(reg)
-    save_models(nodes, reg.drop(*OBS_KEYS, "train_rows", "test_rows"), f"{out_dir}/models")
-    n_trees = nodes.groupBy("model_id").agg(F.count_distinct("tree").cast("int").alias("trees"))
-    return reg.join(n_trees, "model_id", "left").select(
-        "model_id", "state", "commodity", "trees", "train_rows", "test_rows")
+def forest_leaderboard_group_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean accuracy of the shared forest and series count per category and per state."""
+    return reports.score_by_group(shared_forest_leaderboard(spark, tables_dir))
 
 
-def single_series_forest(spark: SparkSession, tables_dir: str, state: str = "Tamil Nadu",
-                         commodity: str = "Rice", out_dir: str | None = None) -> DataFrame:
-    """Random forest on one series' own history (year first), no row-count gate."""
-    feats = inputs.observation_features(spark, tables_dir).filter(
+def next_month_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Next month's price of every modellable series, from earlier prices only, with advice and hold-out errors.
+
+    The forecast comes from a forest over all causal feature rows; ``mae`` from one that never saw the last fifth of any
+    series, beside the error of repeating last month's price.
+    """
+    m = inputs.observation_monthly(spark, tables_dir, materialize=True)
+    gate = features.history_gate(m, features.series_features(m, OBS_KEYS), OBS_KEYS)
+    m = features.modellable(m, gate, OBS_KEYS)
+    rows = cut_lineage(features.chronological_split(features.causal_features(m, OBS_KEYS), OBS_KEYS, validation=0.0))
+
+    last = m.filter("avg_price is not null").groupBy(*OBS_KEYS).agg(
+        F.max("date").alias("last_date"), F.max_by("avg_price", "date").alias("last_price"))
+    coming = last.select(*OBS_KEYS, F.add_months("last_date", 1).alias("date"))
+    known = m.join(last, OBS_KEYS).filter("date <= last_date").select(m.columns)
+    ahead = known.unionByName(coming, allowMissingColumns=True).select(*OBS_KEYS, "date", *features.causal_columns(OBS_KEYS))
+    ahead = ahead.join(coming, [*OBS_KEYS, "date"], "left_semi").fillna(0.0, ["std_price"]).withColumns(
+        {c: F.coalesce(c, "price_lag_1") for c in ("price_lag_2", "price_rolling_3")})
+    forecast = forest_predictions(fit_forest(rows, SERIES8), ahead, SERIES8).select(
+        *OBS_KEYS, F.col("date").alias("forecast_date"), "predicted_price")
+
+    held_out = forest_predictions(fit_forest(rows.filter("split = 'train'"), SERIES8), rows.filter("split = 'test'"), SERIES8)
+    errors = held_out.groupBy(*OBS_KEYS).agg(
+        F.count("*").alias("test_rows"), F.avg(F.abs(F.col("actual_price") - F.col("predicted_price"))).alias("mae"),
+        F.avg(F.abs(F.col("actual_price") - F.col("price_lag_1"))).alias("naive_mae"))
+    priced = F.when(F.col("last_price") != 0, F.col("last_price"))
+    told = advice.recommendation(priced, F.col("predicted_price"))
+    out = last.join(forecast, OBS_KEYS).join(errors, OBS_KEYS, "left").select(
+        *OBS_KEYS, "last_date", "last_price", "forecast_date", "predicted_price", told["change_pct"].alias("change_pct"),
+        F.when(priced.isNotNull(), told["status"]).alias("status"), F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
+        "mae", "naive_mae")
+    out_dir = out_dir or run_folder(spark, "next_month_forecast")
+    write_table(out, f"{out_dir}/forecast")
+    return spark.read.parquet(f"{out_dir}/forecast")
+
+
+# One series on its own ---------------------------------------------------------------------------
+
+
+@fit_once("price_observations")
+def fit_single_series(spark: SparkSession, tables_dir: str, state: str = "Tamil Nadu", commodity: str = "Rice",
+                      out_dir: str | None = None) -> ForestFit:
+    """Random forest on one series' own history (year first), without the row-count gate."""
+    rows = inputs.observation_features(spark, tables_dir).filter(
         (F.col("state") == state) & (F.col("commodity") == commodity))
-    split = features.chronological_split(feats, OBS_KEYS, test=0.2, validation=0.0)
-    out = cut_lineage(learners.fit_per_series(split, OBS_KEYS, SERIES9, "forest", learners.ForestParams(),
-                                              train_splits=("train", "validation")))
-    preds, nodes, models = learners.split_fit_output(out, OBS_KEYS)
-    board = metrics.leaderboard(preds, inputs.observation_monthly(spark, tables_dir), OBS_KEYS)
-    fit = SeriesFit(preds, nodes, models, board)
+    split = cut_lineage(features.chronological_split(rows, OBS_KEYS, validation=0.0))
+    key = model_keys(spark, tables_dir, spark.createDataFrame([(state, commodity)], "state string, commodity string")).first()
     out_dir = out_dir or run_folder(spark, "single_series_forest")
-    n, reg = registry_rows(spark, tables_dir, fit, "forest", SERIES9)
-    save_models(n, reg.drop(*OBS_KEYS, "train_rows", "test_rows"), f"{out_dir}/models")
-    return preds.select("date", "actual_price", "predicted_price")
+    write_table(seasonal_profile(split, OBS_KEYS), f"{out_dir}/seasonal_profile")
+    return fit_split_forest(split, SERIES9, (key.prefix, key.slug), "price_observations", out_dir)
+
+
+def single_series_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out predictions of the single-series forest."""
+    return fit_single_series(spark, tables_dir).test.select("date", "actual_price", "predicted_price")
+
+
+def single_series_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy (100 R2), RMSE and MAE of the single-series forest."""
+    return fit_single_series(spark, tables_dir).metrics.filter("split = 'test'").select("n", "accuracy", "r2", "rmse", "mae")
+
+
+def single_series_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of split gain per feature of the single-series forest."""
+    return fit_single_series(spark, tables_dir).importances
 
 
 def single_series_seasonal_profile(spark: SparkSession, tables_dir: str, state: str = "Tamil Nadu",
@@ -183,64 +266,60 @@ def single_series_seasonal_profile(spark: SparkSession, tables_dir: str, state:
     return seasonal_profile(feats, OBS_KEYS)
 
 
-@dataclass
-class PooledFit:
-    predictions: DataFrame
-    metrics: DataFrame
-    importances: DataFrame
-    nodes: DataFrame
-    registry: DataFrame
-    test_rows: DataFrame
+# Pooled wheat forest -----------------------------------------------------------------------------
 
 
-def fit_pooled_forest(spark: SparkSession, tables_dir: str, with_year: bool = False,
-                      out_dir: str | None = None, num_trees: int = 100, max_depth: int = 10,
-                      seed: int = 42) -> PooledFit:
-    """MLlib forest over pooled wheat features (pooled chronological split)."""
-    feats_list = MARKET10 if with_year else MARKET9
-    mf = quotes.market_features(spark, tables_dir, with_year=with_year)
-    split = cut_lineage(features.pooled_split(mf))
-    vec = VectorAssembler(inputCols=feats_list, outputCol="features").transform(split)
-    train = vec.filter(F.col("split") == "train")
-    rf = RandomForestRegressor(featuresCol="features", labelCol="avg_price", numTrees=num_trees,
-                               maxDepth=max_depth, featureSubsetStrategy="all", seed=seed)
-    model = rf.fit(train)
-    out_dir = out_dir or run_folder(spark, "pooled_forest")
-    model_id = "pooled_wheat_year" if with_year else "pooled_wheat"
-    nodes = cut_lineage(mllib_trees.ensemble_nodes(spark, model, feats_list, model_id, f"{out_dir}/mllib"))
-    scored = model.transform(vec).select("state_name", "date", "split",
-                                         F.col("avg_price").alias("actual_price"),
-                                         F.col("prediction").alias("predicted_price"))
-    test = scored.filter(F.col("split") == "test").drop("split")
-    preds = metrics.prediction_errors(test)
-    m = cut_lineage(metrics.regression_metrics(scored, ["split"]))
-    # The registry row is built from two one-row aggregates read as scalars.
-    start, end = split.filter(F.col("split") == "train").agg(F.min("date"), F.max("date")).first()
-    tm = m.filter(F.col("split") == "test").select("r2", "mae", "rmse").first()
-    r2, mae, rmse = (tm.r2, tm.mae, tm.rmse) if tm else (None, None, None)
-    registry = spark.createDataFrame(
-        [(model_id, "pooled", "wheat", "forest", list(feats_list), 0.0, start, end, "market_quotes",
-          r2, mae, rmse)], trees.REGISTRY_SCHEMA)
-    save_models(nodes, registry, f"{out_dir}/models")
-    imp = trees.impurity_importance(nodes, registry)
-    test_rows = split.filter(F.col("split") == "test").withColumn("model_id", F.lit(model_id))
-    return PooledFit(preds, m, imp, nodes, registry, test_rows)
+@fit_once("market_quotes")
+def fit_pooled_forest(spark: SparkSession, tables_dir: str, with_year: bool = False) -> ForestFit:
+    """Forest over pooled wheat features (one chronological cut across states)."""
+    split = cut_lineage(features.pooled_split(quotes.market_features(spark, tables_dir, with_year=with_year)))
+    return fit_split_forest(split, MARKET10 if with_year else MARKET9, ("pooled", "wheat_year" if with_year else "wheat"),
+                            "market_quotes", run_folder(spark, "pooled_forest"))
 
 
 def pooled_forest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions and errors of the pooled wheat forest."""
-    return fit_pooled_forest(spark, tables_dir).predictions
+    test = fit_pooled_forest(spark, tables_dir).test
+    return metrics.prediction_errors(test.select("state_name", "date", "actual_price", "predicted_price"))
+
 
+def pooled_forest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and test MAE, RMSE, R2 and accuracy of the pooled wheat forest."""
+    return fit_pooled_forest(spark, tables_dir).metrics.select("split", "n", "mae", "rmse", "r2", "accuracy")
 
+
+def pooled_forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of split gain per feature of the pooled wheat forest."""
+    return fit_pooled_forest(spark, tables_dir).importances
+
+
+@fit_once("market_quotes")
 def pooled_forest_shapley(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shapley values of the pooled forest (refitted with year) on its held-out rows."""
     fit = fit_pooled_forest(spark, tables_dir, with_year=True)
+    rows = fit.test.withColumn("model_id", F.lit("pooled_wheat_year"))
     models = trees.pack_models(fit.nodes, fit.registry)
     if models is None:
-        shap = treeshap.explain_cogrouped(fit.test_rows, fit.nodes, fit.registry, ["state_name", "date"])
+        shap = treeshap.explain_cogrouped(rows, fit.nodes, fit.registry, ["state_name", "date"])
     else:
-        shap = treeshap.explain(fit.test_rows, models, ["state_name", "date"])
-    return shap.select("state_name", "date", "feature", "value", "phi", "base_value")
+        shap = treeshap.explain(rows, models, ["state_name", "date"])
+    return cut_lineage(shap.select("state_name", "date", "feature", "value", "phi", "base_value"))
+
+
+def pooled_shapley_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute Shapley value per feature of the pooled forest, most important first."""
+    shap = pooled_forest_shapley(spark, tables_dir).withColumn("model_id", F.lit("pooled_wheat_year"))
+    return shap_importance(shap).select("feature", "mean_abs_phi", "rank")
+
+
+def pooled_first_row_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three strongest factors of the first held-out pooled prediction, as sentences."""
+    shap = pooled_forest_shapley(spark, tables_dir)
+    first = shap.select("state_name", "date").distinct().orderBy("state_name", "date").limit(1)
+    strongest = Window.partitionBy("state_name", "date").orderBy(F.abs("phi").desc(), F.col("feature").asc())
+    top = shap.join(first, ["state_name", "date"]).withColumn("rank", F.row_number().over(strongest)).filter("rank <= 3")
+    return top.select("state_name", "date", "rank", "feature", "phi", factor_text().alias("factor"),
+                      effect_text().alias("effect"))
 
 
 # Sequence forecaster ---------------------------------------------------------------------------
@@ -273,6 +352,7 @@ def early_stopping(train_loss, val_loss, patience: int = PATIENCE):
     return [tuple(row + [row[0] == best_round]) for row in rows], best_round
 
 
+@fit_once("price_observations")
 def fit_sequence_forecaster(spark: SparkSession, tables_dir: str, lookback: int = LOOKBACK,
                             max_rounds: int = MAX_ROUNDS, out_dir: str | None = None) -> SequenceFit:
     """One boosted learner over all series' scaled windows, early-stopped on validation windows."""
@@ -301,87 +381,26 @@ def fit_sequence_forecaster(spark: SparkSession, tables_dir: str, lookback: int
     scored = trees.score(test, kept_nodes, registry, [*OBS_KEYS, "date", "lo", "hi", "avg_price"])
     pred = scored.select(*OBS_KEYS, "date", F.col("avg_price").alias("actual_price"),
                          features.minmax_inverse("prediction").alias("predicted_price"))
-    return SequenceFit(metrics.prediction_errors(pred), history, best)
+    return SequenceFit(cut_lineage(metrics.prediction_errors(pred)), history, best)
 
 
 def sequence_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-month predictions of the sequence forecaster in price units."""
     return fit_sequence_forecaster(spark, tables_dir).predictions
 
 
 def boosting_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss per boosting round of the sequence forecaster, with the round kept."""
     return fit_sequence_forecaster(spark, tables_dir).history
 
 
-def compare_with_forest(sequence_preds: DataFrame, forest_board: DataFrame) -> DataFrame:
-    """Sequence forecaster against the per-series forest: beats, competitive above 85, or worse."""
-    seq_m = metrics.regression_metrics(sequence_preds, OBS_KEYS)
-    return reports.compare_models(seq_m, forest_board, OBS_KEYS)
-
-
-# Side reports of the training jobs, each a table of its own ----------------------------------------
-
-
-def forest_leaderboard_group_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean per-series forest accuracy and series count per category and per state."""
-    fit = fit_series_models(spark, tables_dir, "forest", learners.ForestParams(), keep_models=False)
-    return reports.score_by_group(fit.leaderboard)
-
-
-def boosted_best_and_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three best and three worst series of the boosted leaderboard."""
-    fit = fit_series_models(spark, tables_dir, "boosting", learners.BoostingParams(), keep_models=False)
-    return reports.best_and_worst(fit.leaderboard, 3)
-
-
-def pooled_forest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test MAE, RMSE, R2 and accuracy of the pooled wheat forest."""
-    return fit_pooled_forest(spark, tables_dir).metrics.select("split", "n", "mae", "rmse", "r2", "accuracy")
-
-
-def pooled_forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of split gain per feature of the pooled wheat forest."""
-    return fit_pooled_forest(spark, tables_dir).importances
-
-
-def _pooled_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pooled_forest_shapley(spark, tables_dir).withColumn("model_id", F.lit("pooled_wheat_year"))
-
-
-def pooled_shapley_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean absolute Shapley value per feature of the pooled forest, most important first."""
-    from agriprice.plans.models import shap_importance
-
-    return shap_importance(_pooled_shap(spark, tables_dir)).select("feature", "mean_abs_phi", "rank")
-
-
-def pooled_first_row_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three strongest factors of the first held-out pooled prediction, as sentences."""
-    from agriprice.plans.models import effect_text, factor_text
-
-    shap = _pooled_shap(spark, tables_dir)
-    first = shap.select("state_name", "date").distinct().orderBy("state_name", "date").limit(1)
-    rows = shap.join(first, ["state_name", "date"], "inner")
-    w = Window.partitionBy("state_name", "date").orderBy(F.abs("phi").desc(), F.col("feature").asc())
-    top = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
-    return top.select("state_name", "date", "rank", "feature", "phi", factor_text().alias("factor"),
-                      effect_text().alias("effect"))
-
-
-def single_series_metrics(spark: SparkSession, tables_dir: str, state: str = "Tamil Nadu",
-                          commodity: str = "Rice") -> DataFrame:
-    """Hold-out accuracy (100 R2), RMSE and MAE of the single-series forest."""
-    preds = single_series_forest(spark, tables_dir, state, commodity)
-    return metrics.regression_metrics(preds, []).select("n", "accuracy", "r2", "rmse", "mae")
-
-
-def sequence_vs_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per series: sequence forecaster against the per-series forest, with a verdict."""
-    seq = fit_sequence_forecaster(spark, tables_dir).predictions
-    forest = fit_series_models(spark, tables_dir, "forest", learners.ForestParams(), keep_models=False).leaderboard
-    return compare_with_forest(seq, forest)
-
-
 def sequence_series_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-series test accuracy, MAE and RMSE of the sequence forecaster."""
     seq = fit_sequence_forecaster(spark, tables_dir).predictions
     return metrics.regression_metrics(seq, OBS_KEYS).select(*OBS_KEYS, "n", "accuracy", "r2", "mae", "rmse")
+
+
+def sequence_vs_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: sequence forecaster against the shared forest, with a verdict (competitive above 85)."""
+    return reports.compare_models(sequence_series_metrics(spark, tables_dir),
+                                  shared_forest_leaderboard(spark, tables_dir), OBS_KEYS)

@@ -24,6 +24,8 @@ CASES = [
     ("recent_crop_stats", S.RECENT_CROP_STATS_SQL),
     ("stats_json_round_trip", S.RECENT_CROP_STATS_SQL),
     ("commodity_name_forms", S.COMMODITY_NAME_FORMS_SQL),
+    ("causal_series_features", S.CAUSAL_SERIES_FEATURES_SQL),
+    ("unit_rule_audit", S.UNIT_RULE_AUDIT_SQL),
 ]
 
 

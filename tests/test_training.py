@@ -6,81 +6,129 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from agriprice.operators import learners, mllib_trees, trees
-from agriprice.plans import training
-
-
-def test_forest_predictions_stay_within_training_labels():
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(80, 3))
-    y = 100 + 10 * x[:, 0] + rng.normal(size=80)
-    base, ens = learners.fit_forest(x, y, learners.ForestParams(trees=20, max_depth=6))
-    p = learners.predict_ensemble(base, ens, rng.normal(size=(50, 3)) * 5)
-    assert p.min() >= y.min() - 1e-9 and p.max() <= y.max() + 1e-9
-
-
-def test_boosting_training_loss_never_rises_and_covers_add_up():
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(60, 4))
-    y = 50 + 5 * x[:, 1] - 3 * x[:, 2] ** 2 + rng.normal(size=60)
-    base, ens = learners.fit_boosting(x, y, learners.BoostingParams(trees=40, max_depth=3))
-    assert base == pytest.approx(y.mean())
-    f = np.full(len(y), base)
-    prev = np.mean((y - f) ** 2)
-    for w, t in ens:
-        f = f + w * t.predict(x)
-        loss = np.mean((y - f) ** 2)
-        assert loss <= prev + 1e-9
-        prev = loss
-        for n, feat in enumerate(t.feature):
-            if feat >= 0:
-                assert t.cover[n] == pytest.approx(t.cover[t.left[n]] + t.cover[t.right[n]])
-
-
-def _series_rows(spark):
-    """Two invented monthly series with a known signal, one of them constant."""
-    rows = []
-    start = dt.date(2010, 1, 1)
-    for s, slope in (("A", 3.0), ("B", 0.0)):
-        for i in range(40):
-            d = dt.date(start.year + (start.month - 1 + i) // 12, (start.month - 1 + i) % 12 + 1, 1)
-            price = 1000 + slope * i + (10 * (i % 12) if slope else 0)
-            rows.append((s, "Rice", d, float(d.month), float((d.month - 1) // 3 + 1), price - slope,
-                         price - 2 * slope, price - slope, price - 5, price + 5, 2.0, price,
-                         "test" if i >= 32 else "train"))
-    schema = ("state string, commodity string, date date, month double, quarter double, price_lag_1 double, "
-              "price_lag_2 double, price_rolling_3 double, min_price double, max_price double, "
-              "std_price double, avg_price double, split string")
-    return spark.createDataFrame(rows, schema)
-
-
-def test_grouped_fit_scores_like_its_node_table(spark):
-    df = _series_rows(spark)
-    out = learners.fit_per_series(df, ["state", "commodity"], learners_features(), "boosting",
-                                  learners.BoostingParams(trees=30, max_depth=3), partitions=2).cache()
-    preds, nodes, models = learners.split_fit_output(out, ["state", "commodity"])
-    keyed = nodes.withColumn("model_id", F.col("state"))
-    reg = models.select(F.col("state").alias("model_id"), "base").withColumn(
-        "features", F.array(*[F.lit(f) for f in learners_features()]))
-    test = df.filter(F.col("split") == "test").withColumn("model_id", F.col("state"))
-    scored = trees.score(test, keyed, reg, ["state", "commodity", "date"])
-    j = scored.join(preds, ["state", "commodity", "date"])
-    assert j.count() == 16
-    assert j.agg(F.max(F.abs(F.col("prediction") - F.col("predicted_price")))).first()[0] < 1e-6
-    const = preds.filter(F.col("state") == "B").agg(F.min("predicted_price"), F.max("predicted_price")).first()
-    assert const[0] == pytest.approx(1000.0) and const[1] == pytest.approx(1000.0)
-    # A series' model does not depend on the other series.
-    alone = learners.fit_per_series(df.filter(F.col("state") == "A"), ["state", "commodity"],
-                                    learners_features(), "boosting", learners.BoostingParams(trees=30, max_depth=3))
-    pa, _, _ = learners.split_fit_output(alone, ["state", "commodity"])
-    d = pa.join(preds, ["state", "commodity", "date"]).agg(
-        F.max(F.abs(pa.predicted_price - preds.predicted_price))).first()[0]
-    assert d == 0.0
-
-
-def learners_features():
-    return ["month", "quarter", "price_lag_1", "price_lag_2", "price_rolling_3", "min_price", "max_price",
-            "std_price"]
+from agriprice.operators import features, metrics, mllib_trees, trees
+from agriprice.plans import inputs, training
+
+
+def _labels(split):
+    return split.filter("split <> 'test'").agg(F.min("avg_price"), F.max("avg_price")).first()
+
+
+def test_shared_forest_leaderboards(spark, small_dir):
+    rows = training.regional_forest_leaderboards(spark, small_dir).toPandas()
+    every = rows[rows.study == "all"]
+    split = inputs.split_features(spark, small_dir)
+    tests = {(r.state, r.commodity): r["count"] for r in
+             split.filter("split = 'test'").groupBy("state", "commodity").count().collect()}
+    assert {(r.state, r.commodity): r.test_rows for r in every.itertuples()} == tests
+    assert (rows.rmse >= rows.mae - 1e-9).all()
+    for _, study in rows.groupby("study"):
+        assert sorted(study["rank"]) == list(range(1, len(study) + 1))
+        assert study.sort_values("rank").accuracy.is_monotonic_decreasing
+    columns = ["accuracy", "r2", "mae", "rmse", "records"]
+    assert (rows.groupby(["state", "commodity"])[columns].nunique() <= 1).all().all()
+    assert set(rows[rows.study == "wheat_belt"].commodity) <= {"Wheat"}
+    groups = training.forest_leaderboard_group_scores(spark, small_dir).filter("grouping = 'state'").toPandas()
+    want = every.groupby("state").accuracy.mean()
+    assert dict(zip(groups.grp, groups.mean_accuracy)) == pytest.approx(want.to_dict())
+
+
+def test_study_membership_and_tiers(spark):
+    board = spark.createDataFrame(
+        [("Punjab", "Wheat", 60.0), ("Tamil Nadu", "Rice", 86.0), ("Kerala", "Rice", 70.0), ("Punjab", "Rice", None)],
+        "state string, commodity string, accuracy double")
+    got = {(r.study, r.state, r.commodity): (r.rank, r.tier) for r in training.regional_studies(board).collect()}
+    assert got == {
+        ("all", "Tamil Nadu", "Rice"): (1, 1), ("all", "Kerala", "Rice"): (2, 3), ("all", "Punjab", "Wheat"): (3, 3),
+        ("all", "Punjab", "Rice"): (4, None), ("tamil_nadu", "Tamil Nadu", "Rice"): (1, 1),
+        ("south", "Tamil Nadu", "Rice"): (1, 1), ("south", "Kerala", "Rice"): (2, 3), ("wheat_belt", "Punjab", "Wheat"): (1, 2)}
+
+
+def test_single_series_reports_agree_with_its_predictions(spark, small_dir):
+    preds = training.single_series_forest(spark, small_dir)
+    rows = inputs.observation_features(spark, small_dir).filter("state = 'Tamil Nadu' and commodity = 'Rice'")
+    split = features.chronological_split(rows, ["state", "commodity"], validation=0.0)
+    low, high = _labels(split)
+    got = preds.toPandas()
+    assert len(got) == split.filter("split = 'test'").count() > 0
+    assert got.predicted_price.between(low - 1e-6, high + 1e-6).all()
+    want = metrics.regression_metrics(preds, []).first()
+    report = training.single_series_metrics(spark, small_dir).first()
+    assert (report.n, report.mae, report.rmse) == pytest.approx((want.n, want.mae, want.rmse))
+    importance = training.single_series_importance(spark, small_dir).toPandas()
+    assert len(importance) == 9 and importance.importance.sum() == pytest.approx(1)
+    profile = training.single_series_seasonal_profile(spark, small_dir).toPandas()
+    assert len(profile) == rows.select("month").distinct().count()
+
+
+def test_pooled_forest_reports_agree_with_its_predictions(spark, small_dir):
+    preds = training.pooled_forest_backtest(spark, small_dir).toPandas()
+    report = training.pooled_forest_metrics(spark, small_dir).filter("split = 'test'").first()
+    assert (report.n, report.mae) == (len(preds), pytest.approx(preds.error.abs().mean()))
+    assert np.allclose(preds.error, preds.actual_price - preds.predicted_price)
+    assert training.pooled_forest_importance(spark, small_dir).agg(F.sum("importance")).first()[0] == pytest.approx(1)
+
+
+def test_pooled_shapley_reports(spark, small_dir):
+    fit = training.fit_pooled_forest(spark, small_dir, with_year=True)
+    shap = training.pooled_forest_shapley(spark, small_dir).toPandas()
+    total = shap.groupby(["state_name", "date"]).agg(phi=("phi", "sum"), base=("base_value", "first")).sum(axis=1)
+    predicted = fit.test.toPandas().set_index(["state_name", "date"]).predicted_price
+    assert np.allclose(total.sort_index(), predicted.sort_index())
+    importance = training.pooled_shapley_importance(spark, small_dir).toPandas().set_index("feature")
+    want = shap.assign(size=shap.phi.abs()).groupby("feature")["size"].mean()
+    assert importance.mean_abs_phi.to_dict() == pytest.approx(want.to_dict())
+    first = shap[shap.state_name == shap.state_name.min()]
+    first = first[first.date == first.date.min()]
+    factors = training.pooled_first_row_factors(spark, small_dir).toPandas().sort_values("rank")
+    assert sorted(factors.phi.abs(), reverse=True) == pytest.approx(sorted(first.phi.abs(), reverse=True)[:3])
+    assert factors.effect.str.startswith(("This increases price by", "This decreases price by")).all()
+
+
+def test_sequence_reports_come_from_one_fit(spark, small_dir):
+    preds = training.sequence_forecast_backtest(spark, small_dir).toPandas()
+    history = training.boosting_training_history(spark, small_dir).toPandas().sort_values("round")
+    assert history.kept.sum() == 1 and (history.train_loss.diff().dropna() <= 1e-12).all()
+    assert history.loc[history.kept, "validation_loss"].item() == history.validation_loss.min()
+    series = training.sequence_series_metrics(spark, small_dir).toPandas().set_index(["state", "commodity"])
+    assert series.mae.to_dict() == pytest.approx(
+        preds.assign(size=preds.error.abs()).groupby(["state", "commodity"])["size"].mean().to_dict())
+    verdicts = training.sequence_vs_forest(spark, small_dir).toPandas().dropna()
+    better = verdicts.candidate_accuracy > verdicts.baseline_accuracy
+    assert ((verdicts.verdict == "beats baseline") == better).all()
+
+
+def test_next_month_forecast_uses_only_earlier_prices(spark, small_dir):
+    rows = training.next_month_forecast(spark, small_dir).toPandas()
+    assert len(rows) == inputs.series_gate(spark, small_dir).filter("passes").count() > 0
+    assert rows.predicted_price.notna().all()
+    low, high = features.causal_features(inputs.observation_monthly(spark, small_dir)).agg(
+        F.min("avg_price"), F.max("avg_price")).first()
+    assert rows.predicted_price.between(low, high).all()
+    for r in rows.itertuples():
+        assert r.forecast_date == (r.last_date.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        assert r.status == ("WAIT" if r.change_pct > 5 else "SELL" if r.change_pct < -5 else "NEUTRAL")
+
+
+def test_a_fit_is_shared_until_the_input_changes(spark, scratch):
+    fits = []
+
+    @training.fit_once("prices")
+    def counted(spark, tables_dir, scale=1):
+        fits.append(scale)
+        return len(fits)
+
+    spark.range(5).write.parquet(f"{scratch}/prices.parquet")
+    assert counted(spark, scratch) == counted(spark, scratch) == 1
+    assert counted(spark, scratch, scale=2) == 2
+    spark.range(1).write.mode("append").parquet(f"{scratch}/prices.parquet")
+    assert counted(spark, scratch, scale=2) == 3
+
+
+def test_no_training_rows_give_no_forest(spark):
+    empty = spark.createDataFrame([], "avg_price double, month double")
+    assert training.fit_forest(empty, ["month"]) is None
+    assert training.forest_predictions(None, empty, ["month"]).columns == ["actual_price", "month", "predicted_price"]
 
 
 def test_save_replaces_only_written_keys(spark, scratch):
@@ -138,27 +186,3 @@ def test_mllib_boosting_with_more_rounds_extends_fewer_rounds(spark):
     a = short.evaluateEachIteration(df, "squared")
     b = long.evaluateEachIteration(df, "squared")[:6]
     assert a == pytest.approx(b, rel=1e-12)
-
-
-def test_split_between_adjacent_floats_leaves_no_empty_child():
-    a = 1.0
-    b = np.nextafter(a, 2.0)
-    x = np.array([[a], [a], [b], [b]])
-    y = np.array([1.0, 1.0, 5.0, 5.0])
-    t = learners.fit_tree(x, y, np.ones(4), max_depth=3)
-    assert all(c > 0 for c in t.cover)
-    assert np.allclose(t.predict(x), y)
-
-
-def test_boosting_a_series_with_others_equals_boosting_it_alone():
-    rng = np.random.default_rng(11)
-    xs = [rng.normal(size=(n, 5)) for n in (60, 35, 80)]
-    ys = [100 + 10 * x[:, 0] - 5 * np.round(x[:, 1]) + rng.normal(size=len(x)) for x in xs]
-    # Repeated feature values make exact ties between candidate splits common.
-    xs = [np.round(x, 1) for x in xs]
-    p = learners.BoostingParams(trees=25, max_depth=4)
-    together = learners.fit_boosting_many(xs, ys, p)
-    for i, (x, y) in enumerate(zip(xs, ys)):
-        alone = learners.fit_boosting(x, y, p)
-        probe = np.round(rng.normal(size=(40, 5)), 1)
-        assert np.array_equal(learners.predict_ensemble(*alone, probe), learners.predict_ensemble(*together[i], probe))

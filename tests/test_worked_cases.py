@@ -21,11 +21,11 @@ def test_chronological_split_sizes(spark, n, train_side, test, train):
 
 
 def test_history_gate_boundaries(spark):
-    raw = spark.createDataFrame([("a", "x")] * 49 + [("b", "x")] * 50 + [("c", "x")] * 50,
-                                "state string, commodity string")
+    monthly_rows = spark.createDataFrame([("a", "x", 40), ("a", "x", 9), ("b", "x", 50), ("c", "x", 50)],
+                                         "state string, commodity string, row_count long")
     feats = spark.createDataFrame([("a", "x")] * 40 + [("b", "x")] * 30 + [("c", "x")] * 29,
                                   "state string, commodity string")
-    got = {r.state: r.passes for r in features.history_gate(raw, feats).collect()}
+    got = {r.state: r.passes for r in features.history_gate(monthly_rows, feats).collect()}
     assert got == {"a": False, "b": True, "c": False}
 
 
