@@ -130,6 +130,23 @@ def recommendation(current: Column, predicted: Column, band: float = BAND_PCT) -
     return {"change_amount": amount, "change_pct": pct, "status": status}
 
 
+def advice_texts(status: Column, change_pct: Column) -> dict[str, Column]:
+    """Headline and sentence a farmer reads for a recommendation."""
+    size = F.format_string("%.1f", F.abs(change_pct))
+    sign = F.when(change_pct < 0, F.lit("-")).otherwise(F.lit("+"))
+    message = (F.when(status == "WAIT", F.lit("Wait to Sell - Prices Expected to Rise"))
+               .when(status == "SELL", F.lit("Sell Now - Prices May Drop"))
+               .when(status == "NEUTRAL", F.lit("Stable Market - Your Choice")))
+    sentence = (
+        F.when(status == "WAIT", F.concat(F.lit("Prices are projected to increase by "), size, F.lit(
+            "%. Consider holding your produce for better returns.")))
+        .when(status == "SELL", F.concat(F.lit("Prices are projected to decrease by "), size, F.lit(
+            "%. Consider selling now to avoid losses.")))
+        .when(status == "NEUTRAL", F.concat(F.lit("Prices are relatively stable (change: "), sign, size, F.lit(
+            "%). Decision depends on your storage capacity and immediate needs."))))
+    return {"message": message, "advice": sentence}
+
+
 def best_worst(outlook: DataFrame) -> DataFrame:
     """Label each request's best and worst month (earliest wins ties; Best over Worst) and range."""
     by = Window.partitionBy("request_id")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from agriprice.functions.calendar import short_month_of_number
 from agriprice.functions.formatting import RUPEE, plain_amount
 from agriprice.functions.names import commodity_slug
-from agriprice.operators import metrics, trees, treeshap
+from agriprice.operators import advice, features, metrics, trees, treeshap
 from agriprice.plans import inputs
+from agriprice.session import cut_lineage
 
 SERIES_KEYS = ["state", "commodity", "date"]
 
@@ -40,11 +41,18 @@ def served_features(feats: DataFrame, catalog: DataFrame, registry: DataFrame) -
             .drop("prefix", "slug"))
 
 
+def models_in_use(spark: SparkSession, tables_dir: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Node table and registry of the models that ``rows`` name in ``model_id``."""
+    used = rows.select("model_id").where("model_id is not null").distinct()
+    return load_models(spark, tables_dir, [r.model_id for r in used.collect()])  # at most one per registry row
+
+
 def _served(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    nodes, registry = load_models(spark, tables_dir)
-    catalog = inputs.dimension(spark, tables_dir, "state_catalog")
-    served = served_features(inputs.observation_features(spark, tables_dir), catalog, registry)
-    return served, nodes, registry
+    """Feature rows of served series, and the models that serve them."""
+    served = cut_lineage(served_features(
+        inputs.observation_features(spark, tables_dir), inputs.dimension(spark, tables_dir, "state_catalog"),
+        inputs.dimension(spark, tables_dir, "model_registry")))
+    return served, *models_in_use(spark, tables_dir, served)
 
 
 def served_test_rows(served: DataFrame, test: float = 0.2) -> DataFrame:
@@ -70,11 +78,35 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = served_test_rows(served)
     scored = trees.score(test, nodes, registry, [*SERIES_KEYS, "avg_price"])
     m = metrics.regression_metrics(scored, ["model_id"], "avg_price", "prediction")
-    out = registry.select("model_id").join(m, "model_id", "left")
+    out = inputs.dimension(spark, tables_dir, "model_registry").select("model_id").join(m, "model_id", "left")
     return out.select("model_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                       "mae", "rmse", "r2")
 
 
+def advice_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each saved model's sell-or-wait advice was right in the months after its training.
+
+    The advice for a month rests on features known before it began. WAIT is right when the price rose, SELL when it
+    fell, NEUTRAL when it stayed within the advice band.
+    """
+    registry = inputs.dimension(spark, tables_dir, "model_registry")
+    rows = served_features(features.causal_features(inputs.observation_monthly(spark, tables_dir)),
+                           inputs.dimension(spark, tables_dir, "state_catalog"), registry)
+    trained = registry.select("model_id", "train_end")  # one row per model
+    rows = cut_lineage(rows.join(F.broadcast(trained), "model_id").where("date > train_end and price_lag_1 > 0"))
+    scored = trees.score(rows, *models_in_use(spark, tables_dir, rows), [*SERIES_KEYS, "avg_price", "price_lag_1"])
+    told = advice.recommendation(F.col("price_lag_1"), advice.clamp_prediction(F.col("prediction")))
+    actual = F.lit(100.0) * (F.col("avg_price") - F.col("price_lag_1")) / F.col("price_lag_1")
+    status = F.col("status")
+    right = (F.when(status == "WAIT", F.col("actual") > 0).when(status == "SELL", F.col("actual") < 0)
+             .otherwise(F.abs("actual") <= advice.BAND_PCT))
+    months = scored.withColumns({"status": told["status"], "actual": actual}).groupBy(
+        "model_id", "state", "commodity", "status").agg(
+        F.count("*").alias("months"), F.count_if(right).alias("right_months"), F.avg("actual").alias("mean_actual_pct"))
+    return months.select("model_id", "state", "commodity", "status", "months", "right_months",
+                         (F.lit(100.0) * F.col("right_months") / F.col("months")).alias("hit_rate"), "mean_actual_pct")
+
+
 def impurity_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, registry = load_models(spark, tables_dir)
     return trees.impurity_importance(nodes, registry)
@@ -109,7 +141,7 @@ def shap_importance(shap: DataFrame) -> DataFrame:
 
 def shapley_dependence(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """(value, phi) pairs of each model's k most influential features."""
-    shap = shapley_values(spark, tables_dir)
+    shap = cut_lineage(shapley_values(spark, tables_dir))
     top = shap_importance(shap).filter(F.col("rank") <= k).select("model_id", "feature", "rank")
     # ``top`` has at most k rows per model.
     return shap.join(F.broadcast(top), ["model_id", "feature"], "inner").select(

@@ -5,7 +5,7 @@ ends at the deepest node it reaches (a leaf, or a split whose chosen child is
 missing).
 """
 
-from agriprice.plans.series_sql import FEATURES_CTE
+from agriprice.plans.series_sql import CAUSAL_CTE, FEATURES_CTE
 
 SLUG_SQL = "replace(replace(replace(lower({c}), ' ', '_'), '(', ''), ')', '')"
 
@@ -105,3 +105,25 @@ TOP_FEATURES_SQL = "WITH " + IMPURITY_CTE + """
 SELECT model_id, CAST(rank AS INTEGER) AS rank, feature, importance FROM (
   SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY importance DESC, feature) AS rank FROM imp
 ) WHERE rank <= 5"""
+
+ADVICE_BACKTEST_SQL = "WITH RECURSIVE " + CAUSAL_CTE + f""",
+later AS (
+  SELECT r.model_id, f.* FROM causal f
+  JOIN state_catalog c ON c.state = f.state
+  JOIN model_registry r ON r.prefix = c.model_prefix AND r.slug = {SLUG_SQL.format(c='f.commodity')}
+  WHERE f.date > r.train_end AND f.price_lag_1 > 0
+)""" + walk_cte("later") + """,
+told AS (
+  SELECT l.*, 100 * (greatest(p.prediction, 0) - price_lag_1) / price_lag_1 AS expected,
+         100 * (avg_price - price_lag_1) / price_lag_1 AS actual
+  FROM later l JOIN pred p USING (model_id, state, commodity, date)
+),
+judged AS (
+  SELECT *, CASE WHEN expected > 5 THEN 'WAIT' WHEN expected < -5 THEN 'SELL' ELSE 'NEUTRAL' END AS status FROM told
+)
+SELECT model_id, state, commodity, status, count(*) AS months, count(*) FILTER (good) AS right_months,
+       100.0 * count(*) FILTER (good) / count(*) AS hit_rate, avg(actual) AS mean_actual_pct
+FROM (SELECT *, CASE status WHEN 'WAIT' THEN actual > 0 WHEN 'SELL' THEN actual < 0
+                ELSE actual BETWEEN -5 AND 5 END AS good FROM judged)
+GROUP BY model_id, state, commodity, status
+"""

@@ -154,3 +154,24 @@ def market_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 def quote_monthly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-on-month change of the monthly quote mean within each state and commodity."""
     return features.price_changes(inputs.quote_monthly(spark, tables_dir), ["state_name", "commodity_name"])
+
+
+# Commodities that both sources report, by quote name and survey name.
+SAME_COMMODITY = {"Wheat": "Wheat", "Onion": "Onions", "Potato": "Potatoes", "Tomato": "Tomatoes",
+                  "Green Gram (Moong)": "Lentils (moong)"}
+
+
+def compare_price_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far market quotes and the price survey agree per state and commodity, over the months both cover."""
+    survey_name = F.create_map(*[F.lit(n) for pair in SAME_COMMODITY.items() for n in pair])
+    quoted = inputs.quote_monthly(spark, tables_dir).where(F.col("commodity_name").isin(*SAME_COMMODITY)).select(
+        F.col("state_name").alias("state"), survey_name[F.col("commodity_name")].alias("commodity"), "date",
+        F.col("avg_price").alias("quote"))
+    surveyed = inputs.observation_monthly(spark, tables_dir).where("avg_price is not null").select(
+        "state", "commodity", "date", F.col("avg_price").alias("survey"))
+    both = quoted.join(surveyed, ["state", "commodity", "date"]).groupBy("state", "commodity").agg(
+        F.count("*").alias("months"), F.avg("quote").alias("quote_price"), F.avg("survey").alias("survey_price"),
+        F.when((F.min("quote") < F.max("quote")) & (F.min("survey") < F.max("survey")), F.corr("quote", "survey"))
+        .alias("correlation"))
+    gap = F.try_divide(F.lit(100.0) * (F.col("survey_price") - F.col("quote_price")), F.col("quote_price"))
+    return both.select("state", "commodity", "months", "quote_price", "survey_price", gap.alias("gap_pct"), "correlation")

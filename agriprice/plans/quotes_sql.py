@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the quote and profiling jobs in :mod:`agriprice.plans.quotes`."""
 
-from agriprice.plans.series_sql import iso_date, num
+from agriprice.plans.series_sql import MONTHLY_CTE, iso_date, num
 
 CLEAN_QUOTES_CTE = f"""
 typed_q AS (
@@ -139,3 +139,20 @@ QUOTE_MONTHLY_CHANGES_SQL = "WITH " + QUOTE_MONTHLY_CTE + """
 SELECT state_name, commodity_name, date, avg_price,
        avg_price - lag(avg_price) OVER (PARTITION BY state_name, commodity_name ORDER BY date) AS change
 FROM qmonthly"""
+
+COMPARE_PRICE_SOURCES_SQL = "WITH " + MONTHLY_CTE + ", " + QUOTE_MONTHLY_CTE + """,
+names(quoted, commodity) AS (
+  VALUES ('Wheat', 'Wheat'), ('Onion', 'Onions'), ('Potato', 'Potatoes'), ('Tomato', 'Tomatoes'),
+         ('Green Gram (Moong)', 'Lentils (moong)')
+),
+both_sides AS (
+  SELECT s.state, s.commodity, q.avg_price AS q, s.avg_price AS s
+  FROM qmonthly q JOIN names n ON n.quoted = q.commodity_name
+  JOIN monthly s ON s.state = q.state_name AND s.commodity = n.commodity AND s.date = q.date
+  WHERE s.avg_price IS NOT NULL
+)
+SELECT state, commodity, count(*) AS months, avg(q) AS quote_price, avg(s) AS survey_price,
+       CASE WHEN avg(q) <> 0 THEN 100 * (avg(s) - avg(q)) / avg(q) END AS gap_pct,
+       CASE WHEN min(q) < max(q) AND min(s) < max(s) THEN corr(q, s) END AS correlation
+FROM both_sides GROUP BY state, commodity
+"""

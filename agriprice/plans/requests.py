@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from agriprice.functions.formatting import rupees, signed_percent
 from agriprice.operators import advice, trees
 from agriprice.plans import inputs, series
+from agriprice.plans.models import load_models, models_in_use
 from agriprice.session import cut_lineage, run_folder
 from agriprice.sources.sinks import write_table
 
@@ -32,20 +33,27 @@ class ScoringContext:
     registry: DataFrame
     factors: DataFrame
     stats: DataFrame
-    models: trees.ModelSet
+    models: trees.ModelSet | None
 
 
-def scoring_context(spark: SparkSession, tables_dir: str) -> ScoringContext:
+def scoring_context(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None,
+                    with_models: bool = True) -> ScoringContext:
     """Catalog, registry, seasonal factors, recent crop statistics and prepared models,
-    built once per job or per stream."""
+    built once per job or per stream. With ``requests``, only the models that they use are loaded."""
     # One row per crop, checkpointed so the price survey is scanned once per job (or stream),
     # not once per use; the files go when the DataFrame is no longer referenced.
     stats = cut_lineage(series.recent_crop_stats_frame(spark, tables_dir))
-    nodes = inputs.dimension(spark, tables_dir, "tree_nodes")
+    catalog = inputs.dimension(spark, tables_dir, "state_catalog")
     registry = inputs.dimension(spark, tables_dir, "model_registry")
-    return ScoringContext(inputs.dimension(spark, tables_dir, "state_catalog"), registry,
-                          inputs.dimension(spark, tables_dir, "seasonal_factors"), stats,
-                          trees.prepare_models(nodes, registry))
+    models = None
+    if with_models:
+        loaded = load_models(spark, tables_dir)
+        if requests is not None:
+            asked = requests.select(F.coalesce("state", F.lit(advice.DEFAULT_STATE)).alias("state"), "crop_name").distinct()
+            resolved = advice.resolve_models(asked.withColumn("request_id", F.lit(0)), catalog, registry)
+            loaded = models_in_use(spark, tables_dir, resolved)
+        models = trees.prepare_models(*loaded)
+    return ScoringContext(catalog, registry, inputs.dimension(spark, tables_dir, "seasonal_factors"), stats, models)
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +82,7 @@ def _featurized(spark: SparkSession, tables_dir: str, requests: DataFrame, as_of
                 ctx: ScoringContext | None = None) -> DataFrame:
     """Normalized requests with model, stats and the eight features."""
     norm = advice.normalize_requests(requests, as_of)
-    ctx = ctx or scoring_context(spark, tables_dir)
+    ctx = ctx or scoring_context(spark, tables_dir, with_models=False)
     catalog, registry, stats, factors = ctx.catalog, ctx.registry, ctx.stats, ctx.factors
     r = advice.resolve_models(norm, catalog, registry)
     s = advice.lookup_stats(r, stats)
@@ -91,7 +99,7 @@ def score_requests_frame(spark: SparkSession, tables_dir: str, requests: DataFra
                          as_of: dt.date = AS_OF, keep_features: bool = False,
                          ctx: ScoringContext | None = None) -> DataFrame:
     """Responses for a DataFrame of raw requests (batch or one streaming micro-batch)."""
-    ctx = ctx or scoring_context(spark, tables_dir)
+    ctx = ctx or scoring_context(spark, tables_dir, requests)
     feats = _featurized(spark, tables_dir, requests, as_of, ctx)
     # One pass: every request goes through the scorer (unknown models give NULL), so the
     # request table is read and deduplicated once, with no join back.
@@ -131,18 +139,18 @@ def _scored_ok(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFram
     return s.filter(F.col("error").isNull())
 
 
-def _outlook(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
+def _outlook(spark: SparkSession, tables_dir: str, as_of: dt.date, ctx: ScoringContext | None = None) -> DataFrame:
     """Twelve independent predictions per scorable request, with its current price."""
-    feats = _featurized(spark, tables_dir, _requests(spark, tables_dir), as_of)
+    requests = _requests(spark, tables_dir)
+    ctx = ctx or scoring_context(spark, tables_dir, requests)
+    feats = _featurized(spark, tables_dir, requests, as_of, ctx)
     ok = feats.filter(F.col("error").isNull() & F.col("model_error").isNull())
     base = ok.select("request_id", "crop_name", "current_price", "model_id", "stats_key",
                      *[f"s_{c}" for c in advice.STAT_FIELDS])
     months = advice.months_of_year(base)
-    monthly_feats = advice.request_features(
-        months, inputs.dimension(spark, tables_dir, "seasonal_factors"), month="_m", quarter="_q")
-    nodes = inputs.dimension(spark, tables_dir, "tree_nodes")
-    registry = inputs.dimension(spark, tables_dir, "model_registry")
-    scored = trees.score(monthly_feats, nodes, registry, ["request_id", "month", "quarter", "current_price"])
+    monthly_feats = advice.request_features(months, ctx.factors, month="_m", quarter="_q")
+    scored = trees.score(monthly_feats, ctx.models.nodes, ctx.models.registry,
+                         ["request_id", "month", "quarter", "current_price"], prepared=ctx.models)
     return scored.select("request_id", F.col("month").cast("int").alias("month"),
                          F.col("quarter").cast("int").alias("quarter"),
                          advice.clamp_prediction(F.col("prediction")).alias("prediction"),
@@ -160,6 +168,25 @@ def outlook_best_worst(spark: SparkSession, tables_dir: str, as_of: dt.date = AS
     return o.select("request_id", "month", "prediction", "label", "price_range", change.alias("change_pct"))
 
 
+def farmer_advice(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The whole answer to each scorable request: headline, advice, best and worst month, usual selling period."""
+    requests = _requests(spark, tables_dir)
+    ctx = scoring_context(spark, tables_dir, requests)
+    told = score_requests_frame(spark, tables_dir, requests, as_of, ctx=ctx).where("error is null")
+    months = _outlook(spark, tables_dir, as_of, ctx).groupBy("request_id").agg(
+        F.min_by("month", F.struct(-F.col("prediction"), "month")).alias("best_month"),
+        F.min_by("month", F.struct("prediction", "month")).alias("worst_month"))
+    periods = selling_period_lookup(spark, tables_dir).select(
+        F.col("crop_name").alias("_crop"), F.col("months").alias("selling_months"), F.col("reason").alias("selling_reason"))
+    texts = advice.advice_texts(F.col("status"), F.col("change_pct"))
+    out = told.join(months, "request_id", "left").join(periods, F.col("crop_name").eqNullSafe(F.col("_crop")), "left").select(
+        "request_id", "status", texts["message"].alias("message"), texts["advice"].alias("advice"),
+        "best_month", "worst_month", "selling_months", "selling_reason")
+    out_dir = out_dir or run_folder(spark, "farmer_advice")
+    write_table(out, f"{out_dir}/answers")
+    return spark.read.parquet(f"{out_dir}/answers")
+
+
 def history_with_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                           state: str = advice.DEFAULT_STATE, n: int = 12) -> DataFrame:
     """Last n monthly prices of the request's stats crop, then its forecast at the next month end."""

@@ -244,3 +244,23 @@ SELECT p.state, p.crop_name, p.model_id,
        CAST(year(r.train_start) AS VARCHAR) || '-' || CAST(year(r.train_end) AS VARCHAR) AS training_period,
        r.source
 FROM pairs p LEFT JOIN model_registry r ON r.model_id = p.model_id"""
+
+FARMER_ADVICE_SQL = "WITH RECURSIVE " + OUTLOOK_CTE + """,
+ends_of_year AS (
+  SELECT request_id, first(month ORDER BY prediction DESC, month) AS best_month,
+         first(month ORDER BY prediction, month) AS worst_month
+  FROM outlook GROUP BY request_id
+)
+SELECT r.request_id, r.status,
+       CASE r.status WHEN 'WAIT' THEN 'Wait to Sell - Prices Expected to Rise'
+            WHEN 'SELL' THEN 'Sell Now - Prices May Drop' ELSE 'Stable Market - Your Choice' END AS message,
+       CASE r.status
+         WHEN 'WAIT' THEN printf('Prices are projected to increase by %.1f%%. Consider holding your produce for better returns.', abs(change_pct))
+         WHEN 'SELL' THEN printf('Prices are projected to decrease by %.1f%%. Consider selling now to avoid losses.', abs(change_pct))
+         ELSE printf('Prices are relatively stable (change: %s%.1f%%). Decision depends on your storage capacity and immediate needs.',
+                     CASE WHEN change_pct < 0 THEN '-' ELSE '+' END, abs(change_pct)) END AS advice,
+       e.best_month, e.worst_month, coalesce(p.months, 'Varies') AS selling_months,
+       coalesce(p.reason, 'Consult local agricultural officer') AS selling_reason
+FROM responses r LEFT JOIN ends_of_year e USING (request_id) LEFT JOIN selling_periods p ON p.crop = r.crop_name
+WHERE r.error IS NULL
+"""

@@ -210,18 +210,21 @@ SELECT name,
             ELSE 'Other' END AS category
 FROM names WHERE name IS NOT NULL"""
 
-CAUSAL_SERIES_FEATURES_SQL = "WITH " + MONTHLY_CTE + """,
-causal AS (
+CAUSAL_CTE = MONTHLY_CTE + """,
+causal_all AS (
   SELECT state, commodity, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
          CAST(quarter(date) AS INTEGER) AS quarter,
          lag(avg_price, 1) OVER w AS price_lag_1, lag(avg_price, 2) OVER w AS price_lag_2,
          (lag(avg_price, 1) OVER w + lag(avg_price, 2) OVER w + lag(avg_price, 3) OVER w) / 3 AS price_rolling_3,
          lag(min_price) OVER w AS min_price, lag(max_price) OVER w AS max_price, lag(std_price) OVER w AS std_price, avg_price
   FROM monthly WINDOW w AS (PARTITION BY state, commodity ORDER BY date)
-)
-SELECT * FROM causal
-WHERE price_lag_2 IS NOT NULL AND price_rolling_3 IS NOT NULL AND std_price IS NOT NULL AND avg_price IS NOT NULL
-"""
+),
+causal AS (
+  SELECT * FROM causal_all
+  WHERE price_rolling_3 IS NOT NULL AND std_price IS NOT NULL AND avg_price IS NOT NULL
+)"""
+
+CAUSAL_SERIES_FEATURES_SQL = "WITH " + CAUSAL_CTE + "\nSELECT * FROM causal"
 
 UNIT_RULE_AUDIT_SQL = "WITH " + TYPED_OBS_CTE + """,
 priced AS (

@@ -15,6 +15,7 @@ CASES = [
     ("fixed_model_predictions", M.FIXED_MODEL_PREDICTIONS_SQL),
     ("evaluate_saved_model", M.EVALUATE_SAVED_MODEL_SQL),
     ("impurity_importance", M.IMPURITY_IMPORTANCE_SQL),
+    ("advice_backtest", M.ADVICE_BACKTEST_SQL),
     ("top_features", M.TOP_FEATURES_SQL),
 ]
 

@@ -17,6 +17,7 @@ CASES = [
     ("commodity_list", Q.COMMODITY_LIST_SQL),
     ("commodity_table_profile", Q.COMMODITY_TABLE_PROFILE_SQL),
     ("market_price_distribution", Q.MARKET_PRICE_DISTRIBUTION_SQL),
+    ("compare_price_sources", Q.COMPARE_PRICE_SOURCES_SQL),
     ("quote_monthly_changes", Q.QUOTE_MONTHLY_CHANGES_SQL),
 ]
 

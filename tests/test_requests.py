@@ -16,6 +16,7 @@ CASES = [
     ("display_amounts", R.DISPLAY_AMOUNTS_SQL),
     ("catalog_lookup", R.CATALOG_LOOKUP_SQL),
     ("selling_period_lookup", R.SELLING_PERIOD_LOOKUP_SQL),
+    ("farmer_advice", R.FARMER_ADVICE_SQL),
     ("model_info_lookup", R.MODEL_INFO_LOOKUP_SQL),
 ]
 
