@@ -159,3 +159,40 @@ def test_a_feature_missing_from_the_rows_counts_as_null(spark):
     # price_lag_1 is absent: its split sends the row right (6000), month 10 goes right (5000).
     for scored in (trees.score(rows, nodes, reg, ["rid"]), trees.score_relational(rows, nodes, reg, ["rid"])):
         assert scored.first().prediction == pytest.approx(5500.0)
+
+
+def test_shapley_reports_on_worked_values(spark):
+    rows = [("m", "S", "Rice", pd.Timestamp(2024, month, 1).date(), feature, value, phi, 100.0)
+            for month, effects in ((1, (30.0, -20.0, 5.0)), (2, (-10.0, 40.0, 5.0)))
+            for feature, value, phi in zip(("price_lag_1", "min_price", "month"), (1450.0, 900.0, float(month)), effects)]
+    shap = spark.createDataFrame(rows, "model_id string, state string, commodity string, date date, feature string, "
+                                       "value double, phi double, base_value double")
+    importance = {r.feature: (r.mean_abs_phi, r["rank"]) for r in models.shap_importance(shap).collect()}
+    assert importance == {"min_price": (30.0, 1), "price_lag_1": (20.0, 2), "month": (5.0, 3)}
+    top = models.top_contributions_of(shap, 2).orderBy("date", "rank").collect()
+    assert [(r.date.month, r.feature) for r in top] == [
+        (1, "price_lag_1"), (1, "min_price"), (2, "min_price"), (2, "price_lag_1")]
+    told = {(r.date.month, r["rank"]): (r.factor, r.effect) for r in models.explain_prediction_of(shap).collect()}
+    assert told[1, 1][0].startswith("Last month's price was") and told[1, 1][1].startswith("This increases price by")
+    assert told[1, 2][0].startswith("Minimum market price was") and told[1, 2][1].startswith("This decreases price by")
+    assert told[2, 3][0] == "Month is Feb"
+
+
+def test_shapley_reports_cover_every_explained_prediction(spark, small_dir):
+    shap = models.shapley_values(spark, small_dir).cache()
+    explained = shap.select(models.EXPLAINED).distinct().count()
+    assert explained > 0
+    assert models.explain_prediction(spark, small_dir).count() == 3 * explained
+    importance = {(r.model_id, r.feature): r["rank"] for r in models.shapley_importance(spark, small_dir).collect()}
+    pairs = models.shapley_dependence(spark, small_dir)
+    assert {(r.model_id, r.feature) for r in pairs.select("model_id", "feature").distinct().collect()} == {
+        key for key, rank in importance.items() if rank <= 5 and key[0] in {m for m, _ in importance}}
+    shap.unpersist()
+
+
+def test_only_models_in_use_are_loaded(spark, small_dir):
+    every = [r.model_id for r in models.load_models(spark, small_dir)[1].collect()]
+    rows = spark.createDataFrame([(every[0],), (every[0],), (None,)], "model_id string")
+    nodes, registry = models.models_in_use(spark, small_dir, rows)
+    assert [r.model_id for r in registry.collect()] == every[:1]
+    assert {r.model_id for r in nodes.select("model_id").distinct().collect()} <= set(every[:1])
