@@ -32,11 +32,13 @@ PATTERN = re.compile("|".join((
     r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     r"(?P<key>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w))",
-    r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:][ \t]*[\"']?)(?P<secret>[A-Za-z0-9+/_-]{8,})",
+    r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:][ \t]*[\"']?)(?P<secret>(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{8,})",
     rf"(?<!\w)(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
 # A line without one of these holds no entity.
 _TRIGGER = re.compile("[0-9@=:]")
 _OPENINGS = ("AKIA", "ASIA", *(f"{t}{end} " for g in TITLES.values() for t in g for end in ("", ".")))
+# A format in which that many draws found no free surrogate gets a character more.
+_DRAWS = 8
 _SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou", "a", "n"), "cyrillic": ("бвгдзклмнрст", "аеиоу", "а", "н"),
             "greek": ("βγδκλμνπρστ", "αεηιο", "α", "ς")}
 
@@ -110,7 +112,14 @@ def _invented_name(word: str, gender: str, key: bytes, attempt: int) -> str:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """Replacement of one value; ``attempt`` numbers further draws."""
+    """Replacement of one value; ``attempt`` numbers further draws.
+
+    Digits of other scripts are replaced like 0 to 9 and written in their script again.
+    """
+    zero = next((ord(c) - int(c) for c in value if c.isdecimal() and not c.isascii()), None)
+    if zero is not None:
+        plain = "".join(str(int(c)) if c.isdecimal() else c for c in value)
+        return "".join(chr(zero + int(c)) if c.isdecimal() else c for c in surrogate(kind, plain, key, attempt))
     tweak = f"{kind}/{attempt}/"
     if kind.startswith("name"):
         return "-".join(_invented_name(w, kind[-1], key, attempt) for w in value.split("-"))
@@ -129,10 +138,13 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         local, _, domain = value.partition("@")
         name, _, top = domain.rpartition(".")
+        local += "a" * (attempt // _DRAWS)
         return f"{_rewrite(local, key, tweak + domain)}@{_rewrite(name, key, 'domain')}.{top}"
     if kind == "phone":
         country = value.index("(") if value[0] == "(" else re.match(r"\+\d{1,3}", value).end()
         return _rewrite(value, key, tweak, fixed=country, group_start=True)
+    if kind == "secret":
+        value += "a" * (attempt // _DRAWS)
     return _rewrite(value, key, tweak, fixed=4 if kind == "key" else 0)
 
 
