@@ -2,7 +2,7 @@
 
 Numbers, addresses and credentials are replaced by a keyed permutation of their own format, so different values
 always get different surrogates and the same value the same one everywhere. Names after a title get an invented name of the
-same script and gender. A surrogate that is itself found in the corpus, or that two names share, is drawn again
+same script and gender, also where the document repeats them without the title. A surrogate that is itself found in the corpus, or that two names share, is drawn again
 until none is.
 """
 
@@ -34,6 +34,7 @@ PATTERN = re.compile("|".join((
     r"(?P<key>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w))",
     r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:][ \t]*[\"']?)(?P<secret>(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{8,})",
     rf"(?<!\w)(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
+_NAME_PART = re.compile(f"(?<![{_CAPITAL}{_SMALL}0-9_])[{_CAPITAL}][{_SMALL}]+(?![{_CAPITAL}{_SMALL}0-9_])")
 # A line without one of these holds no entity.
 _TRIGGER = re.compile("[0-9@=:]")
 _OPENINGS = ("AKIA", "ASIA", *(f"{t}{end} " for g in TITLES.values() for t in g for end in ("", ".")))
@@ -122,7 +123,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         return "".join(chr(zero + int(c)) if c.isdecimal() else c for c in surrogate(kind, plain, key, attempt))
     tweak = f"{kind}/{attempt}/"
     if kind.startswith("name"):
-        return "-".join(_invented_name(w, kind[-1], key, attempt) for w in value.split("-"))
+        return _invented_name(value, kind[-1], key, attempt)
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         off = (int(digits[-1]) - _check_digit(digits[:-1])) % 10
@@ -154,7 +155,30 @@ def _cached(kind: str, value: str, key: bytes, attempt: int) -> str:
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and value of every entity of a text; each word of a name is one."""
+    """Start, end, kind and value of every entity of a text; each part of a name is one.
+
+    A name that stands after a title somewhere is found everywhere in the text, with the gender of the last title before it
+    (or of the first one after it).
+    """
+    found = list(_marked_entities(text))
+    kinds = {value: kind for *_, kind, value in reversed(found) if kind.startswith("name")}
+    if not kinds:
+        yield from found
+        return
+    at = 0
+    for start, end, kind, value in [*found, (len(text), len(text), "", "")]:
+        for m in _NAME_PART.finditer(text, at, start):
+            if m[0] in kinds:
+                yield m.start(), m.end(), kinds[m[0]], m[0]
+        if kind:
+            yield start, end, kind, value
+        if kind.startswith("name"):
+            kinds[value] = kind
+        at = end
+
+
+def _marked_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Entities that their own line shows: by their format, or by a title or label before them."""
     at = 0
     for line in text.split("\n"):
         if _TRIGGER.search(line) or any(t in line for t in _OPENINGS):
@@ -171,7 +195,7 @@ def _line_entities(line: str) -> Iterator[tuple[int, int, str, str]]:
             continue
         title = m[0][: start - m.start()].rstrip(". ")
         gender = "f" if title in TITLES["f"] else "m"
-        for w in re.finditer(r"\S+", m["name"]):
+        for w in re.finditer(r"[^\s-]+", m["name"]):
             yield start + w.start(), start + w.end(), f"name_{gender}", w[0]
 
 
@@ -221,7 +245,7 @@ def anonymise(docs: DataFrame, key: str, job: str = "surrogates") -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced; all rows and columns stay.
 
     Detected are email and IP addresses, phone, card and social security numbers, access keys, passwords and other named
-    secrets, and names after a title. The same ``key`` gives the same surrogates in every run. Null and empty texts stay.
+    secrets, and names after a title with their further mentions in the document. The same ``key`` gives the same surrogates in every run. Null and empty texts stay.
     """
     secret = blake2b(key.encode(), digest_size=32).digest()
     rows, redrawn = _redrawn(docs, secret, job)
