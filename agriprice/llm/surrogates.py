@@ -25,18 +25,21 @@ TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Mlle", "Madame", "Señora",
 _CAPITAL, _SMALL = "A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆ-Ώ", "a-zß-öø-ÿа-яёα-ωά-ώ"
 _NAME = f"[{_CAPITAL}][{_SMALL}]+(?:-[{_CAPITAL}][{_SMALL}]+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+# What a value may not touch: scripts without spaces write their letters right beside it.
+_ASCII = r"A-Za-z\d_"
 PATTERN = re.compile("|".join((
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
-    r"(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))",
-    rf"(?P<ip>(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d))",
-    r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-    r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
-    r"(?P<key>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w))",
+    rf"(?P<email>(?<![{_ASCII}.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}})",
+    rf"(?P<phone>(?<![{_ASCII}+])\+\d{{1,3}}[ .-]?(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?![{_ASCII}])"
+    rf"|(?<![{_ASCII}])\(\d{{3}}\) ?\d{{3}}-\d{{4}}(?![{_ASCII}])|(?<![{_ASCII}.-])(?:1-)?\d{{3}}-\d{{3}}-\d{{4}}(?![{_ASCII}-]))",
+    rf"(?P<ip>(?<![{_ASCII}.]){_OCTET}(?:\.{_OCTET}){{3}}(?![{_ASCII}]|\.\d))",
+    rf"(?P<social>(?<![{_ASCII}-])\d{{3}}-\d{{2}}-\d{{4}}(?![{_ASCII}-]))",
+    rf"(?P<card>(?<![{_ASCII}.-])\d(?:[ -]?\d){{12,18}}(?![{_ASCII}-]))",
+    rf"(?P<key>(?<![{_ASCII}])(?:AKIA|ASIA)[A-Z0-9]{{16}}(?![{_ASCII}]))",
     r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:][ \t]*[\"']?)(?P<secret>(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{8,})",
-    rf"(?<!\w)(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
+    rf"(?<![{_CAPITAL}{_SMALL}\d_])(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
 _NAME_PART = re.compile(f"(?<![{_CAPITAL}{_SMALL}0-9_])[{_CAPITAL}][{_SMALL}]+(?![{_CAPITAL}{_SMALL}0-9_])")
 # A line without one of these holds no entity.
-_TRIGGER = re.compile("[0-9@=:]")
+_TRIGGER = re.compile(r"[\d@=:]")
 _OPENINGS = ("AKIA", "ASIA", *(f"{t}{end} " for g in TITLES.values() for t in g for end in ("", ".")))
 # A format in which that many draws found no free surrogate gets a character more.
 _DRAWS = 8
@@ -142,7 +145,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         local += "a" * (attempt // _DRAWS)
         return f"{_rewrite(local, key, tweak + domain)}@{_rewrite(name, key, 'domain')}.{top}"
     if kind == "phone":
-        country = value.index("(") if value[0] == "(" else re.match(r"\+\d{1,3}", value).end()
+        country = re.match(r"(?:\+\d{1,3}|1-(?=\d{3}-))?", value).end()
         return _rewrite(value, key, tweak, fixed=country, group_start=True)
     if kind == "secret":
         value += "a" * (attempt // _DRAWS)
