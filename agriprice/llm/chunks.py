@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from agriprice.session import run_folder
 
 CHUNK_BYTES = 16 << 20
+_REQUEST = "kind int, shard int, chunk long, keys binary, counts binary"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -91,18 +92,33 @@ def ask(chunks: DataFrame, bits: int,
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, blob in zip(batch.column("chunk").to_pylist(), batch.column("docs"), strict=True):
-                for kind, (keys, counts) in keys_of(unpack(blob.as_py())).items():
-                    cuts = _cuts(keys, bits)
-                    parts = list(zip(cuts[:-1], cuts[1:], strict=True))
-                    yield pa.record_batch({
-                        "kind": pa.array([kind] * len(parts), pa.int32()),
-                        "shard": pa.array(range(len(parts)), pa.int32()),
-                        "chunk": pa.array([chunk] * len(parts), pa.int64()),
-                        "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
-                        "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary()),
-                    })
+                yield from _requests(chunk, bits, keys_of(unpack(blob.as_py())))
 
-    return chunks.mapInArrow(asked, "kind int, shard int, chunk long, keys binary, counts binary")
+    return chunks.mapInArrow(asked, _REQUEST)
+
+
+def ask_further(chunks: DataFrame, answers: DataFrame, bits: int,
+                keys_of: Callable[[pa.Table, dict], dict[int, tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Like ``ask``, for keys that depend on the answers to earlier ones."""
+
+    def asked(docs: pa.Table, got: pa.Table) -> pa.Table:
+        keys = keys_of(unpack(docs.column("docs")[0].as_py()), _known(got))
+        return pa.Table.from_batches(_requests(docs.column("chunk")[0].as_py(), bits, keys))
+
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(asked, _REQUEST)
+
+
+def _requests(chunk: int, bits: int, found: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for kind, (keys, counts) in found.items():
+        cuts = _cuts(keys, bits)
+        parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+        yield pa.record_batch({
+            "kind": pa.array([kind] * len(parts), pa.int32()),
+            "shard": pa.array(range(len(parts)), pa.int32()),
+            "chunk": pa.array([chunk] * len(parts), pa.int64()),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
+            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary()),
+        })
 
 
 def _cuts(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -144,15 +160,18 @@ def deliver(chunks: DataFrame, answers: DataFrame, work: Callable[[pa.Table, dic
     """Hand each chunk its documents with the values of its keys: ``{kind: (value bytes, summed totals)}``."""
 
     def delivered(docs: pa.Table, got: pa.Table) -> pa.Table:
-        by_kind: dict[int, list] = {}
-        for r in sorted(got.select(["kind", "shard", "values", "totals"]).to_pylist(), key=lambda r: (r["kind"], r["shard"])):
-            by_kind.setdefault(r["kind"], []).append((r["values"], r["totals"]))
-        known = {k: (b"".join(v for v, _ in rows), np.sum([t for _, t in rows], axis=0)) for k, rows in by_kind.items()}
-        return work(unpack(docs.column("docs")[0].as_py()), known)
+        return work(unpack(docs.column("docs")[0].as_py()), _known(got))
 
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(delivered, schema)
 
 
+def _known(got: pa.Table) -> dict[int, tuple[bytes, np.ndarray]]:
+    by_kind: dict[int, list] = {}
+    for r in sorted(got.select(["kind", "shard", "values", "totals"]).to_pylist(), key=lambda r: (r["kind"], r["shard"])):
+        by_kind.setdefault(r["kind"], []).append((r["values"], r["totals"]))
+    return {k: (b"".join(v for v, _ in rows), np.sum([t for _, t in rows], axis=0)) for k, rows in by_kind.items()}
+
+
 def split_of(doc_id: str, parts: int):
     """Column: crc32 of the id as text modulo ``parts``, the fixed split into folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts

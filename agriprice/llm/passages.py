@@ -1,20 +1,16 @@
-"""Repeated passages by a sparse suffix array over the whole corpus.
+"""Repeated passages by sparse suffixes over the whole corpus.
 
-Suffixes are kept only at minimisers: places whose hash of the next words is the smallest
-within a window. Two texts that share a passage of ``MIN_WORDS`` words share a minimiser inside it. Suffixes
-whose first words occur in several documents are sorted by what follows, neighbours are compared,
-and matches are extended to the right and to the left of the minimiser.
+Two texts that share a passage of ``MIN_WORDS`` words share a minimiser inside it: a place whose hash of the next
+words is the smallest within a window. Suffixes are therefore kept only where their first ``MIN_WORDS`` words hold a
+minimiser that occurs in several documents. Suffixes that begin with the same ``MIN_WORDS`` words are counted by the hash of
+these words, so every partner is found, however many other documents share a part of the passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from agriprice.llm import chunks as ch
 from agriprice.llm import words as wd
@@ -22,9 +18,8 @@ from agriprice.llm import words as wd
 MIN_WORDS = 50
 ANCHOR_WORDS = 12
 _WINDOW = MIN_WORDS - ANCHOR_WORDS + 1
-_LEFT = MIN_WORDS - ANCHOR_WORDS
 _NONE = np.uint64(2**64 - 1)
-_SUFFIX = "doc_id long, place int, anchor long, after binary, before binary"
+_ANCHORS, _SUFFIXES = 0, 1
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -57,74 +52,49 @@ def anchors(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, inner[place]
 
 
-def _asked(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Anchors of a chunk with the number of its documents that have them."""
-    found = []
-    for _, words, at in wd.hashed_words(table.column("text")):
-        place, key = anchors(words, at)
+def _counted(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a chunk's blocks (places, keys, offsets of the texts) with the number of documents that have them."""
+    counts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for place, key, at in found:
         owner = np.searchsorted(at, place, "right").astype(np.uint64)
-        once = np.unique(wd.mix(key) ^ owner, return_index=True)[1]
-        found.append(wd.tally(key[once]))
-    return {0: wd.tally(np.concatenate([k for k, _ in found]), np.concatenate([c for _, c in found]))} if found else {
-        0: (np.zeros(0, np.uint64), np.zeros(0, np.int64))}
+        counts.append(wd.tally(key[np.unique(wd.mix(key) ^ owner, return_index=True)[1]]))
+    return wd.tally(np.concatenate([k for k, _ in counts]), np.concatenate([c for _, c in counts]))
+
+
+def _asked(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    return {_ANCHORS: _counted([(*anchors(words, at), at) for _, words, at in wd.hashed_words(table.column("text"))])}
 
 
-def _suffixes(table: pa.Table, known: dict) -> pa.Table:
-    """Suffixes at the anchors that several documents share, with the words on both sides as 2-byte codes."""
-    keys, shared = _asked(table)[0][0], np.frombuffer(known[0][0], np.uint8)
-    ids, out = table.column("doc_id").to_numpy(), {c: [] for c in ("doc_id", "place", "anchor", "after", "before")}
+def _suffixes(table: pa.Table, known: dict) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block its first row, the places and hashes of suffixes that hold a shared anchor, and the texts' offsets."""
+    keys, shared, out = _asked(table)[_ANCHORS][0], np.frombuffer(known[_ANCHORS][0], np.uint8), []
     for row, words, at in wd.hashed_words(table.column("text")):
+        every = wd.grams(words, MIN_WORDS)
         place, key = anchors(words, at)
-        kept = shared[np.searchsorted(keys, key)] > 0
-        place, key = place[kept], key[kept]
-        owner = np.searchsorted(at, place, "right") - 1
-        code = (words >> np.uint64(48)).astype(">u2").tobytes()
-        back = (words[::-1] >> np.uint64(48)).astype(">u2").tobytes()
-        n = len(words)
-        stop, start = np.minimum(place + MIN_WORDS, at[owner + 1]), np.maximum(place - _LEFT, at[owner])
-        out["doc_id"].append(ids[row + owner]), out["place"].append((place - at[owner]).astype(np.int32))
-        out["anchor"].append(key.view(np.int64))
-        out["after"] += [code[2 * a: 2 * b] for a, b in zip(place.tolist(), stop.tolist(), strict=True)]
-        out["before"] += [back[2 * (n - a): 2 * (n - b)] for a, b in zip(place.tolist(), start.tolist(), strict=True)]
-    flat = lambda c, kind: pa.array(np.concatenate(out[c]) if out[c] else [], kind)
-    return pa.table({"doc_id": flat("doc_id", pa.int64()), "place": flat("place", pa.int32()), "anchor": flat("anchor", pa.int64()),
-                     "after": pa.array(out["after"], pa.binary()), "before": pa.array(out["before"], pa.binary())})
-
-
-def _codes(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word codes as a matrix, and how many each row has."""
-    _, offsets, data = column.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1]
-    sizes = np.diff(offsets) // 2
-    out = np.zeros((len(column), width), np.uint16)
-    if offsets[-1] > offsets[0]:
-        out[np.arange(width) < sizes[:, None]] = np.frombuffer(data, np.uint16)[offsets[0] // 2: offsets[-1] // 2]
-    return out, sizes
-
-
-def _common(codes: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of rows ``a`` and ``b``."""
-    differs = codes[a] != codes[b]
-    first = np.where(differs.any(1), differs.argmax(1), codes.shape[1])
-    return np.minimum(first, np.minimum(sizes[a], sizes[b]))
-
-
-def neighbour_matches(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of sorted suffixes that match a neighbour of another document over ``MIN_WORDS`` words or more,
-    with the words matched to the left and to the right of their places."""
-    ids, key = table.column("doc_id").to_numpy(), table.column("anchor").to_numpy()
-    after, before = (_codes(table.column(c).combine_chunks(), w) for c, w in (("after", MIN_WORDS), ("before", _LEFT)))
-    n = len(ids)
-    first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-    run = np.repeat(np.arange(len(first)), np.diff(np.append(first, n)))
-    rows, lefts, rights = [], [], []
-    for other in (first[run] - 1, np.append(first, n)[run + 1]):  # nearest rows of other documents
-        at = np.flatnonzero((other >= 0) & (other < n))
-        at = at[key[at] == key[other[at]]]
-        right, left = _common(*after, at, other[at]), _common(*before, at, other[at])
-        good = left + right >= MIN_WORDS
-        rows.append(at[good]), lefts.append(left[good]), rights.append(right[good])
-    return np.concatenate(rows), np.concatenate(lefts), np.concatenate(rights)
+        held = np.zeros(len(words) + 1, np.int64)
+        held[place[shared[np.searchsorted(keys, key)] > 0] + 1] = 1
+        held = np.cumsum(held)
+        start = np.arange(len(every))
+        inside = start + MIN_WORDS <= np.repeat(at[1:], np.diff(at))[: len(every)]
+        place = np.flatnonzero(inside & (held[start + _WINDOW] > held[start]))
+        out.append((row, place, every[place], at))
+    return out
+
+
+def _passages(table: pa.Table, known: dict) -> pa.Table:
+    """Joined passages of a chunk's documents."""
+    blocks, shared = _suffixes(table, known), np.frombuffer(known[_SUFFIXES][0], np.uint8)
+    keys = _counted([b[1:] for b in blocks])[0]
+    ids, out = table.column("doc_id").to_numpy(), [np.zeros((3, 0), np.int64)]
+    for row, place, key, at in blocks:
+        place = place[shared[np.searchsorted(keys, key)] > 0]
+        if len(place):
+            owner = np.searchsorted(at, place, "right") - 1
+            new = (owner[1:] != owner[:-1]) | (place[1:] > place[:-1] + MIN_WORDS)
+            first, last = np.concatenate(([True], new)), np.concatenate((new, [True]))
+            own = owner[first]
+            out.append(np.stack([ids[row + own], place[first] - at[own], place[last] + MIN_WORDS - at[own]]))
+    return pa.table(dict(zip(("doc_id", "first_word", "end_word"), np.concatenate(out, 1), strict=True)))
 
 
 def repeated_passages(docs: DataFrame, job: str = "passages") -> DataFrame:
@@ -135,54 +105,11 @@ def repeated_passages(docs: DataFrame, job: str = "passages") -> DataFrame:
     repeats inside one document do not count; an empty table gives no rows.
     """
     packed = ch.pack(docs.select("doc_id", "text"), job)
-    requests = ch.ask(packed, ch.shard_bits(packed), _asked)
-    answers = ch.answer(requests, lambda kind, keys, counts: ((counts > 1).astype(np.uint8), [0]))
-    order = ["anchor", "after", "before", "doc_id", "place"]
-    suffixes = ch.deliver(packed, answers, _suffixes, _SUFFIX)
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last = TaskContext.get().partitionId(), None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            edge = table.slice(0, 1) if last is None else None
-            table = table if last is None else pa.concat_tables([last, table]).combine_chunks()
-            rows, left, right = neighbour_matches(table)
-            place = table.column("place").to_numpy()[rows]
-            none = pa.nulls(len(rows), pa.binary())
-            yield pa.record_batch({
-                "doc_id": table.column("doc_id").to_numpy()[rows], "place": place, "anchor": pa.nulls(len(rows), pa.int64()),
-                "after": none, "before": none, "first_word": place - left, "end_word": place + right,
-                "part": pa.nulls(len(rows), pa.int32())})
-            ids = table.column("doc_id").to_numpy()
-            change = np.flatnonzero((ids[1:] != ids[:-1]))
-            last = table.slice(int(change[-1]) if len(change) else max(0, len(ids) - 1))
-            if edge is not None:
-                yield border(edge, part, 0)
-        if last is not None:
-            yield border(last.slice(last.num_rows - 1), part, 1)
-
-    def border(row: pa.Table, part: int, end: int) -> pa.RecordBatch:
-        none = pa.nulls(1, pa.int64())
-        return pa.record_batch({**{c: row.column(c).combine_chunks() for c in ("doc_id", "place", "anchor", "after", "before")},
-                                "first_word": none, "end_word": none, "part": pa.array([2 * part + end], pa.int32())})
-
-    found = ch.stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(compared, _SUFFIX + ", first_word long, end_word long, part int"), job)
-    spans = found.where("part is null").select("doc_id", "first_word", "end_word")
-    # The first and last suffix of every partition: two rows for each.
-    borders = found.where("part is not null").orderBy("part").select("doc_id", "place", "anchor", "after", "before").toArrow()
-    rows, left, right = neighbour_matches(borders.combine_chunks()) if borders.num_rows else ([], [], [])
-    if len(rows):
-        ids, place = (borders.column(c).to_numpy()[rows] for c in ("doc_id", "place"))
-        more = [(int(d), int(p - a), int(p + b)) for d, p, a, b in zip(ids, place, left, right, strict=True)]
-        spans = spans.union(docs.sparkSession.createDataFrame(more, spans.schema))
-    by_start = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    reach = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (spans.distinct().withColumn("new", F.coalesce(F.col("first_word") > reach, F.lit(True)).cast("int"))
-            .withColumn("run", F.sum("new").over(by_start))
-            .groupBy("doc_id", "run").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
-            .drop("run"))
+    bits = ch.shard_bits(packed)
+    several = lambda kind, keys, counts: ((counts > 1).astype(np.uint8), [0])
+    known = ch.stored(ch.answer(ch.ask(packed, bits, _asked), several), job)
+    suffixes = ch.ask_further(packed, known, bits, lambda table, got: {_SUFFIXES: _counted([b[1:] for b in _suffixes(table, got)])})
+    return ch.deliver(packed, known.union(ch.answer(suffixes, several)), _passages, "doc_id long, first_word long, end_word long")
 
 
 def corpus_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

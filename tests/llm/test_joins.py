@@ -66,6 +66,11 @@ def test_repeated_passages_equal_brute_force(spark, words_of):
     for i in range(60):
         inner = shared[i % 5] if i % 3 else []
         texts.append(" ".join([word() for _ in range(r.randrange(80))] + inner + [word() for _ in range(r.randrange(80))]))
+    footer = [word() for _ in range(20)]  # ends shared passages and many other texts
+    for _ in range(30):
+        own = [word() for _ in range(30)]
+        texts += [" ".join([word() for _ in range(9)] + own + footer + [word() for _ in range(r.randrange(9))]) for _ in range(2)]
+    texts += [" ".join([word() for _ in range(40)] + footer + [word() for _ in range(9)]) for _ in range(60)]
     places = defaultdict(set)
     for doc, text in enumerate(texts):
         w = words_of(text)
