@@ -32,13 +32,9 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def anchors(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the minimisers of a block of texts (``at``: their offsets in ``words``).
-
-    In a run of one repeated word only the first place counts.
-    """
+    """Places and hashes of the minimisers of a block of texts (``at``: their offsets in ``words``)."""
     value = np.full(len(words) + 2 * _WINDOW, _NONE)
     inner = wd.grams(words, ANCHOR_WORDS)
-    inner[1:][inner[1:] == inner[:-1]] = _NONE
     value[_WINDOW: _WINDOW + len(inner)] = inner
     for j in range(1, ANCHOR_WORDS):  # runs that would cross into the next text
         ends = at[1:] - j

@@ -71,6 +71,7 @@ def test_repeated_passages_equal_brute_force(spark, words_of):
         own = [word() for _ in range(30)]
         texts += [" ".join([word() for _ in range(9)] + own + footer + [word() for _ in range(r.randrange(9))]) for _ in range(2)]
     texts += [" ".join([word() for _ in range(40)] + footer + [word() for _ in range(9)]) for _ in range(60)]
+    texts += [" ".join(shared[0] + ["-"] * 150 + shared[1])] * 2
     places = defaultdict(set)
     for doc, text in enumerate(texts):
         w = words_of(text)
@@ -86,7 +87,7 @@ def test_repeated_passages_equal_brute_force(spark, words_of):
     for row in passages.repeated_passages(docs).collect():
         got[row.doc_id] |= set(range(row.first_word, row.end_word))
     assert set(got) == set(want)
-    assert {d for d in want if d > 4 and got[d] != want[d]} == set()
+    assert {d for d in want if got[d] != want[d]} == set()
 
 
 @pytest.mark.parametrize("spread", [0.0, 2.0])
