@@ -16,15 +16,16 @@ TABLES = 3
 SPREAD = 16
 TRIES = 4
 _ROUNDS = 24
+_PIECE = "(?s)^.{0,32}|(?<=^.{32}).{1,96}|(?<=^.{128}).{1,384}|.{1,512}"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's lines; lines longer than about a quarter of the text are cut into equal pieces."""
-    size = F.length(text)
-    piece = F.greatest(F.lit(16), F.pow(F.lit(2), F.floor(F.log2(F.greatest(size, F.lit(4)) / 4)))).cast("int")
+    """Distinct 64-bit digests of a text's lines, with long lines cut after 32, 128, 512 and every further 512 characters.
+
+    The cuts depend only on the place in the line, so an edit leaves all pieces before it as they were.
+    """
     pieces = F.transform(F.split(text, "\n"), lambda line: F.transform(
-        F.sequence(F.lit(0), F.floor(F.greatest(F.length(line) - 1, F.lit(0)) / piece).cast("int")),
-        lambda i: F.xxhash64(F.substring(line, i * piece + 1, piece))))
+        F.regexp_extract_all(line, F.lit(_PIECE), F.lit(0)), lambda piece: F.xxhash64(piece)))
     return F.array_distinct(F.flatten(pieces))
 
 

@@ -32,3 +32,16 @@ def test_likeness_of_versions(spark):
     assert [round(g.like, 3) for g in got] == [1.0, 0.333, 0.0, 1.0, 0.0, 1.0]
     assert [g.fx == g.fy for g in got] == [True, False, False, True, False, True]
     assert sketch.with_fingerprints(df.limit(0).select("x"), {"f": F.col("x")}).count() == 0
+
+
+def test_likeness_of_long_lines_with_another_end(spark):
+    r = random.Random(6)
+    text = lambda n: "".join(r.choice("abcdefg é中 ") for _ in range(n))
+    rows = []
+    for n in (60, 200, 2083, 4100, 9000):
+        base = text(n)
+        rows += [(base, base[: n - n // 3] + text(n // 4)), (base, base[: n - n // 3]), (base, base + text(n))]
+    df = sketch.with_fingerprints(spark.createDataFrame(rows, "x string, y string"), {"fx": F.col("x"), "fy": F.col("y")})
+    assert all(0.15 < g.like < 1 for g in sketch.with_likeness(df, "fx", "fy", "like").collect())
+    cut = spark.createDataFrame([("a" * 32 + "b" * 96 + "c" * 384 + "d" * 512 + "e\n",)], "x string")
+    assert cut.select(F.size(sketch.paragraph_digests(F.col("x")))).first()[0] == 6
