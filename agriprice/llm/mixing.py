@@ -3,7 +3,7 @@
 Every source gets a target number of words. Complete epochs of a source come first; the rest is filled with
 documents in the order of exponential keys divided by quality weights, so better documents come earlier. The order is
 never computed for a whole source: keys fall into ranges, range sizes are summed, and only the range in which the budget
-ends is sorted.
+ends is sorted. What is left there goes on to the following ranges, until no remaining document fits.
 """
 
 from __future__ import annotations
@@ -42,7 +42,43 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
         if size <= left:
             picked.append(doc)
             left -= size
-    return pd.DataFrame({"doc_id": pd.Series(picked, dtype="int64")})
+    return pd.DataFrame({"doc_id": pd.Series(picked, dtype="int64"), "number": rows["number"].iloc[0], "left": left}).astype(
+        {"number": "int64", "left": "float64"})
+
+
+def _fill_ranges(placed: DataFrame, budgets: list[float], job: str) -> tuple[list[list[tuple[int, int, float]]], DataFrame]:
+    """Fill each source's budget in the order of the keys.
+
+    Returns per source steps ``after, before, most``: of the ranges between the first two, all documents of up to ``most``
+    words are taken; and the ``doc_id`` of the documents picked from ranges in which a budget ended.
+    """
+    spark, docs = placed.sparkSession, placed.where("size > 0").select("number", "range", "doc_id", "size", "key")
+    steps: list[list[tuple[int, int, float]]] = [[] for _ in budgets]
+    picked = spark.createDataFrame([], "doc_id long")
+    open_ = {i: (-1, b) for i, b in enumerate(budgets) if b >= 1}
+    so_far = Window.partitionBy("number").orderBy("range")
+    while open_:
+        now = spark.createDataFrame([(i, a, b) for i, (a, b) in open_.items()], "number long, after long, left double")
+        # One row for each source: the range in which its budget ends, and the words of those before it.
+        ends = (docs.join(F.broadcast(now), "number").where("range > after and size <= left")
+                .groupBy("number", "range").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
+                .withColumn("upto", F.sum("words").over(so_far)).groupBy("number")
+                .agg(F.min(F.expr("if(upto > left, range, null)")).alias("edge"),
+                     F.coalesce(F.max(F.expr("if(upto <= left, upto, null)")), F.lit(0)).alias("whole")).collect())
+        edges = []
+        for r in ends:
+            after, left = open_[r.number]
+            steps[r.number].append((after, 1 << 62 if r.edge is None else r.edge, left))
+            if r.edge is not None:
+                edges.append((r.number, r.edge, left - r.whole))
+        open_ = {i: (edge, left) for i, edge, left in edges}
+        if edges:
+            edge = docs.join(F.broadcast(spark.createDataFrame(edges, "number long, range long, left double")), ["number", "range"])
+            filled = stored(edge.where("size <= left").groupBy("number").applyInPandas(_fill, "doc_id long, number long, left double"), job)
+            picked = picked.union(filled.select("doc_id"))
+            for r in filled.groupBy("number").agg(F.first("left").alias("left")).collect():
+                open_[r.number] = (open_[r.number][0], r.left)
+    return steps, picked
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, seed: int = 17,
@@ -65,23 +101,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sources.sort(key=lambda r: (r.source is None, (r.source or "").encode("utf-32-be")))
     sizes = np.array([r.source_size for r in sources], np.int64)
     targets = source_targets(sizes, np.resize(np.array(weights, float), len(sizes)), share * float(sizes.sum()))
+    epochs = [int(min(MOST_EPOCHS, t // max(1, r.source_size))) for r, t in zip(sources, targets.tolist(), strict=True)]
     plan = docs.sparkSession.createDataFrame(
-        [(r.source, int(r.source_size), float(t), int(min(MOST_EPOCHS, t // max(1, r.source_size))), -(-r.n // RANGE_DOCS))
-         for r, t in zip(sources, targets.tolist(), strict=True)],
-        "source string, source_size long, target double, epochs int, ranges long")
+        [(r.source, int(r.source_size), t, n, -(-r.n // RANGE_DOCS), i)
+         for i, (r, t, n) in enumerate(zip(sources, targets.tolist(), epochs, strict=True))],
+        "source string, source_size long, target double, epochs int, ranges long, number long")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     placed = (sized.join(plan, same(sized, plan)).drop(plan["source"])
-              .withColumn("range", F.least(F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")), F.col("ranges") - 1))
-              .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
-    so_far = Window.partitionBy("source").orderBy("range")
-    ends = (placed.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-            .withColumn("before", F.sum("words").over(so_far) - F.col("words"))
-            .where("before <= rest").groupBy("source")
-            .agg(F.max("range").alias("last"), F.max_by(F.col("rest") - F.col("before"), "range").alias("left")))
-    placed = placed.join(ends, same(placed, ends), "left").drop(ends["source"])
-    edge = placed.where("range = last and size > 0").select("source", "doc_id", "size", "key", "left")
-    filled = edge.groupBy("source").applyInPandas(_fill, "doc_id long").withColumn("picked", F.lit(1))
-    extra = F.when(F.col("range") < F.col("last"), 1).otherwise(F.coalesce("picked", F.lit(0)))
+              .withColumn("range", F.least(F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")), F.col("ranges") - 1)))
+    rest = [t - n * r.source_size for r, t, n in zip(sources, targets.tolist(), epochs, strict=True)]
+    steps, picked = _fill_ranges(placed, rest, job)
+    whole = docs.sparkSession.createDataFrame(list(enumerate(steps)), "number long, steps array<struct<after:long,before:long,most:double>>")
+    taken = F.exists("steps", lambda s: (F.col("range") > s["after"]) & (F.col("range") < s["before"]) & (F.col("size") <= s["most"]))
+    extra = F.when(taken, 1).otherwise(F.coalesce("picked", F.lit(0)))
+    placed = placed.join(F.broadcast(whole), "number")
+    filled = picked.withColumn("picked", F.lit(1))
     return placed.join(filled, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + extra)).alias("taken"))
 
