@@ -130,7 +130,8 @@ def prefix_trie(conversations: DataFrame) -> Trie:
     their subtree, ``n_leaves`` and ``saved_words``: the words that storing each shared turn once saves.
     """
     order = ["conv_id", F.asc_nulls_first("turn"), "digest"]
-    found = stored(_digests(conversations).repartitionByRange("conv_id").sortWithinPartitions(*order).mapInArrow(
+    turns = stored(_digests(conversations), "trie")
+    found = stored(turns.repartitionByRange("conv_id").sortWithinPartitions(*order).mapInArrow(
         _grown, "node binary, above array<binary>, depth long, conv_id long, n_convs long, words long, ends array<long>"), "trie")
     nodes = found.groupBy("node").agg(F.first("above").alias("above"), F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"),
                                       F.sum("n_convs").alias("n_convs"), F.first("words").alias("words"))
