@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from agriprice.functions.parse import is_missing_text, parse_iso_date, parse_number
 
 
-def profile_source(df: DataFrame, source: str, n_columns: int, date: Column | None,
-                   price: Column) -> DataFrame:
+def profile_source(df: DataFrame, source: str, date: Column | None, price: Column) -> DataFrame:
     """One row: rows, columns, valid date range and numeric price min / max / mean."""
     d = parse_iso_date(date) if date is not None else F.lit(None).cast("date")
     p = parse_number(price)
@@ -27,7 +26,7 @@ def profile_source(df: DataFrame, source: str, n_columns: int, date: Column | No
         F.max(p).alias("price_max"),
         F.avg(p).alias("price_mean"),
     ).select(
-        F.lit(source).alias("source"), "rows", F.lit(n_columns).cast("int").alias("columns"),
+        F.lit(source).alias("source"), "rows", F.lit(len(df.columns)).cast("int").alias("columns"),
         "date_min", "date_max", "price_min", "price_max", "price_mean",
     )
 
@@ -35,8 +34,9 @@ def profile_source(df: DataFrame, source: str, n_columns: int, date: Column | No
 def null_counts(df: DataFrame, source: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Missing values per column (NULL or a missing-value text), only columns above zero."""
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.count_if(is_missing_text(c)).alias(c) for c in columns])
-    long = agg.unpivot(ids=[], values=columns, variableColumnName="column_name", valueColumnName="missing")
+    quoted = [f"`{c.replace('`', '``')}`" for c in columns]
+    agg = df.agg(*[F.count_if(is_missing_text(F.col(q).cast("string"))).alias(c) for q, c in zip(quoted, columns, strict=True)])
+    long = agg.unpivot(ids=[], values=quoted, variableColumnName="column_name", valueColumnName="missing")
     return long.filter(F.col("missing") > 0).select(F.lit(source).alias("source"), "column_name", "missing")
 
 

@@ -1,12 +1,14 @@
 """Jobs over market quotes and raw-source profiles.
 
 Every job is a function of ``(spark, tables_dir)``; jobs that persist a table
-write it under a new run folder in the shared checkpoint root unless an
-``out_dir`` is given, and return what they wrote, read back.
+make it the current version of the job's table (under the shared checkpoint root
+unless an ``out_dir`` is given), and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,14 +17,12 @@ from pyspark.sql import types as T
 
 from agriprice.operators import cleaning, features, profiling, series_stats
 from agriprice.plans import inputs
-from agriprice.session import run_folder
-from agriprice.sources.readers import (
-    COMMODITY_MONTH_COLUMNS,
-    MARKET_QUOTE_COLUMNS,
-    OBSERVATION_COLUMNS,
-    TAG_DATE,
-)
-from agriprice.sources.sinks import read_stage, write_table
+from agriprice.session import cut_lineage, job_folder, run_folder
+from agriprice.sources.readers import TAG_DATE
+from agriprice.sources.sinks import read_stage, replace_table, write_table
+
+RAW_SOURCES = ["market_quotes", "price_observations", "commodity_months"]
+QUOTE_ORDER = ["date", "state_name", "district_name", "market_name", "commodity_name", "variety", "p_modal", "p_min", "p_max"]
 
 MONTHLY_QUOTE_SCHEMA = T.StructType([
     T.StructField("state_name", T.StringType()),
@@ -44,10 +44,9 @@ class CleaningResult:
 
 def clean_and_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> CleaningResult:
     """Clean the raw quotes, write the cleaned table (replacing earlier output) and audit per file."""
-    out_dir = out_dir or run_folder(spark, "clean_quotes")
+    out_dir = out_dir or job_folder(spark, "clean_quotes", tables_dir)
     raw = inputs.raw_quotes(spark, tables_dir)
-    write_table(cleaning.clean_market_quotes(raw), f"{out_dir}/clean_quotes")
-    return CleaningResult(spark.read.parquet(f"{out_dir}/clean_quotes"), cleaning.cleaning_audit(raw))
+    return CleaningResult(replace_table(cleaning.clean_market_quotes(raw), f"{out_dir}/clean_quotes"), cleaning.cleaning_audit(raw))
 
 
 def clean_market_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,19 +59,10 @@ def quote_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(inputs.raw_quotes(spark, tables_dir))
 
 
-def write_monthly_quotes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         fmt: str = "parquet") -> str:
-    """Aggregate cleaned quotes per state, commodity and month and write the table."""
-    out_dir = out_dir or run_folder(spark, "monthly_quotes")
-    path = f"{out_dir}/monthly_quotes"
-    write_table(inputs.quote_monthly(spark, tables_dir), path, fmt)
-    return path
-
-
-def market_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly quote series, written and read back."""
-    path = write_monthly_quotes(spark, tables_dir)
-    return read_stage(spark, path, MONTHLY_QUOTE_SCHEMA)
+def market_monthly_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly quote series per state and commodity, written and read back."""
+    out_dir = out_dir or job_folder(spark, "monthly_quotes", tables_dir)
+    return replace_table(inputs.quote_monthly(spark, tables_dir), f"{out_dir}/monthly_quotes")
 
 
 def market_features(spark: SparkSession, tables_dir: str, with_year: bool = False) -> DataFrame:
@@ -81,7 +71,8 @@ def market_features(spark: SparkSession, tables_dir: str, with_year: bool = Fals
     The monthly table is written as CSV and reloaded with its schema, restoring
     the date type, as a later stage would read it.
     """
-    path = write_monthly_quotes(spark, tables_dir, fmt="csv")
+    path = f"{run_folder(spark, 'monthly_quotes')}/monthly_quotes"
+    write_table(inputs.quote_monthly(spark, tables_dir), path, "csv")
     monthly_quotes = read_stage(spark, path, MONTHLY_QUOTE_SCHEMA, fmt="csv")
     return features.market_features(monthly_quotes, with_year=with_year)
 
@@ -98,9 +89,7 @@ def state_market_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` cleaned quotes in date order (a top-k, not a full sort)."""
-    order = [F.col(c).asc_nulls_first() for c in
-             ["date", "state_name", "district_name", "market_name", "commodity_name", "variety",
-              "p_modal", "p_min", "p_max"]]
+    order = [F.col(c).asc_nulls_first() for c in QUOTE_ORDER]
     top = inputs.clean_quotes(spark, tables_dir).orderBy(*order).limit(n)
     # Numbering the at most n rows of the top-k result.
     pos = F.row_number().over(Window.orderBy(*order)).cast("int")
@@ -108,6 +97,26 @@ def quote_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
                       "commodity_name", "variety", "p_min", "p_max", "p_modal")
 
 
+def sorted_quote_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All cleaned quotes as one table in date order, each with its position.
+
+    The sort deals ranges of quotes to tasks, and each task sorts its own. Positions need no second sort: a range's rows follow
+    those of the ranges before it, whose sizes are counted from the sorted copy. Files in name order are in position
+    order, so a job that reads a period skips the other files by their date statistics.
+    """
+    out_dir = out_dir or job_folder(spark, "sorted_quotes", tables_dir)
+    in_order = cut_lineage(inputs.clean_quotes(spark, tables_dir).orderBy(*[F.col(c).asc_nulls_first() for c in QUOTE_ORDER]))
+    sizes = dict(in_order.groupBy(F.spark_partition_id().alias("range")).count().collect())
+    before = [0, *itertools.accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))]
+    # An id holds the number of the range above 33 bits and the row's place in the range below.
+    place = F.monotonically_increasing_id()
+    offsets = F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")
+    start = F.get(offsets, F.shiftright(place, 33).cast("int"))
+    numbered = in_order.select((start + place.bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("position"), "date", "state_name", "district_name",
+                               "market_name", "commodity_name", "variety", "p_min", "p_max", "p_modal")
+    return replace_table(numbered, f"{out_dir}/quotes")
+
+
 def approx_quote_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.approx_quartiles(inputs.clean_quotes(spark, tables_dir),
                                       ["state_name", "commodity_name"], "p_modal")
@@ -115,21 +124,17 @@ def approx_quote_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def explore_raw_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns, valid date range and price range of each raw source."""
-    q = inputs.raw_quotes(spark, tables_dir)
-    o = inputs.raw_observations(spark, tables_dir).filter(~F.col("date").eqNullSafe(F.lit(TAG_DATE)))
-    c = inputs.raw_commodity_months(spark, tables_dir)
-    return (profiling.profile_source(q, "market_quotes", len(MARKET_QUOTE_COLUMNS), F.col("t"), F.col("p_modal"))
-            .unionByName(profiling.profile_source(o, "price_observations", len(OBSERVATION_COLUMNS),
-                                                  F.col("date"), F.col("price")))
-            .unionByName(profiling.profile_source(c, "commodity_months", len(COMMODITY_MONTH_COLUMNS),
-                                                  None, F.col("modal_price"))))
+    q, o, c = (inputs.dimension(spark, tables_dir, name) for name in RAW_SOURCES)
+    o = o.filter(~F.col("date").eqNullSafe(F.lit(TAG_DATE)))
+    return (profiling.profile_source(q, "market_quotes", F.col("t"), F.col("p_modal"))
+            .unionByName(profiling.profile_source(o, "price_observations", F.col("date"), F.col("price")))
+            .unionByName(profiling.profile_source(c, "commodity_months", None, F.col("modal_price"))))
 
 
 def raw_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per column of each raw source (only columns with some)."""
-    return (profiling.null_counts(inputs.raw_quotes(spark, tables_dir), "market_quotes")
-            .unionByName(profiling.null_counts(inputs.raw_observations(spark, tables_dir), "price_observations"))
-            .unionByName(profiling.null_counts(inputs.raw_commodity_months(spark, tables_dir), "commodity_months")))
+    counts = [profiling.null_counts(inputs.dimension(spark, tables_dir, name), name) for name in RAW_SOURCES]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def commodity_list(spark: SparkSession, tables_dir: str) -> DataFrame:

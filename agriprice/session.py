@@ -8,6 +8,7 @@ temporary folder, because there the driver's disk is the only disk.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -65,6 +66,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/agriprice/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a job's tables for one input, the same in every run."""
+    return f"{checkpoint_root(spark)}/agriprice/{job}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df):
     """Materialise a DataFrame with a reliable checkpoint in the shared folder.
 

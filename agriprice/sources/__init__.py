@@ -14,8 +14,10 @@ from agriprice.sources.readers import (
 )
 from agriprice.sources.sinks import (
     STATS_SCHEMA,
+    current_table,
     read_stage,
     read_stats_json,
+    replace_table,
     write_stats_json,
     write_table,
 )
@@ -25,6 +27,7 @@ __all__ = [
     "MARKET_QUOTE_COLUMNS",
     "OBSERVATION_COLUMNS",
     "STATS_SCHEMA",
+    "current_table",
     "drop_tag_rows",
     "read_commodity_months",
     "read_market_quotes",
@@ -33,6 +36,7 @@ __all__ = [
     "read_stats_json",
     "read_table",
     "read_text_source",
+    "replace_table",
     "table_path",
     "write_stats_json",
     "write_table",

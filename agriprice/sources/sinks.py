@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,34 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
         w.format(fmt).save(path)
 
 
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``folder`` and return it, read back.
+
+    A version is written beside the earlier ones and counts once it is listed, so a failed run changes nothing and readers
+    of an earlier version go on undisturbed. Old versions stay on disk until whoever runs the job removes them.
+    """
+    spark = df.sparkSession
+    last = _last_version(spark, folder)
+    name = uuid.uuid4().hex
+    df.write.parquet(f"{folder}/data/{name}")
+    spark.createDataFrame([((last.number if last else 0) + 1, name)], "number long, name string").coalesce(1).write.mode("append").parquet(
+        f"{folder}/versions")
+    return spark.read.parquet(f"{folder}/data/{name}")
+
+
+def _last_version(spark: SparkSession, folder: str):
+    try:
+        return spark.read.parquet(f"{folder}/versions").orderBy("number", "name", ascending=False).first()
+    except AnalysisException:
+        return None
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The latest version that :func:`replace_table` wrote, or None."""
+    last = _last_version(spark, folder)
+    return spark.read.parquet(f"{folder}/data/{last.name}") if last else None
+
+
 def read_stage(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Reload an earlier stage's output; a schema restores the column types of CSV stages."""

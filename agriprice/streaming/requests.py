@@ -12,26 +12,24 @@ Exactly one response per request, across stops and restarts:
   the same batch id and the same files;
 * a batch writes its responses into its own partition (``batch_id=N``) with
   dynamic partition overwrite, so re-running it replaces, never duplicates;
-* redelivered copies are dropped inside the batch, and against earlier batches
-  by an anti-join with the responses already written. Copies are identical, so
-  they share ``received_at``; responses are partitioned by its month and the
-  anti-join reads only the months present in the batch. No watermark is used:
-  late rows are scored like any other, and no state grows with the stream.
+* redelivered copies are dropped by keyed state: the stream remembers every
+  ``request_id`` in a RocksDB store, so a batch costs the same however many
+  responses were written before. No watermark is used: late rows are scored like
+  any other. The store holds one id per request and lies on disk.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agriprice.operators.advice import DEFAULT_AS_OF
 from agriprice.plans import requests as request_jobs
 from agriprice.session import run_folder
 from agriprice.sources.readers import table_path
+from agriprice.streaming import files
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -46,62 +44,19 @@ REQUEST_SCHEMA = T.StructType([
 ])
 
 
-def _existing_ids(spark: SparkSession, out_dir: str, batch_id: int, months: list) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-    return (done.filter((F.col("batch_id") < batch_id) & F.col("received_month").isin(months))
-            .select("request_id"))
-
-
-def batch_writer(tables_dir: str, out_dir: str, as_of: dt.date, ctx: request_jobs.ScoringContext):
-    """foreachBatch function scoring one micro-batch and writing its own partition."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        month = F.date_format("received_at", "yyyy-MM")
-        reqs = batch.withColumn("received_month", month).dropDuplicates(["request_id"])
-        months = [r[0] for r in reqs.select("received_month").distinct().collect()]
-        if not months:
-            return
-        seen = _existing_ids(spark, out_dir, batch_id, months)
-        if seen is not None:
-            reqs = reqs.join(seen, "request_id", "left_anti")
-        scored = request_jobs.score_requests_frame(spark, tables_dir, reqs.drop("received_month"), as_of,
-                                                   ctx=ctx)
-        out = scored.join(reqs.select("request_id", "received_month"), "request_id", "inner").withColumn(
-            "batch_id", F.lit(batch_id))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("received_month", "batch_id").parquet(out_dir))
-
-    return process
-
-
-def _stream_path(source: str) -> str:
-    """A file stream watches a folder or a glob; a single table file becomes a one-file glob."""
-    path = source.rstrip("/")
-    folder, _, name = path.rpartition("/")
-    if name.endswith((".parquet", ".csv")) and not any(ch in name for ch in "*?[{"):
-        return f"{folder}/[{name[0]}]{name[1:]}"
-    return source
-
-
 def start_request_stream(spark: SparkSession, tables_dir: str, source: str, out_dir: str,
                          checkpoint: str, as_of: dt.date = DEFAULT_AS_OF, fmt: str = "parquet",
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming scorer; returns the StreamingQuery."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
-    source = _stream_path(source)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
     # Static inputs are built once: statistics checkpointed, models broadcast once.
     ctx = request_jobs.scoring_context(spark, tables_dir)
-    writer = stream.writeStream.foreachBatch(batch_writer(tables_dir, out_dir, as_of, ctx)).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        files.write_batch(request_jobs.score_requests_frame(batch.sparkSession, tables_dir, batch, as_of, ctx=ctx), batch_id, out_dir)
+
+    once = files.read_files(spark, source, REQUEST_SCHEMA, fmt, max_files_per_trigger).dropDuplicates(["request_id"])
+    with files.state_on_disk(spark):
+        return files.start(once.writeStream, process, checkpoint, available_now)
 
 
 def read_responses(spark: SparkSession, out_dir: str) -> DataFrame:
