@@ -33,6 +33,7 @@ BLOCK_DOCS = 2048
 _SIZE_STEP = math.log(1.05)
 _SIZE_REACH = math.ceil(math.log(100 / PERCENT) / _SIZE_STEP) + 1
 _ORDER_WEIGHT = 0.0085
+CHUNK_BYTES = 8 << 20
 
 
 def _signature(shingles: np.ndarray) -> tuple[int, int]:
@@ -56,6 +57,15 @@ def _sets_of(chunk: pa.Table) -> list[np.ndarray]:
     return [s for _, s in wd.shingle_sets(chunk.column("text")) if len(s)]
 
 
+def _distinct(sets: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct leading ``32 + bits`` bits of shingles, and how many sets hold each."""
+    every = np.concatenate([np.zeros(0, np.uint64), *sets])
+    every >>= np.uint64(32 - bits)
+    every.sort()
+    first = np.flatnonzero(np.concatenate((every[:1] == every[:1], every[1:] != every[:-1])))
+    return every[first], np.diff(np.append(first, len(every)))
+
+
 def _counted(chunks: DataFrame, bits: int) -> DataFrame:
     """For every chunk, in how many documents of the corpus each of its shingles occurs.
 
@@ -69,7 +79,8 @@ def _counted(chunks: DataFrame, bits: int) -> DataFrame:
                 sets = _sets_of(unpack(blob.as_py()))
                 if not sets:
                     continue
-                keys, counts = wd.tally(np.concatenate(sets) >> np.uint64(32 - bits))
+                keys, counts = _distinct(sets, bits)
+                del sets
                 cuts = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
                 parts = list(zip(cuts[:-1], cuts[1:], strict=True))
                 keys, counts = keys.astype(np.uint32), counts.astype(np.uint32)
@@ -115,27 +126,24 @@ def _runs(token: np.ndarray, node: np.ndarray, low: np.ndarray, high: np.ndarray
 
 def _candidate_links(docs: DataFrame, bits: int, job: str) -> DataFrame:
     """Links between classes (first half of their signature) that share one of their rarest shingles."""
-    chunks = pack(docs.select("text"), job)
+    chunks = pack(docs.select("text"), job, CHUNK_BYTES)
     shard = shard_bits(chunks)
 
     def listed(chunk: pa.Table, known: dict) -> pa.Table:
         sets = _sets_of(chunk)
-        every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-        _, at = np.unique(every >> np.uint64(32 - shard), return_inverse=True)
-        counts = np.frombuffer(known[0][0], np.uint32)[at] if sets else at
+        keys, totals = _distinct(sets, shard)[0], np.frombuffer(known[0][0] if known else b"", np.uint32)
         seen: set[int] = set()
         held: list[tuple] = []
-        end = 0
         for s in sets:
-            start, end = end, end + len(s)
             node = _signature(s)[0]
             if node in seen:
                 continue
             seen.add(node)
-            shared = np.flatnonzero(counts[start:end] > 1)  # a shingle of one document links nothing
+            counts = totals[np.searchsorted(keys, s >> np.uint64(32 - shard))]
+            shared = np.flatnonzero(counts > 1)  # a shingle of one document links nothing
             prefix = len(s) - -(-PERCENT * len(s) // 100) + 1 - (len(s) - len(shared))
             if prefix > 0:
-                order = np.argsort(counts[start:end][shared], kind="stable")[:prefix]
+                order = np.argsort(counts[shared], kind="stable")[:prefix]
                 held.append((wd.mix(s[shared[order]]), node, min(255, int(math.log(len(s)) / _SIZE_STEP))))
         if not held:
             return pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("token", "node", "low", "high", "links"))]).empty_table()

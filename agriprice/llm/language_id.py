@@ -24,6 +24,8 @@ from agriprice.llm.chunks import split_of
 BUCKET_BITS = 16
 SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
+WINDOW_BYTES = 1 << 19
+SCORED_WEIGHTS = 1 << 18
 ALPHA, BETA, L1, L2, EPOCHS = 0.5, 1.0, 1e-4, 1e-5, 3
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _SCALE = 10.0
@@ -33,15 +35,37 @@ _SCALE = 10.0
 def _letters() -> np.ndarray:
     """Lower-case form of every letter's code point; 32 for all other characters."""
     out = np.full(0x110000, 32, np.uint32)
-    for i in range(0x30000):
+    for i in range(0x110000):
         if (c := chr(i)).isalpha():
             low = c.lower()
             out[i] = ord(low) if len(low) == 1 else i
     return out
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-gram buckets (one row per order, 0 where an n-gram would leave its text), text offsets, letters per text."""
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, bool]]:
+    """Runs of whole texts, and long texts in pieces: first row, bytes, offsets, bytes of the next piece at the end, and
+    whether the last text goes on.
+
+    A piece ends with the two characters after it, for the n-grams that begin in it.
+    """
+    for row, data, offsets in wd.blocks(texts, WINDOW_BYTES):
+        if len(offsets) > 2 or len(data) <= 2 * WINDOW_BYTES:
+            yield row, data, offsets, 0, False
+            continue
+        start = 0
+        while start < len(data):
+            # Where characters begin around the end of the window.
+            begins = np.flatnonzero((data[start + WINDOW_BYTES: start + WINDOW_BYTES + 16] & 0xC0) != 0x80) + start + WINDOW_BYTES
+            end, seen = (int(begins[0]), int(begins[2])) if len(begins) > 2 else (len(data), len(data))
+            yield row, data[start:seen], np.array([0, seen - start]), seen - end, end < len(data)
+            start = end
+
+
+def _features(data: np.ndarray, offsets: np.ndarray, ahead: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-gram buckets (one row per order, 0 where an n-gram would leave its text), text offsets, letters per text.
+
+    N-grams that begin in the last ``ahead`` bytes are left to the next piece.
+    """
     code = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
     at = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
     code = _letters()[np.minimum(code, 0x10FFFF)]
@@ -54,22 +78,38 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         for j in range(1, n + 1):
             ends = at[1:] - j
             out[n, ends[ends >= 0]] = 0
+    if ahead:
+        own = len(code) - int(((data[-ahead:] & 0xC0) != 0x80).sum())
+        out, code, at = out[:, :own], code[:own], np.array([0, own])
     letters = np.diff(np.concatenate(([0], np.cumsum(code != 32)))[at])
     return out, at, letters
 
 
+def _gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct buckets and their counts of every text."""
+    long = None
+    for _, data, offsets, ahead, goes_on in _pieces(texts):
+        grams, at, _ = _features(data, offsets, ahead)
+        if goes_on or long is not None:
+            count = np.bincount(grams.ravel(), minlength=1 << BUCKET_BITS)
+            long = count if long is None else long + count
+            if not goes_on:
+                found = np.flatnonzero(long)
+                yield found, long[found]
+                long = None
+            continue
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            yield np.unique(grams[:, a:b], return_counts=True)
+
+
 def _document_frequencies(texts: DataFrame) -> np.ndarray:
     """Number of training texts holding each hashed n-gram (at most 2**16 rows reach the driver)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            for _, data, offsets in wd.blocks(batch.column("text")):
-                grams, at, _ = _features(data, offsets)
-                owner = np.repeat(np.arange(len(at) - 1, dtype=np.int64) << BUCKET_BITS, np.diff(at))
-                every = np.sort((owner | grams).ravel())
-                once = every[np.concatenate(([True], every[1:] != every[:-1]))] if len(every) else every
-                total += np.bincount(once & ((1 << BUCKET_BITS) - 1), minlength=len(total))
+            for found, _ in _gram_counts(batch.column("text")):
+                total[found] += 1
         at = np.flatnonzero(total)
         yield pa.record_batch({"bucket": pa.array(at), "texts": pa.array(total[at])})
 
@@ -81,20 +121,21 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(train: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Language, buckets and term frequencies of about ``SAMPLE_PER_LANGUAGE`` texts of each language."""
-    share = train.groupBy("lang").agg((F.lit(float(SAMPLE_PER_LANGUAGE)) / F.count("*")).alias("share"))
-    picked = (train.join(share, "lang")
-              .where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000))
+    """Language, buckets and term frequencies of about ``SAMPLE_PER_LANGUAGE`` texts of each language.
+
+    Every scan task picks its own rows by their hash, so no text is shuffled.
+    """
+    shares = [F.lit(x) for lang, n in train.groupBy("lang").count().collect() for x in (lang, SAMPLE_PER_LANGUAGE / n)]
+    if not shares:
+        return []
+    picked = train.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < F.create_map(*shares)[F.col("lang")] * 1_000_000)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at_bytes, share_bytes = [], []
-            for _, data, offsets in wd.blocks(batch.column("text")):
-                grams, at, _ = _features(data, offsets)
-                for a, b in zip(at[:-1], at[1:], strict=True):
-                    found, count = np.unique(grams[:, a:b], return_counts=True)
-                    at_bytes.append(found.astype(np.uint32).tobytes())
-                    share_bytes.append((count / max(1, count.sum())).astype(np.float32).tobytes())
+            for found, count in _gram_counts(batch.column("text")):
+                at_bytes.append(found.astype(np.uint32).tobytes())
+                share_bytes.append((count / max(1, count.sum())).astype(np.float32).tobytes())
             yield pa.record_batch({"lang": batch.column("lang"), "bucket": pa.array(at_bytes, pa.binary()),
                                    "share": pa.array(share_bytes, pa.binary())})
 
@@ -150,28 +191,36 @@ class LanguageModel:
         return self
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and confidence of every text."""
-        names, scores = np.array([*self.languages, UNKNOWN], object), []
+        """Language and confidence of every text, however long it is and however many languages there are."""
+        total = np.zeros((len(texts), len(self.languages)))
+        size, letters = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         weights = self.weights.astype(np.float32)
-        for _, data, offsets in wd.blocks(texts):
-            grams, at, letters = _features(data, offsets)
-            total = np.zeros((len(at) - 1, len(self.languages)))
+        step = max(256, SCORED_WEIGHTS // max(1, len(self.languages)))
+        for row, data, offsets, ahead, _ in _pieces(texts):
+            grams, at, seen = _features(data, offsets, ahead)
+            size[row: row + len(seen)] += np.diff(at)
+            letters[row: row + len(seen)] += seen
             full = np.flatnonzero(np.diff(at))
-            if len(full) and self.languages:
-                for row in grams:
-                    total[full] += np.add.reduceat(weights[row], at[:-1][full], axis=0, dtype=np.float64)
-            chance = _softmax((total / np.maximum(1, 3 * np.diff(at))[:, None] + self.bias) / self.temperature) if self.languages else total
-            unknown = (letters == 0) | (not self.languages)
-            best = chance.argmax(1) if self.languages else np.zeros(len(unknown), int)
-            top = chance[np.arange(len(best)), best] if self.languages else np.zeros(len(best))
-            scores.append((np.where(unknown, len(self.languages), best), np.where(unknown, 0.0, top)))
-        if not scores:
-            return [], np.zeros(0)
-        return names[np.concatenate([b for b, _ in scores])].tolist(), np.concatenate([s for _, s in scores])
+            begins = at[:-1][full]
+            for start in range(0, grams.shape[1] if self.languages else 0, step):
+                part = grams[:, start: start + step]
+                first, last = np.searchsorted(begins, start, "right") - 1, np.searchsorted(begins, start + part.shape[1])
+                cuts = np.maximum(begins[first:last] - start, 0)
+                for grams_of_order in part:
+                    total[row + full[first:last]] += np.add.reduceat(weights[grams_of_order], cuts, axis=0, dtype=np.float64)
+        names = np.array([*self.languages, UNKNOWN], object)
+        unknown = (letters == 0) | (not self.languages)
+        if not self.languages:
+            return names[np.zeros(len(texts), int)].tolist(), np.zeros(len(texts))
+        chance = _softmax((total / np.maximum(1, 3 * size)[:, None] + self.bias) / self.temperature)
+        return names[np.where(unknown, len(self.languages), chance.argmax(1))].tolist(), np.where(unknown, 0.0, chance.max(1, initial=0.0))
 
 
 def fit_languages(train: DataFrame) -> LanguageModel:
-    """Learn the languages of ``train`` (``doc_id``, ``text``, ``lang``); rows with a null in text or lang are left out."""
+    """Learn the languages of ``train`` (``doc_id``, ``text``, ``lang``); rows with a null in text or lang are left out.
+
+    Repeated rows count each time. Without rows there are no languages, and every text is ``und``.
+    """
     train = train.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     found = _document_frequencies(train)
     sample = _sample(train)
