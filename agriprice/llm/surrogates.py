@@ -1,7 +1,8 @@
 """Surrogates for personal data: keyed, type-consistent replacements.
 
-Numbers, addresses and credentials are replaced by a keyed permutation of their own format, so different values
-always get different surrogates and the same value the same one everywhere. Names after a title get an invented name of the
+Numbers, addresses and credentials are replaced by a keyed permutation within their own format, so different values
+always get different surrogates and the same value the same one everywhere; phone and card numbers also when they are written with
+other spaces and marks. Names after a title get an invented name of the
 same script and gender, also where the document repeats them without the title. A surrogate that is itself found in the corpus, or that two names share, is drawn again
 until none is.
 """
@@ -19,11 +20,16 @@ from pyspark.sql import functions as F
 
 from agriprice.llm.chunks import stored
 
-# Titles by the gender they tell.
-TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Mlle", "Madame", "Señora", "Sra", "Doña", "Госпожа", "Κυρία"),
+# Titles by the gender they tell (n: none).
+TITLES = {"n": ("Dr", "Prof", "Professor", "Доктор", "Профессор"),
+          "f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Mlle", "Madame", "Señora", "Sra", "Doña", "Госпожа", "Κυρία"),
           "m": ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "Господин", "Κύριος")}
 _CAPITAL, _SMALL = "A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆ-Ώ", "a-zß-öø-ÿа-яёα-ωά-ώ"
-_NAME = f"[{_CAPITAL}][{_SMALL}]+(?:-[{_CAPITAL}][{_SMALL}]+)?"
+# Small words inside family names.
+PARTICLES = ("de", "da", "do", "dos", "di", "du", "del", "della", "la", "le", "van", "von", "der", "den", "ter", "zu", "al", "el", "bin")
+_PART = f"(?:[{_CAPITAL}]['’])?[{_CAPITAL}][{_CAPITAL}{_SMALL}]+"
+_NAME = f"(?:(?:{'|'.join(PARTICLES)}) ){{0,3}}{_PART}(?:-{_PART})?"
+_TITLES = {t: g for g, titles in TITLES.items() for title in titles for t in (title, title.upper())}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # What a value may not touch: scripts without spaces write their letters right beside it.
 _ASCII = r"A-Za-z\d_"
@@ -36,11 +42,11 @@ PATTERN = re.compile("|".join((
     rf"(?P<card>(?<![{_ASCII}.-])\d(?:[ -]?\d){{12,18}}(?![{_ASCII}-]))",
     rf"(?P<key>(?<![{_ASCII}])(?:AKIA|ASIA)[A-Z0-9]{{16}}(?![{_ASCII}]))",
     r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:][ \t]*[\"']?)(?P<secret>(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{8,})",
-    rf"(?<![{_CAPITAL}{_SMALL}\d_])(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
-_NAME_PART = re.compile(f"(?<![{_CAPITAL}{_SMALL}0-9_])[{_CAPITAL}][{_SMALL}]+(?![{_CAPITAL}{_SMALL}0-9_])")
+    rf"(?<![{_CAPITAL}{_SMALL}\d_])(?:{'|'.join(_TITLES)})\.? (?P<name>{_NAME}(?: {_NAME})?)")))
+_NAME_PART = re.compile(f"(?<![{_CAPITAL}{_SMALL}0-9_]){_PART}(?![{_CAPITAL}{_SMALL}0-9_])")
 # A line without one of these holds no entity.
 _TRIGGER = re.compile(r"[\d@=:]")
-_OPENINGS = ("AKIA", "ASIA", *(f"{t}{end} " for g in TITLES.values() for t in g for end in ("", ".")))
+_OPENINGS = ("AKIA", "ASIA", *(f"{t}{end} " for t in _TITLES for end in ("", ".")))
 # A format in which that many draws found no free surrogate gets a character more.
 _DRAWS = 8
 _SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou", "a", "n"), "cyrillic": ("бвгдзклмнрст", "аеиоу", "а", "н"),
@@ -107,12 +113,19 @@ def _check_digit(digits: str) -> int:
 def _invented_name(word: str, gender: str, key: bytes, attempt: int) -> str:
     script = "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
     consonants, vowels, female, male = _SCRIPTS[script]
-    n, out = _number(key, "name", gender, word, attempt), ""
+    n, out = _number(key, "name", gender, word.casefold(), attempt), ""
     for _ in range(3 + attempt // 4):
         n, c = divmod(n, len(consonants))
         n, v = divmod(n, len(vowels))
         out += consonants[c] + vowels[v]
-    return (out[:-1] + female if gender == "f" else out + male).capitalize()
+    out = {"f": out[:-1] + female, "m": out + male}.get(gender, out)
+    return out.upper() if word.isupper() else out.capitalize()
+
+
+def _refilled(form: str, digits: str) -> str:
+    """The text with its digits replaced, one by one."""
+    left = iter(digits)
+    return "".join(next(left) if c.isdigit() else c for c in form)
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
@@ -130,9 +143,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         off = (int(digits[-1]) - _check_digit(digits[:-1])) % 10
-        cut = value.rindex(digits[-1])
-        first = _rewrite(value[:cut], key, tweak + str(off), fixed=1)
-        return first + str((_check_digit(re.sub(r"\D", "", first)) + off) % 10)
+        first = _rewrite(digits[:-1], key, tweak + str(off), fixed=1)
+        return _refilled(value, first + str((_check_digit(first) + off) % 10))
     if kind == "ip":
         a, *rest = map(int, value.split("."))
         ok = 1 <= a <= 223
@@ -145,8 +157,14 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         local += "a" * (attempt // _DRAWS)
         return f"{_rewrite(local, key, tweak + domain)}@{_rewrite(name, key, 'domain')}.{top}"
     if kind == "phone":
-        country = re.match(r"(?:\+\d{1,3}|1-(?=\d{3}-))?", value).end()
-        return _rewrite(value, key, tweak, fixed=country, group_start=True)
+        digits = re.sub(r"\D", "", value)
+        country = 1 if len(digits) == 11 and digits[0] == "1" else len(re.match(r"\+?(\d{1,3}|)", value)[1]) if value[0] == "+" else 0
+        own = digits[country:]
+        if len(own) == 10:  # area, exchange and line, however they are written
+            own = re.sub(r"\D", "", _rewrite(f"{own[:3]}-{own[3:6]}-{own[6:]}", key, tweak, group_start=True))
+        else:
+            own = _rewrite(own, key, tweak)
+        return _refilled(value, digits[:country] + own)
     if kind == "secret":
         value += "a" * (attempt // _DRAWS)
     return _rewrite(value, key, tweak, fixed=4 if kind == "key" else 0)
@@ -164,7 +182,7 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     (or of the first one after it).
     """
     found = list(_marked_entities(text))
-    kinds = {value: kind for *_, kind, value in reversed(found) if kind.startswith("name")}
+    kinds = {value: kind for *_, kind, value in sorted(found, key=lambda e: (e[2] != "name_n", -e[0])) if kind.startswith("name")}
     if not kinds:
         yield from found
         return
@@ -173,6 +191,8 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         for m in _NAME_PART.finditer(text, at, start):
             if m[0] in kinds:
                 yield m.start(), m.end(), kinds[m[0]], m[0]
+        if kind == "name_n":
+            kind = kinds[value]  # a title that tells no gender does not make another person
         if kind:
             yield start, end, kind, value
         if kind.startswith("name"):
@@ -197,8 +217,8 @@ def _line_entities(line: str) -> Iterator[tuple[int, int, str, str]]:
             yield start, m.end(kind), kind, m[kind]
             continue
         title = m[0][: start - m.start()].rstrip(". ")
-        gender = "f" if title in TITLES["f"] else "m"
-        for w in re.finditer(r"[^\s-]+", m["name"]):
+        gender = _TITLES[title]
+        for w in re.finditer(_PART, m["name"]):
             yield start + w.start(), start + w.end(), f"name_{gender}", w[0]
 
 
@@ -248,7 +268,8 @@ def anonymise(docs: DataFrame, key: str, job: str = "surrogates") -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced; all rows and columns stay.
 
     Detected are email and IP addresses, phone, card and social security numbers, access keys, passwords and other named
-    secrets, and names after a title with their further mentions in the document. The same ``key`` gives the same surrogates in every run. Null and empty texts stay.
+    secrets, and names after a title with their further mentions in the document. The same ``key`` gives the same surrogates in every run.
+    Null and empty texts stay, repeated rows are replaced alike, and an empty table gives an empty one.
     """
     secret = blake2b(key.encode(), digest_size=32).digest()
     rows, redrawn = _redrawn(docs, secret, job)
