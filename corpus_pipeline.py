@@ -6,11 +6,15 @@ session's shared folder before the next one reads it. The last stage returns tok
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from agriprice.llm import jaccard_join, language_id, mixing, surrogates, tokens
 from agriprice.llm.chunks import stored
 
+KEY_SETTING = "spark.agriprice.surrogateKey"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no recognised language."""
@@ -23,8 +27,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and credentials."""
-    return surrogates.anonymise(docs, "agriprice")
+    """Put surrogates in place of personal data and credentials.
+
+    Whoever knows the key can undo them, so it is a setting; without it, every run draws a key that nobody gets to know.
+    """
+    return surrogates.anonymise(docs, spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
