@@ -27,11 +27,12 @@ BAND_PCT = 5.0
 STAT_FIELDS = ["lag_1", "lag_2", "min_price", "max_price", "std_price"]
 
 
-def normalize_requests(requests: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def normalize_requests(requests: DataFrame, as_of: dt.date | Column = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per request_id with defaults applied and an error for zero prices.
 
     Missing state becomes the default state; a missing or zero month / year
-    becomes as_of's. Month 13 and negative prices pass unchecked.
+    becomes as_of's, a date or a column of dates. Month 13 and negative prices pass unchecked.
+    The columns ``keep`` stay.
     """
     d = F.lit(as_of)
     one = requests.dropDuplicates(["request_id"])
@@ -41,7 +42,7 @@ def normalize_requests(requests: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> D
         "request_id", "crop_name",
         F.coalesce(F.col("state"), F.lit(DEFAULT_STATE)).alias("state"),
         F.col("current_price").cast("double").alias("current_price"),
-        month.cast("int").alias("month"), year.cast("int").alias("year"),
+        month.cast("int").alias("month"), year.cast("int").alias("year"), *keep,
     ).withColumn("quarter", quarter_of_month("month")).withColumn(
         "error", F.when(F.col("current_price") == 0, F.lit("zero price")))
 
@@ -78,6 +79,19 @@ def lookup_stats(norm: DataFrame, stats: DataFrame, default: str = DEFAULT_STATS
     return j.join(F.broadcast(vals), "stats_key", "left")
 
 
+def lookup_stats_as_of(norm: DataFrame, stats: DataFrame, asked: str, default: str = DEFAULT_STATS_CROP) -> DataFrame:
+    """:func:`lookup_stats` among the statistics known in the month ``asked``, with their ``stats_month``.
+
+    A month's statistics, one entry per crop, are looked up in a map, so each request meets one row.
+    """
+    entry = F.struct("crop", F.struct("crop", "stats_month", *STAT_FIELDS))
+    by_month = stats.groupBy(F.col("known_in").alias(asked)).agg(F.map_from_entries(F.collect_list(entry)).alias("_known"))
+    found = F.coalesce(*[F.try_element_at("_known", c) for c in (F.col("crop_name"), base_commodity("crop_name"), F.lit(default))])
+    return norm.join(by_month, asked, "left").withColumn("_found", found).withColumns(
+        {"stats_key": F.col("_found.crop"), "stats_month": F.col("_found.stats_month"), **{f"s_{c}": F.col(f"_found.{c}") for c in STAT_FIELDS}}
+    ).drop("_known", "_found")
+
+
 def _seasonal_factor(df: DataFrame, factors: DataFrame, month: Column) -> DataFrame:
     """Seasonal factor of (base crop, month); unknown crops use Rice's, unknown months 1.0."""
     crops = factors.select(F.col("crop").alias("_fc")).distinct()

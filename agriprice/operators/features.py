@@ -232,6 +232,25 @@ def lookback_sequences(monthly: DataFrame, keys: Sequence[str] = OBS_KEYS, lookb
     return out.filter(F.col("_rn") > lookback).drop("_rn")
 
 
+def train_scaled_sequences(monthly: DataFrame, keys: Sequence[str] = OBS_KEYS, lookback: int = 12, value: str = "avg_price") -> DataFrame:
+    """:func:`lookback_sequences` with a split, scaled by the months before the first test month only.
+
+    So no held-out price reaches a training row; test values may lie outside 0 to 1.
+    """
+    w, series = _w(keys), Window.partitionBy(*keys)
+    rows = monthly.filter(F.col(value).isNotNull()).select(*keys, "date", value, F.row_number().over(w).alias("_at"), F.count("*").over(series).alias("_n"))
+    known = F.col("_at") <= lookback + F.floor((F.col("_n") - lookback) * 4 / 5)
+    rows = rows.withColumn("_known", known).withColumns({
+        "lo": F.min(F.when(F.col("_known"), F.col(value))).over(series), "hi": F.max(F.when(F.col("_known"), F.col(value))).over(series)})
+    spread = F.col("hi") - F.col("lo")
+    above = F.col(value) - F.col("lo")
+    rows = rows.withColumn("label", F.when(spread <= 1e-9 * F.abs("hi"), above).otherwise(F.try_divide(above, spread)))
+    window = F.array(*[F.lag("label", k).over(w) for k in range(lookback, 0, -1)])
+    split = F.when(F.col("_known"), "train").otherwise("test")
+    return rows.select(*keys, "date", split.alias("split"), window.alias("window"), "label", "lo", "hi", "_at").filter(
+        F.col("_at") > lookback).drop("_at")
+
+
 def price_changes(monthly: DataFrame, keys: Sequence[str] = OBS_KEYS, value: str = "avg_price") -> DataFrame:
     """First difference of ``value`` within each series (previous observed month)."""
     return monthly.select(*keys, "date", value,

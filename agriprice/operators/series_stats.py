@@ -105,3 +105,23 @@ def recent_stats(monthly: DataFrame, key: str = "commodity", n: int = 12) -> Dat
         F.coalesce(F.col("_max"), 1.2 * F.col("lag_1")).alias("max_price"),
         F.coalesce(F.col("_std"), F.lit(0.0)).alias("std_price"),
     )
+
+
+def recent_stats_as_of(monthly: DataFrame, until, key: str = "commodity", n: int = 12) -> DataFrame:
+    """:func:`recent_stats` as they stood in every month: ``known_in`` sees the months before it only.
+
+    A month's figures hold from the next month to that of the series' next price, for the last one to ``until`` (a date).
+    ``stats_month`` is the latest month in them.
+    """
+    order = Window.partitionBy(key).orderBy("date")
+    last = order.rowsBetween(1 - n, 0)
+    price = F.col("avg_price")
+    rows = monthly.select(
+        F.col(key).alias("crop"), F.col("date").alias("stats_month"), price.alias("lag_1"),
+        F.when(F.row_number().over(order) > 1, F.lag(price).over(order)).otherwise(price).alias("lag_2"),
+        F.coalesce(F.min("min_price").over(last), 0.8 * price).alias("min_price"),
+        F.coalesce(F.max("max_price").over(last), 1.2 * price).alias("max_price"),
+        F.coalesce(F.stddev_samp("avg_price").over(last), F.lit(0.0)).alias("std_price"),
+        F.add_months("date", 1).alias("_from"), F.coalesce(F.lead("date").over(order), F.trunc(F.lit(until), "month")).alias("_to"))
+    months = F.sequence("_from", "_to", F.expr("interval 1 month"))
+    return rows.where("_from <= _to").withColumn("known_in", F.explode(months)).drop("_from", "_to")

@@ -100,18 +100,23 @@ def score_requests_frame(spark: SparkSession, tables_dir: str, requests: DataFra
                          ctx: ScoringContext | None = None) -> DataFrame:
     """Responses for a DataFrame of raw requests (batch or one streaming micro-batch)."""
     ctx = ctx or scoring_context(spark, tables_dir, requests)
-    feats = _featurized(spark, tables_dir, requests, as_of, ctx)
+    kept = ["clamped_prediction", "stats_key", "season_factor", "s_lag_1", "s_min_price", "s_max_price", "s_std_price"]
+    return respond(_featurized(spark, tables_dir, requests, as_of, ctx), ctx.models, kept if keep_features else [])
+
+
+def respond(feats: DataFrame, models: trees.ModelSet, keep: list[str]) -> DataFrame:
+    """Responses for requests with their model (``model_id``, ``model_error``) and features, and the columns ``keep``."""
     # One pass: every request goes through the scorer (unknown models give NULL), so the
     # request table is read and deduplicated once, with no join back.
     carried = ["request_id", "crop_name", "state", "current_price", "month", "year", "error", "model_error",
-               "stats_key", "season_factor", "s_lag_1", "s_min_price", "s_max_price", "s_std_price"]
-    j = trees.score(feats, ctx.models.nodes, ctx.models.registry, carried, out_col="raw_prediction",
-                    prepared=ctx.models)
+               *[c for c in keep if c != "clamped_prediction"]]
+    j = trees.score(feats, models.nodes, models.registry, carried, out_col="raw_prediction", prepared=models)
     bad = F.col("error").isNotNull() | F.col("model_error").isNotNull()
     p = advice.clamp_prediction(F.col("raw_prediction"))
     rec = advice.recommendation(F.col("current_price"), p)
     null_d = F.lit(None).cast("double")
-    out = j.select(
+    j = j.withColumn("clamped_prediction", F.when(bad, null_d).otherwise(p))
+    return j.select(
         "request_id", "crop_name", "state", "model_id",
         F.when(bad, null_d).otherwise(F.round(p, 2)).alias("predicted_price"),
         F.when(bad, F.lit(None).cast("string")).otherwise(rec["status"]).alias("status"),
@@ -119,11 +124,7 @@ def score_requests_frame(spark: SparkSession, tables_dir: str, requests: DataFra
         F.when(bad, null_d).otherwise(rec["change_amount"]).alias("change_amount"),
         F.col("month").alias("target_month"), F.col("year").alias("target_year"),
         F.col("current_price").alias("base_price"),
-        F.coalesce(F.col("error"), F.col("model_error")).alias("error"),
-        *([F.when(bad, null_d).otherwise(p).alias("clamped_prediction"), "stats_key", "season_factor",
-           "s_lag_1", "s_min_price", "s_max_price", "s_std_price"] if keep_features else []),
-    )
-    return out
+        F.coalesce(F.col("error"), F.col("model_error")).alias("error"), *keep)
 
 
 def score_price_requests(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,

@@ -89,6 +89,11 @@ def lookback_sequences(spark: SparkSession, tables_dir: str, lookback: int = 12)
     return seq.select(*OBS_KEYS, "date", "window", "label", "lo", "hi")
 
 
+def train_scaled_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows and labels for forecasting, scaled by training months only."""
+    return features.train_scaled_sequences(inputs.observation_monthly(spark, tables_dir), OBS_KEYS)
+
+
 def minmax_scaled_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' monthly price scaled to [0, 1] and mapped back."""
     m = inputs.observation_monthly(spark, tables_dir).filter(F.col("avg_price").isNotNull())

@@ -238,3 +238,14 @@ SELECT state, commodity, count(*) FILTER (low) AS converted_rows, count(*) FILTE
        avg(price * 100) FILTER (mixed AND low) AS mean_converted, avg(price) FILTER (mixed AND NOT low) AS mean_kept
 FROM priced GROUP BY state, commodity
 """
+
+TRAIN_SCALED_SEQUENCES_SQL = "WITH " + MONTHLY_CTE + """,
+m AS (SELECT state, commodity, date, avg_price, row_number() OVER (PARTITION BY state, commodity ORDER BY date) AS i,
+             count(*) OVER (PARTITION BY state, commodity) - 12 AS n
+      FROM monthly WHERE avg_price IS NOT NULL),
+b AS (SELECT state, commodity, min(avg_price) AS lo, max(avg_price) AS hi FROM m WHERE i <= 12 + (4 * n) // 5 GROUP BY ALL),
+x AS (SELECT *, CASE WHEN hi - lo <= 1e-9 * abs(hi) THEN avg_price - lo ELSE (avg_price - lo) / (hi - lo) END AS scaled
+      FROM m JOIN b USING (state, commodity)),
+w AS (SELECT *, list(scaled) OVER (PARTITION BY state, commodity ORDER BY date ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS past FROM x)
+SELECT state, commodity, date, CASE WHEN i <= 12 + (4 * n) // 5 THEN 'train' ELSE 'test' END AS split, past AS "window", scaled AS label, lo, hi
+FROM w WHERE i > 12"""

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,11 +56,12 @@ def fit_once(table: str) -> Callable:
 # Forests -----------------------------------------------------------------------------------------
 
 
-def fit_forest(train: DataFrame, names: Sequence[str]) -> RandomForestRegressionModel | None:
+def fit_forest(train: DataFrame, names: Sequence[str], bins: int = 32) -> RandomForestRegressionModel | None:
     """Random forest of ``avg_price`` on the named features; None without training rows."""
     if train.isEmpty():
         return None
-    learner = RandomForestRegressor(labelCol="avg_price", numTrees=100, maxDepth=10, featureSubsetStrategy="all", seed=42)
+    learner = RandomForestRegressor(labelCol="avg_price", numTrees=100, maxDepth=10, featureSubsetStrategy="all", seed=42,
+                                    maxBins=bins)
     return learner.fit(VectorAssembler(inputCols=list(names), outputCol="features").transform(train))
 
 
@@ -186,6 +187,36 @@ def regional_forest_leaderboards(spark: SparkSession, tables_dir: str, out_dir:
     return spark.read.parquet(f"{out_dir}/leaderboard")
 
 
+def feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out errors of forests that know past prices, also the series, or the month's own price statistics.
+
+    The third set contains what it predicts; the distance to the first shows how much of its accuracy comes from that.
+    """
+    m = inputs.observation_monthly(spark, tables_dir, materialize=True)
+    same = features.series_features(m, OBS_KEYS)
+    past = features.causal_features(features.modellable(m, features.history_gate(m, same, OBS_KEYS), OBS_KEYS), OBS_KEYS)
+    keys = [*OBS_KEYS, "date"]
+    both = past.join(same.select(*keys, *[F.col(c).alias(f"same_{c}") for c in SERIES8]), keys)
+    series = StringIndexer(inputCol="series", outputCol="series_number", stringOrderType="alphabetAsc")
+    both = both.withColumn("series", F.to_json(F.struct(*OBS_KEYS)))
+    split = cut_lineage(features.chronological_split(both, OBS_KEYS, validation=0.0))
+    if split.isEmpty():
+        numbered, count = split.withColumn("series_number", F.lit(0.0)), 0
+    else:
+        indexed = series.fit(split)
+        numbered, count = indexed.transform(split), len(indexed.labels)
+    sets = {"past": SERIES8, "past_and_series": [*SERIES8, "series_number"], "same_month": [f"same_{c}" for c in SERIES8]}
+    boards = []
+    for name, columns in sets.items():
+        # Splits on a category need a bin for each of its values.
+        model = fit_forest(numbered.filter("split = 'train'"), columns, bins=max(32, count))
+        scored = forest_predictions(model, numbered.filter("split = 'test'"), columns)
+        naive = scored.groupBy(*OBS_KEYS).agg(F.avg(F.abs(F.col("actual_price") - F.col("price_lag_1"))).alias("naive_mae"))
+        board = metrics.regression_metrics(scored, OBS_KEYS).join(naive, OBS_KEYS)
+        boards.append(cut_lineage(board.select(F.lit(name).alias("feature_set"), *OBS_KEYS, F.col("n").alias("test_rows"), "mae", "rmse", "accuracy", "naive_mae")))
+    return functools.reduce(DataFrame.unionByName, boards)
+
+
 def forest_leaderboard_group_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean accuracy of the shared forest and series count per category and per state."""
     return reports.score_by_group(shared_forest_leaderboard(spark, tables_dir))
@@ -352,6 +383,36 @@ def early_stopping(train_loss, val_loss, patience: int = PATIENCE):
     return [tuple(row + [row[0] == best_round]) for row in rows], best_round
 
 
+def boost_until_no_gain(rows: DataFrame, names: Sequence[str], out_dir: str, max_rounds: int = MAX_ROUNDS,
+                        patience: int = PATIENCE) -> tuple[DataFrame, list[tuple], int]:
+    """Boosted trees of ``label``, trained in blocks until ``patience`` rounds bring no validation gain.
+
+    Each block is fitted on what the blocks before it left over, and is just long enough to tell whether to go on; so no round
+    is trained beyond the last one of the history. Returns the node rows up to the best round, the history and that round.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumns({"features": array_to_vector(F.array(*names)), "rest": F.col("label")})
+    train_loss, validation_loss, nodes = [], [], []
+    while True:
+        history, best = early_stopping(train_loss, validation_loss, patience)
+        done = len(train_loss)
+        block = min(max_rounds, best + patience) - done
+        if block <= 0:
+            break
+        rows = cut_lineage(rows)
+        train, validation = (rows.filter(F.col("split") == part) for part in ("train", "validation"))
+        if train.isEmpty():
+            break
+        model = GBTRegressor(labelCol="rest", maxIter=block, maxDepth=5, stepSize=0.1, seed=42).fit(train)
+        train_loss += model.evaluateEachIteration(train, "squared")
+        validation_loss += model.evaluateEachIteration(validation, "squared") if not validation.isEmpty() else [float("nan")] * block
+        trees_of_block = mllib_trees.ensemble_nodes(spark, model, names, "sequence", f"{out_dir}/mllib/{done}")
+        nodes.append(trees_of_block.withColumn("tree", F.col("tree") + done))
+        rows = model.transform(rows).withColumn("rest", F.col("rest") - F.col("prediction")).drop("prediction")
+    every = functools.reduce(DataFrame.unionByName, nodes, trees.empty_models(spark)[0])
+    return cut_lineage(every.filter(F.col("tree") < max(best, 1))), history, best
+
+
 @fit_once("price_observations")
 def fit_sequence_forecaster(spark: SparkSession, tables_dir: str, lookback: int = LOOKBACK,
                             max_rounds: int = MAX_ROUNDS, out_dir: str | None = None) -> SequenceFit:
@@ -361,24 +422,13 @@ def fit_sequence_forecaster(spark: SparkSession, tables_dir: str, lookback: int
     seq = seq.select(*OBS_KEYS, "date", "label", "lo", "hi", "avg_price",
                      *[F.col("window")[i].alias(c) for i, c in enumerate(wcols)])
     split = cut_lineage(features.chronological_split(seq, OBS_KEYS))
-    vec = split.withColumn("features", array_to_vector(F.array(*wcols)))
-    train = vec.filter(F.col("split") == "train")
-    val = vec.filter(F.col("split") == "validation")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_rounds, maxDepth=5,
-                       stepSize=0.1, seed=42)
-    model = gbt.fit(train)
-    tl = model.evaluateEachIteration(train, "squared")
-    vl = model.evaluateEachIteration(val, "squared") if not val.isEmpty() else [float("nan")] * len(tl)
-    rows, best = early_stopping(tl, vl)
+    nodes, rows, best = boost_until_no_gain(split, wcols, out_dir or run_folder(spark, "sequence_forecaster"), max_rounds)
     history = spark.createDataFrame(
         rows, "round int, train_loss double, validation_loss double, best_round int, kept boolean")
-    out_dir = out_dir or run_folder(spark, "sequence_forecaster")
-    nodes = mllib_trees.ensemble_nodes(spark, model, wcols, "sequence", f"{out_dir}/mllib")
-    kept_nodes = cut_lineage(nodes.filter(F.col("tree") < max(best, 1)))
     registry = spark.createDataFrame([("sequence", wcols, 0.0)],
                                      "model_id string, features array<string>, base double")
     test = split.filter(F.col("split") == "test").withColumn("model_id", F.lit("sequence"))
-    scored = trees.score(test, kept_nodes, registry, [*OBS_KEYS, "date", "lo", "hi", "avg_price"])
+    scored = trees.score(test, nodes, registry, [*OBS_KEYS, "date", "lo", "hi", "avg_price"])
     pred = scored.select(*OBS_KEYS, "date", F.col("avg_price").alias("actual_price"),
                          features.minmax_inverse("prediction").alias("predicted_price"))
     return SequenceFit(cut_lineage(metrics.prediction_errors(pred)), history, best)

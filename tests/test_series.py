@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 from oracle import assert_matches
 
+from agriprice.operators import features
 from agriprice.plans import series
 from agriprice.plans import series_sql as S
 
@@ -26,6 +29,7 @@ CASES = [
     ("commodity_name_forms", S.COMMODITY_NAME_FORMS_SQL),
     ("causal_series_features", S.CAUSAL_SERIES_FEATURES_SQL),
     ("unit_rule_audit", S.UNIT_RULE_AUDIT_SQL),
+    ("train_scaled_sequences", S.TRAIN_SCALED_SEQUENCES_SQL),
 ]
 
 
@@ -37,3 +41,15 @@ def test_series_jobs_match_reference_sql(spark, odd_dir, name, sql):
 @pytest.mark.parametrize("name,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
 def test_series_jobs_on_small_tables(spark, small_dir, name, sql):
     assert_matches(getattr(series, name)(spark, small_dir), sql, small_dir)
+
+
+def test_held_out_prices_do_not_reach_scaled_training_rows(spark):
+    months = [("s", "c", dt.date(2020 + i // 12, 1 + i % 12, 1), float(100 + 7 * i % 31)) for i in range(40)]
+    schema = "state string, commodity string, date date, avg_price double"
+    rows = lambda data: {r.date: r for r in features.train_scaled_sequences(spark.createDataFrame(data, schema)).collect()}
+    before = rows(months)
+    first = min(d for d, r in before.items() if r.split == "test")
+    after = rows([(s, c, d, p * 9 if d >= first else p) for s, c, d, p in months])
+    assert len(before) == 28 and sum(r.split == "train" for r in before.values()) == 22
+    assert all(before[d] == after[d] and 0 <= before[d].label <= 1 for d in before if d < first)
+    assert any(after[d].label > 1 for d in after if d >= first)

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -186,3 +187,27 @@ def test_mllib_boosting_with_more_rounds_extends_fewer_rounds(spark):
     a = short.evaluateEachIteration(df, "squared")
     b = long.evaluateEachIteration(df, "squared")[:6]
     assert a == pytest.approx(b, rel=1e-12)
+
+
+def test_boosting_ends_when_patience_does(spark, scratch):
+    """The blocks' trees together are the model whose losses the history shows."""
+    r = random.Random(7)
+    rows = [(x := r.random(), r.random(), (x > 0.5) + r.gauss(0, 0.3), "train" if i % 3 else "validation") for i in range(600)]
+    df = spark.createDataFrame(rows, "a double, b double, label double, split string")
+    nodes, history, best = training.boost_until_no_gain(df, ["a", "b"], scratch, max_rounds=60, patience=4)
+    assert [h[0] for h in history] == list(range(1, best + 4 + 1)) and [h[0] for h in history if h[4]] == [best]
+    assert all(later[1] <= earlier[1] + 1e-12 for earlier, later in zip(history, history[1:]))
+    registry = spark.createDataFrame([("sequence", ["a", "b"], 0.0)], "model_id string, features array<string>, base double")
+    scored = trees.score(df.withColumn("model_id", F.lit("sequence")), nodes, registry, ["label", "split"])
+    loss = {s.split: s.loss for s in scored.groupBy("split").agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("loss")).collect()}
+    assert loss["train"] == pytest.approx(history[best - 1][1]) and loss["validation"] == pytest.approx(history[best - 1][2])
+
+
+def test_feature_sets_are_compared_on_the_same_rows(spark, small_dir):
+    board = training.feature_set_comparison(spark, small_dir).toPandas()
+    sets = {name: part.set_index(["state", "commodity"]).sort_index() for name, part in board.groupby("feature_set")}
+    assert set(sets) == {"past", "past_and_series", "same_month"}
+    for part in sets.values():
+        assert (part["rmse"] >= part["mae"] - 1e-9).all()
+        assert part["test_rows"].equals(sets["past"]["test_rows"]) and part["naive_mae"].round(6).equals(sets["past"]["naive_mae"].round(6))
+    assert sets["same_month"]["mae"].mean() < sets["past"]["mae"].mean()
