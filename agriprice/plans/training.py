@@ -26,8 +26,8 @@ from agriprice.operators.series_stats import seasonal_profile
 from agriprice.plans import inputs, quotes
 from agriprice.plans.models import effect_text, factor_text, shap_importance
 from agriprice.plans.series import STATS_CROPS
-from agriprice.session import cut_lineage, run_folder
-from agriprice.sources.sinks import write_table
+from agriprice.session import cut_lineage, job_folder, run_folder
+from agriprice.sources.sinks import replace_table, write_table
 
 OBS_KEYS = inputs.OBS_KEYS
 
@@ -56,12 +56,17 @@ def fit_once(table: str) -> Callable:
 # Forests -----------------------------------------------------------------------------------------
 
 
-def fit_forest(train: DataFrame, names: Sequence[str], bins: int = 32) -> RandomForestRegressionModel | None:
-    """Random forest of ``avg_price`` on the named features; None without training rows."""
+# Memory that a training task may use for the nodes it splits in one pass; deep forests take more passes instead.
+TASK_MB = 32
+
+
+def fit_forest(train: DataFrame, names: Sequence[str], bins: int = 32,
+               share: float = 1.0, depth: int = 10) -> RandomForestRegressionModel | None:
+    """Random forest of ``avg_price`` on the named features, each tree on a ``share`` of the rows; None without training rows."""
     if train.isEmpty():
         return None
-    learner = RandomForestRegressor(labelCol="avg_price", numTrees=100, maxDepth=10, featureSubsetStrategy="all", seed=42,
-                                    maxBins=bins)
+    learner = RandomForestRegressor(labelCol="avg_price", numTrees=100, maxDepth=depth, featureSubsetStrategy="all", seed=42,
+                                    maxBins=bins, subsamplingRate=share, maxMemoryInMB=TASK_MB)
     return learner.fit(VectorAssembler(inputCols=list(names), outputCol="features").transform(train))
 
 
@@ -182,9 +187,8 @@ def regional_studies(board: DataFrame) -> DataFrame:
 
 def regional_forest_leaderboards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Leaderboards of the shared forest: all series and the regional studies, written as a table."""
-    out_dir = out_dir or run_folder(spark, "forest_leaderboards")
-    write_table(regional_studies(shared_forest_leaderboard(spark, tables_dir)), f"{out_dir}/leaderboard")
-    return spark.read.parquet(f"{out_dir}/leaderboard")
+    out_dir = out_dir or job_folder(spark, "forest_leaderboards", tables_dir)
+    return replace_table(regional_studies(shared_forest_leaderboard(spark, tables_dir)), f"{out_dir}/leaderboard")
 
 
 def feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +257,57 @@ def next_month_forecast(spark: SparkSession, tables_dir: str, out_dir: str | Non
         *OBS_KEYS, "last_date", "last_price", "forecast_date", "predicted_price", told["change_pct"].alias("change_pct"),
         F.when(priced.isNotNull(), told["status"]).alias("status"), F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
         "mae", "naive_mae")
-    out_dir = out_dir or run_folder(spark, "next_month_forecast")
-    write_table(out, f"{out_dir}/forecast")
-    return spark.read.parquet(f"{out_dir}/forecast")
+    return replace_table(out, f"{out_dir or job_folder(spark, 'next_month_forecast', tables_dir)}/forecast")
+
+
+# A year ahead -----------------------------------------------------------------------------------
+
+HORIZONS = 12
+AHEAD = ["horizon", "month", "price_lag_1", "price_rolling_3", "min_price", "max_price", "std_price"]
+
+
+def months_ahead(monthly: DataFrame) -> DataFrame:
+    """Every priced month of a series with each horizon: what was known then (as shares of its price), and the month it leads to."""
+    w = Window.partitionBy(*OBS_KEYS).orderBy("date")
+    price = F.col("avg_price")
+    share = lambda c, missing: F.coalesce(F.try_divide(c, price), F.lit(missing))
+    return monthly.where(price.isNotNull()).select(
+        *OBS_KEYS, F.col("date").alias("known"), price.alias("price"), share(F.lag(price).over(w), 1.0).alias("price_lag_1"),
+        share(F.avg(price).over(w.rowsBetween(-2, 0)), 1.0).alias("price_rolling_3"), share(F.col("min_price"), 1.0).alias("min_price"),
+        share(F.col("max_price"), 1.0).alias("max_price"), share(F.col("std_price"), 0.0).alias("std_price"),
+        F.explode(F.sequence(F.lit(1), F.lit(HORIZONS))).alias("horizon"),
+    ).withColumn("date", F.add_months("known", F.col("horizon"))).withColumn("month", F.month("date"))
+
+
+def ahead_predictions(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``predicted_price`` from one forest over all horizons, which learns by how much prices change.
+
+    Each tree sees a fifth of the pairs, drawn anew: a series has twelve for every month. Without pairs, prices stay as they are.
+    """
+    changes = pairs.where("price > 0 and later_price > 0").withColumn("avg_price", F.ln(F.col("later_price") / F.col("price")))
+    model = fit_forest(changes, AHEAD, share=0.2, depth=7)
+    change = F.coalesce(F.exp("predicted_price"), F.lit(1.0))
+    return forest_predictions(model, rows, AHEAD).withColumn("predicted_price", F.greatest(F.col("price") * change, F.lit(0.0)))
+
+
+def forecast_year_ahead(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each of the next twelve months' price of every modellable series, the best month to sell, and hold-out errors by horizon."""
+    m = inputs.observation_monthly(spark, tables_dir, materialize=True)
+    m = features.modellable(m, features.history_gate(m, features.series_features(m, OBS_KEYS), OBS_KEYS), OBS_KEYS)
+    ahead = cut_lineage(months_ahead(m))
+    later = m.where("avg_price is not null").select(*OBS_KEYS, "date", F.col("avg_price").alias("later_price"))
+    pairs = cut_lineage(features.chronological_split(ahead.join(later, [*OBS_KEYS, "date"]), [*OBS_KEYS, "horizon"], validation=0.0))
+
+    last = ahead.groupBy(*OBS_KEYS).agg(F.max("known").alias("known"))
+    coming = ahead_predictions(pairs, ahead.join(last, [*OBS_KEYS, "known"]))
+    best = Window.partitionBy(*OBS_KEYS).orderBy(F.desc("predicted_price"), "horizon")
+    off = lambda c: F.avg(F.abs(F.col("later_price") - F.col(c)))
+    errors = ahead_predictions(pairs.where("split = 'train'"), pairs.where("split = 'test'")).groupBy(*OBS_KEYS, "horizon").agg(
+        F.count("*").alias("test_rows"), off("predicted_price").alias("mae"), off("price").alias("naive_mae"))
+    out = coming.withColumn("best", F.row_number().over(best) == 1).join(errors, [*OBS_KEYS, "horizon"], "left").select(
+        *OBS_KEYS, "horizon", F.col("known").alias("last_date"), F.col("price").alias("last_price"), F.col("date").alias("forecast_date"),
+        "predicted_price", "best", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "mae", "naive_mae")
+    return replace_table(out, f"{out_dir or job_folder(spark, 'year_ahead', tables_dir)}/forecast")
 
 
 # One series on its own ---------------------------------------------------------------------------

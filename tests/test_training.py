@@ -211,3 +211,19 @@ def test_feature_sets_are_compared_on_the_same_rows(spark, small_dir):
         assert (part["rmse"] >= part["mae"] - 1e-9).all()
         assert part["test_rows"].equals(sets["past"]["test_rows"]) and part["naive_mae"].round(6).equals(sets["past"]["naive_mae"].round(6))
     assert sets["same_month"]["mae"].mean() < sets["past"]["mae"].mean()
+
+
+def test_forecasts_a_year_ahead(spark, small_dir, scratch):
+    got = training.forecast_year_ahead(spark, small_dir, scratch).toPandas()
+    monthly = inputs.observation_monthly(spark, small_dir).where("avg_price is not null").toPandas()
+    prices = {k: dict(zip(part["date"], part["avg_price"])) for k, part in monthly.groupby(["state", "commodity"])}
+    later = lambda d, h: dt.date(d.year + (d.month - 1 + h) // 12, (d.month - 1 + h) % 12 + 1, 1)
+    for key, part in got.groupby(["state", "commodity"]):
+        own = prices[key]
+        assert sorted(part["horizon"]) == list(range(1, 13)) and (part["last_date"] == max(own)).all()
+        assert part["best"].sum() == 1 and part.loc[part["best"], "predicted_price"].item() == part["predicted_price"].max()
+        for r in part.itertuples():
+            pairs = [(own[d], own[later(d, r.horizon)]) for d in sorted(own) if later(d, r.horizon) in own]
+            held = pairs[len(pairs) * 4 // 5:]
+            assert r.forecast_date == later(r.last_date, r.horizon) and r.predicted_price >= 0 and r.test_rows == len(held)
+            assert not held or r.naive_mae == pytest.approx(np.mean([abs(b - a) for a, b in held]))
