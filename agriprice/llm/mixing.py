@@ -81,6 +81,14 @@ def _fill_ranges(placed: DataFrame, budgets: list[float], job: str) -> tuple[lis
     return steps, picked
 
 
+def _one_more(mix: DataFrame) -> DataFrame:
+    """For each source the document, if any, with which it ends up nearer to its target than without: ``doc_id, more``."""
+    missing = mix.groupBy("number").agg((F.max("target") - F.sum(F.col("size") * (F.col("epochs") + F.col("extra")))).alias("missing"))
+    nearer = mix.join(F.broadcast(missing), "number").where(f"extra = 0 and epochs < {MOST_EPOCHS} and size > 0 and size < 2 * missing")  # one row for each source
+    best = F.min_by("doc_id", F.struct(F.abs(F.col("missing") - F.col("size")), "key", "doc_id"))
+    return nearer.groupBy("number").agg(best.alias("doc_id")).select("doc_id", F.lit(1).alias("more"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, seed: int = 17,
                 job: str = "mixing") -> DataFrame:
     """How often each document goes into a mix of ``share`` times the corpus.
@@ -116,8 +124,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     extra = F.when(taken, 1).otherwise(F.coalesce("picked", F.lit(0)))
     placed = placed.join(F.broadcast(whole), "number")
     filled = picked.withColumn("picked", F.lit(1))
-    return placed.join(filled, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + extra)).alias("taken"))
+    mix = stored(placed.join(filled, "doc_id", "left").select(
+        "doc_id", "number", "key", "size", "source_size", "target", "epochs", extra.cast("int").alias("extra")), job)
+    mix = mix.join(_one_more(mix), "doc_id", "left").withColumn("extra", F.col("extra") + F.coalesce("more", F.lit(0)))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + F.col("extra"))).alias("taken"))
 
 
 def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
