@@ -35,6 +35,20 @@ LEAST_COUNT = 8
 CACHED_WORDS = 400_000
 _TEXTS_AT_ONCE = 4 << 20
 
+# Letters and digits (hexadecimal code points) that came after Unicode 16, by which the vocabulary's words are split.
+LATER_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6
+187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
+# Capital letters since Unicode 16 and their small letters, which Python's tables lack.
+RECENT_LOWER_CASE = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{c: c + 32 for c in range(0x10D50, 0x10D66)}, **{c: c + 27 for c in range(0x16EA0, 0x16EB9)}}
+
 
 def _byte_symbols() -> list[str]:
     """The printable character that stands for each byte: itself, or the next one from 256 on."""
@@ -43,6 +57,23 @@ def _byte_symbols() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _recent_characters() -> frozenset[str]:
+    """Characters that Python's or the pattern's tables treat unlike the vocabulary's."""
+    return frozenset(map(chr, chain(RECENT_LOWER_CASE, *(range(first, last + 1) for first, last in _later_runs()))))
+
+
+def _later_runs() -> list[tuple[int, int]]:
+    return [(int(run.split("-")[0], 16), int(run.split("-")[-1], 16)) for run in LATER_CHARACTERS.split()]
+
+
+@lru_cache(maxsize=1)
+def _without_later(pattern: str) -> regex.Pattern:
+    """The pattern with later characters taken out of its classes of letters and digits."""
+    later = "".join(f"{chr(first)}-{chr(last)}" for first, last in _later_runs())
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{later}]]", pattern), regex.V1)
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of a vocabulary file."""
 
@@ -65,9 +96,14 @@ class Vocabulary:
     def split(self, text: str) -> list[str]:
         """Words and special tokens of a text."""
         if self.specials is None or "<|" not in text and not self.specials.search(text):
-            return self.words.findall(_normal(text))
+            return self._words(text)
         return list(chain.from_iterable(
-            [part] if part in self.special else self.words.findall(_normal(part)) for part in self.specials.split(text)))
+            [part] if part in self.special else self._words(part) for part in self.specials.split(text)))
+
+    def _words(self, text: str) -> list[str]:
+        if text.isascii() or _recent_characters().isdisjoint(text):
+            return self.words.findall(_normal(text))
+        return _without_later(self.words.pattern).findall(_normal(text).translate(RECENT_LOWER_CASE))
 
     def merge(self, words: list[str]) -> list[np.ndarray]:
         """Token ids of each word, by repeatedly joining the pair of lowest rank in every word at once."""
