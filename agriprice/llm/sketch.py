@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 CELLS = 16
 TABLES = 3
 SPREAD = 16
-TRIES = 4
+TRIES = 32
 _ROUNDS = 24
 _PIECE = "(?s)^.{0,32}|(?<=^.{32}).{1,96}|(?<=^.{128}).{1,384}|.{1,512}"
 
@@ -91,20 +91,29 @@ def peel(cells: Column) -> Column:
 def _spread(left: Column, right: Column) -> Column:
     """Sizes of the difference of two sets of digests by many sketches, each for about ``SPREAD`` digests.
 
-    A stuck sketch is made again with other cells, up to ``TRIES`` times; beyond that, which a difference meets about
-    once in a million times, what was recovered counts.
+    A stuck part is made again with other cells, spread over one more sketch each time. A part that is still stuck after
+    ``TRIES`` times, far less likely than two texts with equal digests, is compared digest by digest.
     """
     parts = F.greatest(F.ceil((F.size(left) + F.size(right)) / SPREAD), F.lit(1)).cast("int")
-    sizes = lambda x: F.struct(F.size(x["left"]).alias("left"), F.size(x["right"]).alias("right"), x["done"].alias("done"))
-    none = F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(False).alias("done"))
-    own = lambda digests, i: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 3), parts.cast("long")) == i)
-    solve = lambda pair: F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), none, lambda s, t: F.when(s["done"], s).otherwise(
-        _let(peel(subtract(sketch(pair["left"], t), sketch(pair["right"], t))), sizes)))
-    return F.aggregate(
-        F.transform(F.sequence(F.lit(0), parts - 1), lambda i: _let(
-            F.struct(own(left, i).alias("left"), own(right, i).alias("right")), solve)),
-        F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(True).alias("done")),
-        lambda s, x: F.struct((s["left"] + x["left"]).alias("left"), (s["right"] + x["right"]).alias("right"), (s["done"] & x["done"]).alias("done")))
+    counts = lambda a, b, done: F.struct(a.alias("left"), b.alias("right"), done.alias("done"))
+    add = lambda s, x: counts(s["left"] + x["left"], s["right"] + x["right"], s["done"] & x["done"])
+    total = lambda found: F.aggregate(found, counts(F.lit(0), F.lit(0), F.lit(True)), add)
+    own = lambda digests, i, n: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 3), n.cast("long")) == i)
+    again = lambda digests, i, n: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, n), n.cast("long")) == i)
+
+    def attempt(pair: Column, t: Column) -> Column:
+        return total(F.transform(F.sequence(F.lit(0), t - 1), lambda i: _let(
+            peel(subtract(sketch(again(pair["left"], i, t), t), sketch(again(pair["right"], i, t), t))),
+            lambda x: counts(F.size(x["left"]), F.size(x["right"]), x["done"]))))
+
+    def solve(pair: Column) -> Column:
+        tried = F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), counts(F.lit(0), F.lit(0), F.lit(False)),
+                            lambda s, t: F.when(s["done"], s).otherwise(attempt(pair, t)))
+        compared = counts(F.size(F.array_except(pair["left"], pair["right"])), F.size(F.array_except(pair["right"], pair["left"])), F.lit(True))
+        return _let(tried, lambda s: F.when(s["done"], s).otherwise(compared))
+
+    return total(F.transform(F.sequence(F.lit(0), parts - 1), lambda i: _let(
+        F.struct(own(left, i, parts).alias("left"), own(right, i, parts).alias("right")), solve)))
 
 
 def fingerprint(cells: Column) -> Column:

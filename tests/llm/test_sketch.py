@@ -21,6 +21,19 @@ def test_peeling_recovers_the_differing_paragraphs(spark):
             assert set(x.p.left) == set(x.a) - set(x.b) and set(x.p.right) == set(x.b) - set(x.a)
 
 
+def test_stuck_differences_are_solved(spark, monkeypatch):
+    """Far more digests than a sketch holds are spread over further sketches; without retries they are compared directly."""
+    r = random.Random(8)
+    both = [r.getrandbits(60) << 3 for _ in range(50)]
+    rows = [(both + [r.getrandbits(60) << 3 for _ in range(n)], both + [r.getrandbits(60) << 3 for _ in range(2 * n)]) for n in (0, 1, 20, 60)]
+    df = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>")
+    for spread, tries in ((16, 32), (1000, 32), (1000, 1)):
+        monkeypatch.setattr(sketch, "SPREAD", spread)
+        monkeypatch.setattr(sketch, "TRIES", tries)
+        got = df.select(sketch._spread(F.col("a"), F.col("b")).alias("x")).collect()
+        assert [(g.x.left, g.x.right, g.x.done) for g in got] == [(n, 2 * n, True) for n in (0, 1, 20, 60)]
+
+
 def test_likeness_of_versions(spark):
     r = random.Random(4)
     line = lambda: " ".join(f"w{r.randrange(999)}" for _ in range(5))
