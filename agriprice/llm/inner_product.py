@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +21,19 @@ from agriprice.llm.chunks import stored
 BUCKET_ROWS = 4096
 QUERY_ROWS = 1024
 GROUP_BUCKETS = 16
+GROUP_BLOCKS = 16
 COORDINATE_COSINE = 0.6
 STRONG_COORDINATES = 4
 
 
-def _pack(vectors: DataFrame, rows: int, name: str, job: str) -> DataFrame:
-    """Vectors sorted by falling length, as blocks of at most ``rows`` in one row each."""
+def _pack(vectors: DataFrame, rows: int, job: str) -> DataFrame:
+    """Vectors sorted by falling length, as blocks of at most ``rows`` in one row each.
+
+    ``place`` numbers the ranges of lengths from the longest on, each of about ``rows`` vectors.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = pa.array([TaskContext.get().partitionId()], pa.int32())
         for batch in batches:
             for at in range(0, len(batch), rows):
                 part = batch.slice(at, rows)
@@ -36,21 +42,20 @@ def _pack(vectors: DataFrame, rows: int, name: str, job: str) -> DataFrame:
                 matrix = np.zeros((len(part), int(sizes.max())), np.int64)
                 matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values.flatten().to_numpy()
                 yield pa.record_batch({
-                    "longest": part.column("norm")[:1], "ids": pa.array([part.column("vec_id").to_numpy().tobytes()], pa.binary()),
+                    "place": place, "longest": part.column("norm")[:1], "ids": pa.array([part.column("vec_id").to_numpy().tobytes()], pa.binary()),
                     "data": pa.array([matrix.tobytes()], pa.binary()), "width": pa.array([matrix.shape[1]], pa.int32())})
 
     count = vectors.count()
-    blocks = stored(vectors.repartitionByRange(max(1, -(-count // rows)), F.desc("norm"), "vec_id")
-                    .sortWithinPartitions(F.desc("norm"), "vec_id")
-                    .mapInArrow(packed, "longest double, ids binary, data binary, width int"), job)
-    return blocks.withColumn(name, F.xxhash64("ids"))
+    return stored(vectors.repartitionByRange(max(1, -(-count // rows)), F.desc("norm"), "vec_id")
+                  .sortWithinPartitions(F.desc("norm"), "vec_id")
+                  .mapInArrow(packed, "place int, longest double, ids binary, data binary, width int"), job)
 
 
 def _unpack(row: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(row["data"], np.int64).reshape(-1, row["width"])[:, :width]
-    out = np.zeros((len(data), width), np.int64)
-    out[:, : data.shape[1]] = data
-    return np.frombuffer(row["ids"], np.int64), out
+    ids = np.frombuffer(row["ids"], np.int64)
+    out = np.zeros((len(ids), width), np.int64)
+    out[:, : row["width"]] = np.frombuffer(row["data"], np.int64).reshape(len(ids), row["width"])
+    return ids, out
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -109,59 +114,63 @@ def top_products(vectors: DataFrame, query: str, k: int = 5, job: str = "top-pro
     """
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     vectors = stored(vectors.where("vector is not null").select("vec_id", "vector", norm.alias("norm"), F.expr(query).alias("query")), job)
-    buckets = _pack(vectors, BUCKET_ROWS, "bucket", job)
-    asked = _pack(vectors.where("query"), QUERY_ROWS, "block", job)
-    # One row for each bucket: groups of neighbouring buckets, the longest vectors first.
-    order = [r.bucket for r in buckets.select("bucket", "longest").orderBy(F.desc("longest"), "bucket").collect()]
-    schema = "query_id long, vec_id long, score long"
-    if not order:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    groups = vectors.sparkSession.createDataFrame(
-        [(b, 0 if i == 0 else 1 + (i - 1) // GROUP_BUCKETS) for i, b in enumerate(order)], "bucket long, part int")
-    buckets = stored(buckets.join(groups, "bucket"), job)
-
-    def searched(known: DataFrame | None, parts: list[int]) -> DataFrame:
-        def work(found: pa.Table, queries: pa.Table) -> pa.Table:
-            out = {"query_id": [], "vec_id": [], "score": []}
-            rows = sorted(found.to_pylist(), key=lambda r: -r["longest"])
-            for block in queries.to_pylist() if rows else []:
-                width = max([block["width"], *(r["width"] for r in rows)])
-                query_ids, matrix = _unpack(block, width)
-                bound = np.full(len(query_ids), -(2**62), np.int64)
-                if block.get("bounds") is not None:
-                    least = dict(block["bounds"])
-                    bound = np.array([least.get(i, -(2**62)) for i in query_ids.tolist()], np.int64)
-                best = Best(len(query_ids), k, bound)
-                for r in rows:
-                    search_bucket(*_unpack(r, width), query_ids, matrix, best)
-                for q, ids, scores in zip(query_ids.tolist(), best.ids, best.scores, strict=True):
-                    out["query_id"] += [q] * len(ids)
-                    out["vec_id"] += ids.tolist()
-                    out["score"] += scores.tolist()
-            return pa.table({c: pa.array(v, pa.int64()) for c, v in out.items()})
-
-        blocks = asked.withColumn("bounds", F.lit(None).cast("map<long,long>")) if known is None else known
-        spread = stored(blocks.withColumn("part", F.explode(F.array(*map(F.lit, parts)))), job)
-        near = buckets.where(F.col("part").isin(parts)).join(spread.select("part", F.col("block").alias("asker")), "part")
-        return near.groupBy("part", "asker").cogroup(spread.groupBy("part", "block")).applyInArrow(work, schema)
-
-    best = stored(searched(None, [0]), job)
-    parts = sorted({1 + i // GROUP_BUCKETS for i in range(len(order) - 1)})
-    if parts:
-        least = best.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") == k)
-        owner = asked.select("block", "ids").mapInArrow(_owners, "block long, query_id long")
-        bounds = owner.join(least, "query_id").groupBy("block").agg(
-            F.map_from_entries(F.collect_list(F.struct("query_id", "least"))).alias("bounds"))
-        best = best.union(searched(asked.join(bounds, "block", "left"), parts))
+    # The longest vectors are part 0; groups of neighbouring buckets follow.
+    buckets = _pack(vectors, BUCKET_ROWS, job).withColumn("part", F.ceil(F.col("place") / GROUP_BUCKETS).cast("int"))
+    asked = _pack(vectors.where("query"), QUERY_ROWS, job).withColumns({
+        "block": F.xxhash64("ids"), "slice": F.floor(F.col("place") / GROUP_BLOCKS).cast("int")})
+
+    def work(found: pa.Table, queries: pa.Table) -> pa.Table:
+        out = {"query_id": [], "vec_id": [], "score": []}
+        rows = sorted(found.to_pylist(), key=lambda r: -r["longest"])
+        for block in queries.to_pylist() if rows else []:
+            width = max([block["width"], *(r["width"] for r in rows)])
+            query_ids, matrix = _unpack(block, width)
+            least = dict(block["bounds"] or [])
+            best = Best(len(query_ids), k, np.array([least.get(i, -(2**62)) for i in query_ids.tolist()], np.int64))
+            for r in rows:
+                search_bucket(*_unpack(r, width), query_ids, matrix, best)
+            for q, ids, scores in zip(query_ids.tolist(), best.ids, best.scores, strict=True):
+                out["query_id"] += [q] * len(ids)
+                out["vec_id"] += ids.tolist()
+                out["score"] += scores.tolist()
+        return pa.table({c: pa.array(v, pa.int64()) for c, v in out.items()})
+
+    def searched(blocks: DataFrame) -> DataFrame:
+        """Query blocks against the buckets of their ``part``; a part is copied once for each slice of blocks that needs it."""
+        near = buckets.join(blocks.select("part", F.col("slice").alias("asker")).distinct(), "part")
+        return near.groupBy("part", "asker").cogroup(blocks.groupBy("part", "slice")).applyInArrow(work, "query_id long, vec_id long, score long")
+
+    best = stored(searched(asked.withColumns({"part": F.lit(0), "bounds": F.lit(None).cast("map<long,long>")})), job)
+    last = buckets.agg(F.max("part")).first()[0]
+    if last:
+        best = best.union(searched(stored(_open_parts(asked, buckets, best, k, last), job)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _open_parts(asked: DataFrame, buckets: DataFrame, best: DataFrame, k: int, last: int) -> DataFrame:
+    """Query blocks, once for each later part whose longest vector can still improve one of their queries.
+
+    ``bounds`` holds the k-th best product so far of each query that has as many.
+    """
+    least = best.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") == k)
+    known = F.when(F.col("least").isNotNull(), F.struct("query_id", "least"))
+    need = F.coalesce(F.when(F.col("strength") > 0, F.col("least") / F.col("strength")), F.lit(-1.0))
+    bounds = (asked.select("block", "ids", "data").mapInArrow(_owners, "block long, query_id long, strength double")
+              .join(least, "query_id", "left").groupBy("block")
+              .agg(F.map_from_entries(F.collect_list(known)).alias("bounds"), F.min(need).alias("need")))
+    reach = buckets.where("part > 0").groupBy("part").agg(F.max("longest").alias("reach"))
+    open_ = (bounds.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(last)))).join(reach, "part")
+             .where(F.col("reach") * (1 + 1e-9) >= F.col("need")).select("block", "part", "bounds"))
+    return asked.join(open_, "block")
+
+
 def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, ids in zip(batch.column("block").to_pylist(), batch.column("ids").to_pylist(), strict=True):
-            ids = np.frombuffer(ids, np.int64)
-            yield pa.record_batch({"block": np.full(len(ids), block), "query_id": ids})
+        for row in batch.to_pylist():
+            ids = np.frombuffer(row["ids"], np.int64)
+            values = np.frombuffer(row["data"], np.int64).reshape(len(ids), len(row["data"]) // 8 // len(ids)).astype(float)
+            yield pa.record_batch({"block": np.full(len(ids), row["block"]), "query_id": ids, "strength": np.sqrt((values**2).sum(1))})
 
 
 def corpus_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,3 +108,24 @@ def test_top_products_equal_brute_force(spark, monkeypatch, spread):
         order = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[q, i], i))[:5]
         assert got[q] == [(i, scores[q, i]) for i in order]
     assert set(got) == set(range(0, 300, 5))
+
+
+def test_top_products_of_empty_vectors(spark):
+    """Vectors without components have the product 0 with every other vector."""
+    empty = [(i, []) for i in range(4)]
+    for rows in (empty, [*empty, (4, [3, 4]), (5, [-1])]):
+        got = inner_product.top_products(spark.createDataFrame(rows, "vec_id long, vector array<bigint>"), "vec_id = 0", k=3)
+        assert sorted(map(tuple, got.collect())) == [(0, i, i, 0) for i in (1, 2, 3)]
+
+
+def test_short_buckets_are_left_out_before_they_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "BUCKET_ROWS", 16)
+    monkeypatch.setattr(inner_product, "GROUP_BUCKETS", 1)
+    copied = []
+    found = inner_product._open_parts
+    monkeypatch.setattr(inner_product, "_open_parts", lambda *args: copied.append((found(*args).count(), args[-1])) or found(*args))
+    rows = [(i, [1000 - i if i < 16 else 1, 1]) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<bigint>")
+    got = [r.vec_id for r in inner_product.top_products(vectors, "vec_id = 0").orderBy("rank").collect()]
+    assert got == [1, 2, 3, 4, 5]
+    assert copied[0][0] <= 1 < copied[0][1]
