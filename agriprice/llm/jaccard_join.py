@@ -7,15 +7,17 @@ Documents are linked when their sets of five-word shingles have a Jaccard simila
 2. Linked sets must share one of their rarest shingles (a prefix of a fifth of the set,
    ordered by the number of documents that hold each shingle). Inverted lists of these prefixes,
    combined per chunk of documents before they are shuffled, join classes into candidate groups.
-3. In every group an inverted index answers T-occurrence searches: short lists are merged by
-   counting, long lists are only probed for what the merge retained (DivideSkip). A large group is cut
-   into blocks; documents outside its main component are then searched for in every other block.
+3. In every group an inverted index answers T-occurrence searches: short lists are merged with a
+   heap, long lists are only probed for what the merge retained (DivideSkip). A large group is cut
+   into blocks; documents outside its main component are then searched for in the other blocks that
+   share one of their prefix shingles.
 
 No pair is emitted for documents already connected, so copies cost rows in proportion to their number.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 
@@ -30,6 +32,8 @@ from agriprice.llm.components import components
 
 PERCENT = 80
 BLOCK_DOCS = 2048
+BLOCK_SHINGLES = 4 << 20
+SLICE_CHARS = 16 << 20
 _SIZE_STEP = math.log(1.05)
 _SIZE_REACH = math.ceil(math.log(100 / PERCENT) / _SIZE_STEP) + 1
 _ORDER_WEIGHT = 0.0085
@@ -110,6 +114,17 @@ def _counted(chunks: DataFrame, bits: int) -> DataFrame:
             .applyInArrow(answered, "kind int, shard int, chunk long, values binary, totals array<long>"))
 
 
+def _prefix(shingles: np.ndarray, bits: int, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, mixed: every linked set has one of them among its own.
+
+    ``keys`` are the chunk's distinct shingles and ``totals`` their documents; a shingle of one document links nothing.
+    """
+    counts = totals[np.searchsorted(keys, shingles >> np.uint64(32 - bits))]
+    shared = np.flatnonzero(counts > 1)
+    size = len(shared) - -(-PERCENT * len(shingles) // 100) + 1
+    return wd.mix(shingles[shared[np.argsort(counts[shared], kind="stable")[:max(0, size)]]])
+
+
 def _runs(token: np.ndarray, node: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
     """Join list entries of a token whose set sizes can match: runs, and links of nodes to their run's smallest."""
     order = np.lexsort((low, token))
@@ -139,12 +154,8 @@ def _candidate_links(docs: DataFrame, bits: int, job: str) -> DataFrame:
             if node in seen:
                 continue
             seen.add(node)
-            counts = totals[np.searchsorted(keys, s >> np.uint64(32 - shard))]
-            shared = np.flatnonzero(counts > 1)  # a shingle of one document links nothing
-            prefix = len(s) - -(-PERCENT * len(s) // 100) + 1 - (len(s) - len(shared))
-            if prefix > 0:
-                order = np.argsort(counts[shared], kind="stable")[:prefix]
-                held.append((wd.mix(s[shared[order]]), node, min(255, int(math.log(len(s)) / _SIZE_STEP))))
+            if len(prefix := _prefix(s, shard, keys, totals)):
+                held.append((prefix, node, min(255, int(math.log(len(s)) / _SIZE_STEP))))
         if not held:
             return pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("token", "node", "low", "high", "links"))]).empty_table()
         token = np.concatenate([h[0] for h in held])
@@ -203,14 +214,16 @@ class Index:
         longest = int(self.lengths[lists[-1]])
         probed = min(needed - 1, int(needed / (_ORDER_WEIGHT * math.log2(longest + 1) + 1)))
         short, long = lists[: len(lists) - probed], lists[len(lists) - probed:]
-        lengths = self.lengths[short]
-        inside = np.repeat(self.first[short] - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
-        counts = np.bincount(self.docs[inside], minlength=len(self.sizes))
-        kept = np.flatnonzero((counts >= needed - probed) & (self.sizes * 100 >= PERCENT * len(query)) & (len(query) * 100 >= PERCENT * self.sizes))
+        starts = self.first[short]
+        merged = heapq.merge(*(self.docs[a:b].tolist() for a, b in zip(starts.tolist(), (starts + self.lengths[short]).tolist(), strict=True)))
+        kept, counts = np.unique(np.fromiter(merged, np.int64), return_counts=True)
+        sizes = self.sizes[kept]
+        fit = (counts >= needed - probed) & (sizes * 100 >= PERCENT * len(query)) & (len(query) * 100 >= PERCENT * sizes)
+        kept, counts = kept[fit], counts[fit]
         if not len(kept):
             return kept
         found = wd.find(self.places, (long[:, None] * len(self.sizes) + kept[None, :]).ravel())[1]
-        overlap = counts[kept] + found.reshape(len(long), len(kept)).sum(0)
+        overlap = counts + found.reshape(len(long), len(kept)).sum(0)
         return kept[overlap * 100 >= PERCENT * (len(query) + self.sizes[kept] - overlap)]
 
 
@@ -259,33 +272,62 @@ def _link_blocks(members: DataFrame, tasks: int) -> DataFrame:
             .applyInArrow(linked, "cluster long, a long, b long, centre boolean"))
 
 
+def _routes(members: DataFrame, job: str) -> DataFrame:
+    """``doc_id, cluster, block``: other blocks of its group that share a prefix shingle with an ``outside`` document.
+
+    ``members`` has ``cluster, block, doc_id, text, outside``.
+    """
+    chunks = pack(members, job, CHUNK_BYTES)
+    shard = shard_bits(chunks)
+
+    def listed(chunk: pa.Table, known: dict) -> pa.Table:
+        sets = [s for _, s in wd.shingle_sets(chunk.column("text"))]
+        keys, totals = _distinct(sets, shard)[0], np.frombuffer(known[0][0], np.uint32)
+        tokens = [_prefix(s, shard, keys, totals) for s in sets]
+        owner = pa.array(np.repeat(np.arange(len(sets)), [len(t) for t in tokens]))
+        return chunk.select(["cluster", "block", "doc_id", "outside"]).take(owner).append_column(
+            "token", pa.array(np.concatenate(tokens).view(np.int64)))
+
+    tokens = stored(deliver(chunks, _counted(chunks, shard), listed, "cluster long, block int, doc_id long, outside boolean, token long"), job)
+    held = tokens.select("cluster", "token", F.col("block").alias("other")).distinct()
+    return (tokens.where("outside").join(held, ["cluster", "token"]).where("block <> other")
+            .select("doc_id", "cluster", F.col("other").alias("block")).distinct())
+
+
 def _link_across(members: DataFrame, links: DataFrame, job: str) -> DataFrame:
     """Further links within groups of several blocks."""
     many = members.where("blocks > 1").select("cluster", "block", "blocks", "doc_id", "text")
     if many.isEmpty():
         return links.select("a", "b")
-    centres = many.join(links.where("centre").select(F.col("a").alias("doc_id")), "doc_id").withColumn("block", F.lit(-1))
+    centre_blocks = F.ceil(F.col("blocks") / BLOCK_DOCS)
+    centres = many.join(links.where("centre").select(F.col("a").alias("doc_id")), "doc_id").withColumn(
+        "block", (-1 - F.pmod(F.xxhash64("doc_id"), centre_blocks)).cast("int"))
     links = links.select("a", "b").union(_link_blocks(centres.select(many.columns), 1 + centres.count() // BLOCK_DOCS).select("a", "b"))
     links = stored(links, job)
     placed = many.select("doc_id", "cluster").join(
         components(links, job).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     main = placed.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
-    outside = placed.join(main, "cluster").where("component <> main").select("doc_id")
-    queries = stored(many.join(outside, "doc_id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                     .select("cluster", "block", "doc_id", "text"), job)
-
-    def searched(block: pa.Table, asked: pa.Table) -> pa.Table:
+    outside = placed.join(main, "cluster").select("doc_id", (F.col("component") != F.col("main")).alias("outside"))
+    routes = _routes(many.drop("blocks").join(outside, "doc_id"), job)
+    asked = stored(routes.join(many.select("doc_id", "text"), "doc_id"), job)
+    # A block's queries come in slices of bounded size; each slice gets its own copy of the block.
+    slices = stored(asked.groupBy("cluster", "block").agg(F.ceil(F.sum(F.length("text") + 64) / SLICE_CHARS).cast("int").alias("slices")), job)
+    asked = asked.join(slices, ["cluster", "block"]).withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices").cast("int"))
+    blocks = many.join(slices, ["cluster", "block"]).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+
+    def searched(block: pa.Table, queries: pa.Table) -> pa.Table:
         a, b = [], []
-        if block.num_rows and asked.num_rows:
+        if block.num_rows and queries.num_rows:
             index, ids = Index([s for _, s in wd.shingle_sets(block.column("text"))]), block.column("doc_id").to_numpy()
-            for (_, s), doc in zip(wd.shingle_sets(asked.column("text")), asked.column("doc_id").to_pylist(), strict=True):
+            for (_, s), doc in zip(wd.shingle_sets(queries.column("text")), queries.column("doc_id").to_pylist(), strict=True):
                 if len(found := index.search(s)):
                     a.append(doc), b.append(int(ids[found].min()))
                     a.extend(ids[found].tolist()), b.extend([int(ids[found].min())] * len(found))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}).group_by(["a", "b"]).aggregate([])
 
-    more = (many.groupBy("cluster", "block").cogroup(queries.groupBy("cluster", "block"))
+    by = ["cluster", "block", "slice"]
+    more = (blocks.select(*by, "doc_id", "text").groupBy(*by).cogroup(asked.select(*by, "doc_id", "text").groupBy(*by))
             .applyInArrow(searched, "a long, b long"))
     return links.union(more)
 
@@ -304,10 +346,11 @@ def join_similar(docs: DataFrame, job: str = "jaccard-join") -> DataFrame:
     classes = stored(rows.where("n > 0").groupBy("high", "low", "n").agg(F.min("doc_id").alias("first")), job)
     candidates = components(_candidate_links(docs, bits, job), job)
     candidates = candidates.union(candidates.select("component", "component").distinct())
-    placed = candidates.toDF("high", "cluster").join(classes.select("high", F.col("first").alias("doc_id")), "high")
-    blocks = placed.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    placed = candidates.toDF("high", "cluster").join(classes.select("high", F.col("first").alias("doc_id"), "n"), "high")
+    full = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)
+    blocks = placed.groupBy("cluster").agg(F.ceil(full).cast("int").alias("blocks"))
     placed = placed.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    members = stored(docs.join(placed.drop("high"), "doc_id"), job)
+    members = stored(docs.join(placed.drop("high", "n"), "doc_id"), job)
     links = _link_across(members, stored(_link_blocks(members, 1 + members.count() // 512), job), job)
     found = components(links, job).withColumnRenamed("node", "first")
     named = classes.join(found, "first", "left").select("high", "low", "n", F.coalesce("component", "first").alias("component"))

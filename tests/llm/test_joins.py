@@ -50,6 +50,28 @@ def test_similarity_join_equals_brute_force(spark, words_of, monkeypatch, block_
     assert kept == {c for _, c in got.values()}
 
 
+def test_routes_grow_with_shared_shingles_and_not_with_blocks(spark):
+    """Invented pages of one template with entries of their own, in 64 blocks; every page shares its entries with one other page."""
+    r = random.Random(7)
+    template = " ".join(f"t{i}" for i in range(60))
+    rows = []
+    for i in range(0, 256, 2):
+        entries = " ".join(f"e{r.randrange(10**6)}" for _ in range(60))
+        rows += [(1, (i + j) % 64, i + j, f"{template} {entries} x{j}", True) for j in range(2)]
+    members = spark.createDataFrame(rows, "cluster long, block int, doc_id long, text string, outside boolean")
+    got = {(x.doc_id, x.block) for x in jaccard_join._routes(members, "routes").collect()}
+    assert got == {(i, (i ^ 1) % 64) for i in range(256)}
+
+
+def test_slices_find_the_same_links(spark, words_of, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(jaccard_join, "SLICE_CHARS", 400)
+    texts = near_copies(11)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.join_similar(docs).collect()}
+    assert got == brute_components(texts, words_of)
+
+
 def test_joins_of_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.join_similar(none).count() == 0
