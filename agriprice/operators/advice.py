@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agriprice.functions.calendar import quarter_of_month
@@ -161,15 +161,33 @@ def advice_texts(status: Column, change_pct: Column) -> dict[str, Column]:
     return {"message": message, "advice": sentence}
 
 
-def best_worst(outlook: DataFrame) -> DataFrame:
-    """Label each request's best and worst month (earliest wins ties; Best over Worst) and range."""
-    by = Window.partitionBy("request_id")
-    best = F.row_number().over(by.orderBy(F.col("prediction").desc(), F.col("month").asc()))
-    worst = F.row_number().over(by.orderBy(F.col("prediction").asc(), F.col("month").asc()))
-    label = F.when(F.col("_b") == 1, F.lit("Best")).when(F.col("_w") == 1, F.lit("Worst"))
-    rng = F.max("prediction").over(by) - F.min("prediction").over(by)
-    return (outlook.withColumn("_b", best).withColumn("_w", worst)
-            .withColumn("label", label).withColumn("price_range", rng).drop("_b", "_w"))
+def months_in_row(outlook: DataFrame, shared: tuple[str, ...] = ()) -> DataFrame:
+    """One row per request: ``predictions`` of months 1 to 12, ``best_month`` and ``worst_month`` (earliest wins ties).
+
+    The columns ``shared`` have one value per request and stay. Only numbers are grouped, so a task holds one short
+    row for each of its requests and never sorts their months. A missing prediction ranks lowest.
+    """
+    months = [F.max(F.when(F.col("month") == m, F.col("prediction"))).alias(f"_{m}") for m in range(1, 13)]
+    year = outlook.groupBy("request_id").agg(*months, *[F.first(c).alias(c) for c in shared])
+    ranked = F.array(*[F.coalesce(f"_{m}", F.lit(float("-inf"))) for m in range(1, 13)])
+    return year.select(
+        "request_id", *shared, F.array(*[f"_{m}" for m in range(1, 13)]).alias("predictions"),
+        F.array_position(ranked, F.array_max(ranked)).cast("int").alias("best_month"),
+        F.array_position(ranked, F.array_min(ranked)).cast("int").alias("worst_month"))
+
+
+def best_worst(outlook: DataFrame, shared: tuple[str, ...] = ()) -> DataFrame:
+    """Label each request's best and worst month (earliest wins ties; Best over Worst) and range.
+
+    ``outlook`` has the twelve months of every request; the columns ``shared`` have one value per request and stay.
+    """
+    label = F.when(F.col("month") == F.col("best_month"), F.lit("Best")).when(F.col("month") == F.col("worst_month"), F.lit("Worst"))
+    price_range = F.array_max("predictions") - F.array_min("predictions")
+    return (months_in_row(outlook, shared)
+            .select("request_id", *shared, "best_month", "worst_month", price_range.alias("price_range"),
+                    F.posexplode("predictions").alias("_at", "prediction"))
+            .withColumn("month", F.col("_at") + 1)
+            .select("request_id", *shared, "month", "prediction", label.alias("label"), "price_range"))
 
 
 def months_of_year(df: DataFrame) -> DataFrame:

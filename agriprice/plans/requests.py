@@ -164,7 +164,7 @@ def year_outlook(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -
 
 
 def outlook_best_worst(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    o = advice.best_worst(_outlook(spark, tables_dir, as_of))
+    o = advice.best_worst(_outlook(spark, tables_dir, as_of), ("current_price",))
     change = F.lit(100.0) * (F.col("prediction") - F.col("current_price")) / F.col("current_price")
     return o.select("request_id", "month", "prediction", "label", "price_range", change.alias("change_pct"))
 
@@ -174,9 +174,7 @@ def farmer_advice(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
     requests = _requests(spark, tables_dir)
     ctx = scoring_context(spark, tables_dir, requests)
     told = score_requests_frame(spark, tables_dir, requests, as_of, ctx=ctx).where("error is null")
-    months = _outlook(spark, tables_dir, as_of, ctx).groupBy("request_id").agg(
-        F.min_by("month", F.struct(-F.col("prediction"), "month")).alias("best_month"),
-        F.min_by("month", F.struct("prediction", "month")).alias("worst_month"))
+    months = advice.months_in_row(_outlook(spark, tables_dir, as_of, ctx)).select("request_id", "best_month", "worst_month")
     periods = selling_period_lookup(spark, tables_dir).select(
         F.col("crop_name").alias("_crop"), F.col("months").alias("selling_months"), F.col("reason").alias("selling_reason"))
     texts = advice.advice_texts(F.col("status"), F.col("change_pct"))

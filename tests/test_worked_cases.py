@@ -70,3 +70,16 @@ def test_equal_outlook_marks_january_best_and_no_worst(spark):
     assert rows[1].label == "Best"
     assert all(rows[m].label is None for m in range(2, 13))
     assert all(r.price_range == 0.0 for r in rows.values())
+
+
+def test_best_and_worst_month_are_found_without_sorting_the_months(spark):
+    prices = {1: [5.0, 9.0, 9.0, 2.0, 2.0, *[5.0] * 7], 2: [3.0] * 11 + [1.0]}
+    df = spark.createDataFrame([(i, m + 1, p, 10.0 * i) for i, year in prices.items() for m, p in enumerate(year)],
+                               "request_id long, month int, prediction double, current_price double")
+    out = advice.best_worst(df, ("current_price",))
+    rows = {(r.request_id, r.month): r for r in out.collect()}
+    assert {k: r.label for k, r in rows.items() if r.label} == {(1, 2): "Best", (1, 4): "Worst", (2, 1): "Best", (2, 12): "Worst"}
+    assert {k: r.prediction for k, r in rows.items()} == {(i, m + 1): p for i, year in prices.items() for m, p in enumerate(year)}
+    assert all((r.price_range, r.current_price) == ((7.0, 10.0) if i == 1 else (2.0, 20.0)) for (i, _), r in rows.items())
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
