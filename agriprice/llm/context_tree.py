@@ -53,25 +53,26 @@ def byte_contexts(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, end
 
     A text is modelled as its lower-cased words, each followed by one space, and an end mark.
     """
-    texts, lengths = len(offsets) - 1, ends - starts
-    number = np.arange(len(starts))
-    owner = np.repeat(np.arange(texts), np.diff(at))
-    out_start = np.cumsum(lengths) - lengths + number + (owner + 1) * DEPTH
-    size = int(lengths.sum()) + len(starts) + (texts + 1) * DEPTH
-    line = np.zeros(size, np.uint8)
-    word_at = np.repeat(out_start - starts, lengths)
-    source = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
-    line[source + word_at] = wd.LOWER[data[source]]
-    line[out_start + lengths] = 32
-    sizes = np.diff(np.concatenate(([0], np.cumsum(lengths)))[at]) + np.diff(at)
-    text_start = np.cumsum(sizes) - sizes + (np.arange(texts) + 1) * DEPTH
-    predicted = np.repeat(text_start - (np.cumsum(sizes + 1) - (sizes + 1)), sizes + 1) + np.arange(int(sizes.sum()) + texts)
-    line = line.astype(np.uint64)
-    line = np.concatenate((line, np.zeros(1, np.uint64)))
-    key = _SPREAD[(line[predicted - 1] << _U8 | line[predicted - 2]).astype(np.int64)]
-    for j in range(1, DEPTH + 1):
-        key = key << _U8 | line[predicted - j]
-    return key << _U8 | line[predicted], np.concatenate(([0], np.cumsum(sizes + 1)))
+    texts = np.arange(len(offsets))
+    # A gap before each text and after the last: its first byte may end the word before it, the others are the context of a text's start.
+    gaps = (offsets + texts * (DEPTH + 1))[:, None] + np.arange(DEPTH + 1)
+    size = len(data) + gaps.size
+    inside, kept, line = np.ones(size, bool), np.zeros(size, bool), np.zeros(size, np.uint8)
+    inside[gaps] = False
+    kept[inside], line[inside] = ~wd.SPACE[data], wd.LOWER[data]
+    kept[gaps[:, 1:]] = True
+    after = ends + np.repeat(texts[1:], np.diff(at)) * (DEPTH + 1)
+    kept[after], line[after] = True, 32
+    line = np.concatenate((np.zeros(7 - DEPTH, np.uint8), line[kept]))
+    sizes = np.diff(np.concatenate(([0], np.cumsum(ends - starts)))[at]) + np.diff(at)
+    predicted = np.ones(len(line) - 7, bool)
+    predicted[(np.cumsum(sizes) + texts[:-1] * DEPTH)[:, None] + np.arange(1, DEPTH)] = False
+    # Eight bytes as one number: the predicted byte on top, below it the preceding ones, the nearest first.
+    run = np.lib.stride_tricks.sliding_window_view(line, 8).view("<u8")[:, 0][predicted]
+    key = _SPREAD[(run >> np.uint64(40) & np.uint64(65535)).astype(np.int64)] << np.uint64(48)
+    key |= run >> _U8 & np.uint64((1 << 8 * DEPTH) - 1 << 8)
+    key |= run >> np.uint64(56)
+    return key, np.concatenate(([0], np.cumsum(sizes + 1)))
 
 
 def _nodes(keys: np.ndarray, counts: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -223,12 +224,12 @@ def score_texts(docs: DataFrame, job: str = "context-tree") -> DataFrame:
         for row, data, offsets in wd.blocks(table.column("text")):
             starts, stops, at = wd.word_bounds(data, offsets)
             here = slice(row, row + len(offsets) - 1)
-            c = counts[np.searchsorted(keys[WORDS][0], wd.word_hashes(data, starts, stops))]
+            c = counts[wd.places(keys[WORDS][0], wd.word_hashes(data, starts, stops))]
             tokens[here] = np.diff(at) + 1
             seen[here] = np.diff(np.concatenate(([0], np.cumsum(c > 0)))[at]) + (ends > 0)
             base[here] = np.diff(np.concatenate(([0], np.cumsum(np.log10(c + 0.1))))[at]) + math.log10(ends + 0.1)
             k, cuts = byte_contexts(data, offsets, starts, stops, at)
-            each = cost[np.searchsorted(keys[BYTES][0], k)].astype(float)
+            each = cost[wd.places(keys[BYTES][0], k)].astype(float)
             score[here] = np.add.reduceat(each, cuts[:-1])
             length[here] = np.diff(cuts)
         return pa.table({

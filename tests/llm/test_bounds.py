@@ -6,7 +6,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from agriprice.llm import language_id
+from agriprice.llm import context_tree, language_id, words
 
 
 def peak_of(work):
@@ -41,3 +41,29 @@ def test_memory_of_language_identification():
     assert peak_of(lambda: few.predict(long))[1] < 150
     assert peak_of(lambda: sum(1 for _ in language_id._gram_counts(long)))[1] < 150
     assert peak_of(lambda: many.predict(short))[1] < 150
+
+
+def test_contexts_of_every_byte_take_little_memory():
+    texts = ["", None, " ", "a", " A", "a ", "A\0b  c\td\n", "h\u00e9 \u65e5\u672c x", ""]  # made up for the test
+    spread = context_tree._SPREAD.tolist()
+    expected, cuts = [], [0]
+    for text in texts:
+        line = b"".join(w + b" " for w in (text or "").encode().lower().split()) + b"\0"
+        for i, byte in enumerate(line):
+            last = [line[i - j] if i >= j else 0 for j in range(1, 6)]
+            expected.append(int.from_bytes([*spread[last[0] << 8 | last[1]].to_bytes(2, "big"), *last, byte], "big"))
+        cuts.append(len(expected))
+    (_, data, offsets), = words.blocks(pa.array(texts))
+    keys, at = context_tree.byte_contexts(data, offsets, *words.word_bounds(data, offsets))
+    assert (keys.tolist(), at.tolist()) == (expected, cuts)
+    (_, data, offsets), = words.blocks(pa.array(["some words " * 20_000] * 5))
+    found = words.word_bounds(data, offsets)
+    _, peak = peak_of(lambda: context_tree.byte_contexts(data, offsets, *found))
+    assert peak < 40 * len(data) / 1e6
+
+
+def test_places_of_keys_in_a_sorted_table():
+    table = np.unique(np.random.default_rng(1).integers(0, 2**64, 500, dtype=np.uint64))
+    at = np.random.default_rng(2).integers(0, len(table), 1000)
+    assert words.places(table, table[at], run=64).tolist() == at.tolist()
+    assert words.places(table, table[:0]).tolist() == []
