@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,12 @@ RANGE_DOCS = 2000
 MOST_EPOCHS = 2
 
 
+def _few_rows(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    """A table of a few rows that is part of the plan: executors start no Python workers to read it."""
+    values = zip(*rows, strict=True) if rows else [()] * len(columns)
+    return spark.createDataFrame(pa.table({n: pa.array(list(v), t) for (n, t), v in zip(columns.items(), values, strict=True)}))
+
+
 def source_targets(sizes: np.ndarray, weights: np.ndarray, total: float) -> np.ndarray:
     """Share ``total`` by weight; a source stops at ``MOST_EPOCHS`` times its size and its excess is shared again."""
     limit, targets, open_ = MOST_EPOCHS * sizes.astype(float), np.zeros(len(sizes)), sizes > 0
@@ -54,11 +61,11 @@ def _fill_ranges(placed: DataFrame, budgets: list[float], job: str) -> tuple[lis
     """
     spark, docs = placed.sparkSession, placed.where("size > 0").select("number", "range", "doc_id", "size", "key")
     steps: list[list[tuple[int, int, float]]] = [[] for _ in budgets]
-    picked = spark.createDataFrame([], "doc_id long")
+    picked = _few_rows(spark, [], doc_id=pa.int64())
     open_ = {i: (-1, b) for i, b in enumerate(budgets) if b >= 1}
     so_far = Window.partitionBy("number").orderBy("range")
     while open_:
-        now = spark.createDataFrame([(i, a, b) for i, (a, b) in open_.items()], "number long, after long, left double")
+        now = _few_rows(spark, [(i, a, b) for i, (a, b) in open_.items()], number=pa.int64(), after=pa.int64(), left=pa.float64())
         # One row for each source: the range in which its budget ends, and the words of those before it.
         ends = (docs.join(F.broadcast(now), "number").where("range > after and size <= left")
                 .groupBy("number", "range").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
@@ -73,7 +80,8 @@ def _fill_ranges(placed: DataFrame, budgets: list[float], job: str) -> tuple[lis
                 edges.append((r.number, r.edge, left - r.whole))
         open_ = {i: (edge, left) for i, edge, left in edges}
         if edges:
-            edge = docs.join(F.broadcast(spark.createDataFrame(edges, "number long, range long, left double")), ["number", "range"])
+            ending = _few_rows(spark, edges, number=pa.int64(), range=pa.int64(), left=pa.float64())
+            edge = docs.join(F.broadcast(ending), ["number", "range"])
             filled = stored(edge.where("size <= left").groupBy("number").applyInPandas(_fill, "doc_id long, number long, left double"), job)
             picked = picked.union(filled.select("doc_id"))
             for r in filled.groupBy("number").agg(F.first("left").alias("left")).collect():
@@ -110,16 +118,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sizes = np.array([r.source_size for r in sources], np.int64)
     targets = source_targets(sizes, np.resize(np.array(weights, float), len(sizes)), share * float(sizes.sum()))
     epochs = [int(min(MOST_EPOCHS, t // max(1, r.source_size))) for r, t in zip(sources, targets.tolist(), strict=True)]
-    plan = docs.sparkSession.createDataFrame(
-        [(r.source, int(r.source_size), t, n, -(-r.n // RANGE_DOCS), i)
-         for i, (r, t, n) in enumerate(zip(sources, targets.tolist(), epochs, strict=True))],
-        "source string, source_size long, target double, epochs int, ranges long, number long")
+    plan = _few_rows(
+        docs.sparkSession, [(r.source, int(r.source_size), t, n, -(-r.n // RANGE_DOCS), i)
+                            for i, (r, t, n) in enumerate(zip(sources, targets.tolist(), epochs, strict=True))],
+        source=pa.string(), source_size=pa.int64(), target=pa.float64(), epochs=pa.int32(), ranges=pa.int64(), number=pa.int64())
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     placed = (sized.join(plan, same(sized, plan)).drop(plan["source"])
               .withColumn("range", F.least(F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")), F.col("ranges") - 1)))
     rest = [t - n * r.source_size for r, t, n in zip(sources, targets.tolist(), epochs, strict=True)]
     steps, picked = _fill_ranges(placed, rest, job)
-    whole = docs.sparkSession.createDataFrame(list(enumerate(steps)), "number long, steps array<struct<after:long,before:long,most:double>>")
+    step = pa.struct({"after": pa.int64(), "before": pa.int64(), "most": pa.float64()})
+    whole = _few_rows(docs.sparkSession, [(i, [dict(zip(("after", "before", "most"), s, strict=True)) for s in own]) for i, own in enumerate(steps)],
+                      number=pa.int64(), steps=pa.list_(step))
     taken = F.exists("steps", lambda s: (F.col("range") > s["after"]) & (F.col("range") < s["before"]) & (F.col("size") <= s["most"]))
     extra = F.when(taken, 1).otherwise(F.coalesce("picked", F.lit(0)))
     placed = placed.join(F.broadcast(whole), "number")

@@ -67,3 +67,15 @@ def test_places_of_keys_in_a_sorted_table():
     at = np.random.default_rng(2).integers(0, len(table), 1000)
     assert words.places(table, table[at], run=64).tolist() == at.tolist()
     assert words.places(table, table[:0]).tolist() == []
+
+
+def test_workers_give_back_memory_of_texts_they_have_read(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    monkeypatch.setattr(words.pa, "default_memory_pool", Pool)
+    assert len(list(words.shingle_sets(pa.array(["a b", None])))) == 2
+    assert released
